@@ -49,7 +49,7 @@ def _typed(raw: Column, name: str) -> Column:
     if name in INTEGER_COLUMNS:
         return F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("int"))
     if name in DATE_COLUMNS:
-        return F.when(raw.rlike(DATE_PATTERN), F.try_to_date(raw, F.lit("yyyy-MM-dd")))
+        return F.when(raw.rlike(DATE_PATTERN), F.try_to_date(raw, "yyyy-MM-dd"))
     return F.when(raw != "", raw)
 
 
@@ -60,12 +60,14 @@ def _malformed(raw: Column, name: str) -> Column:
     return F.lit(False)
 
 
-def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
+def file_lines(files: DataFrame, keep: list[str] | None = None, data_only: bool = True) -> DataFrame:
     """One row per non-empty line after the header.
 
     Columns: the ``keep`` columns, ``file_path``, ``line_number`` (1-based, the header
     being line 1), ``line`` and, per raw column, the 1-based position its header gives
-    it (0 when the header lacks it).
+    it (0 when the header lacks it).  With ``data_only=False`` every line is kept,
+    header and blank ones included, and ``is_data`` marks the data lines, so each file
+    yields at least one row.
     """
     keep = [c for c in (keep or []) if c != "file_path"]
     header_fields = F.split(header_line("content"), ",", -1)
@@ -76,11 +78,11 @@ def file_lines(files: DataFrame, keep: list[str] | None = None) -> DataFrame:
         *positions,
         F.posexplode(F.split(F.col("content"), LINE_BREAK, -1)).alias("_pos", "line"),
     )
-    return (
-        exploded.where((F.col("_pos") >= 1) & (F.col("line") != ""))
-        .withColumn("line_number", (F.col("_pos") + 1).cast("int"))
-        .drop("_pos")
-    )
+    is_data = (F.col("_pos") >= 1) & (F.col("line") != "")
+    numbered = exploded.withColumn("line_number", (F.col("_pos") + 1).cast("int"))
+    if data_only:
+        return numbered.where(is_data).drop("_pos")
+    return numbered.withColumn("is_data", is_data).drop("_pos")
 
 
 def _fields(lines: DataFrame) -> tuple[Column, dict[str, Column]]:
