@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators import catalog, clean, lake, models
 from emberlake.operators.layout import DEFAULT_YEAR_RANGES, PARTITION_COLUMN
-from emberlake.plans.tables import country_lookup, detections
+from emberlake.plans.tables import FACT_CTES, country_lookup, detections
 from emberlake.schemas import FACT_COLUMNS, LAKE_COLUMNS, RAW_COLUMNS
 from emberlake.session import new_work_dir
 
@@ -179,3 +179,40 @@ def wide_country_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "wide-dimension")
     catalog.rebuild(models.wide_dimension(country_lookup(spark, tables_dir)), path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their own names.
+_LAKE = FACT_CTES + """,
+lake AS (SELECT *, CAST(year(acq_timestamp) AS INTEGER) AS year, CAST(month(acq_timestamp) AS INTEGER) AS month
+         FROM clean)
+"""
+
+REJECTED_OBSERVATIONS_SQL = """
+SELECT *, CASE WHEN acq_date IS NULL THEN 'missing_date' WHEN acq_time IS NULL THEN 'missing_time'
+               ELSE 'invalid_time' END AS reject_reason
+FROM detections
+WHERE NOT COALESCE(acq_date IS NOT NULL AND acq_time IS NOT NULL
+                   AND acq_time BETWEEN 0 AND 2359 AND acq_time % 100 <= 59, false)
+"""
+LAKE_APPEND_SQL = _LAKE + "SELECT * FROM lake"
+COUNTRY_SORTED_LAKE_WRITE_SQL = LAKE_APPEND_SQL
+REGISTER_EXTERNAL_TABLE_SQL = LAKE_APPEND_SQL
+LAKE_MONTH_SLICE_SQL = _LAKE + "SELECT * FROM lake WHERE year = 2022 AND month IN (7, 8)"
+SCHEMA_ENFORCED_APPEND_SQL = _LAKE + "SELECT * FROM lake UNION ALL SELECT * FROM lake"
+LAKE_AS_OF_SQL = _LAKE + "SELECT *, CAST(1 AS INTEGER) AS load_id FROM lake WHERE year <= 2021"
+FROZEN_FILE_LIST_SCAN_SQL = _LAKE + "SELECT * FROM lake WHERE year <= 2021"
+BUILD_STAGING_VIEW_SQL = FACT_CTES + "SELECT * FROM staging"
+BUILD_FACT_OBSERVATIONS_SQL = FACT_CTES + "SELECT * FROM fact"
+YEAR_RANGE_PARTITIONS_SQL = FACT_CTES + """
+SELECT CASE WHEN acq_year IS NULL THEN 'null'
+            WHEN acq_year >= 2000 AND acq_year < 2023 THEN CAST(acq_year AS VARCHAR)
+            ELSE 'overflow' END AS partition_id,
+       count(*) AS row_count
+FROM fact GROUP BY ALL
+"""
+YEAR_SLICE_SQL = FACT_CTES + "SELECT * FROM fact WHERE acq_year IN (2021, 2022)"
+REPORT_SLICE_SQL = FACT_CTES + """
+SELECT * FROM fact WHERE acq_year IN (2021, 2022, 2023) AND country IN ('Brazil', 'Canada', 'Russia')
+"""
+FACT_YEAR_REFRESH_SQL = FACT_CTES + "SELECT * FROM fact WHERE acq_year <= 2023"
+WIDE_COUNTRY_DIMENSION_SQL = "SELECT * FROM country_lookup"

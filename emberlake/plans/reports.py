@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.labels import VEGETATION_FIRE, country_name, type_label
 from emberlake.operators import models, reports
-from emberlake.plans.tables import clean_detections, country_lookup, fact_from_detections
+from emberlake.plans.tables import FACT_CTES, clean_detections, country_lookup, fact_from_detections
 
 FIRST_YEAR, LAST_YEAR = 2020, 2023
 
@@ -129,3 +129,156 @@ def intensity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_intensity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th-percentile brightness with bounded rank error."""
     return reports.approx_intensity_quantiles(_fact(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) for the reports with an exact answer.
+YEARLY_PROFILE_SQL = FACT_CTES + """
+SELECT country, acq_year, observation_type_description, count(*) AS detections,
+       sum(area_km2) AS total_area_km2, avg(brightness_kelvin) AS avg_kelvin, max(brightness_kelvin) AS max_kelvin,
+       count(*) / sum(count(*)) OVER (PARTITION BY country, acq_year) AS share
+FROM rfact GROUP BY country, acq_year, observation_type_description
+"""
+
+TYPE_TREND_SQL = FACT_CTES + """
+SELECT country, acq_year,
+       count(*) FILTER (WHERE observation_type_description = 'presumed vegetation fire') AS presumed_vegetation_fire,
+       count(*) FILTER (WHERE observation_type_description = 'active volcano') AS active_volcano,
+       count(*) FILTER (WHERE observation_type_description = 'other static land source') AS other_static_land_source,
+       count(*) FILTER (WHERE observation_type_description = 'offshore') AS offshore,
+       count(*) FILTER (WHERE observation_type_description = 'unknown') AS unknown
+FROM rfact GROUP BY country, acq_year
+"""
+
+DOMINANT_TYPE_SQL = FACT_CTES + """
+SELECT country, acq_year, observation_type_description, detections
+FROM (SELECT country, acq_year, observation_type_description, count(*) AS detections
+      FROM rfact GROUP BY ALL)
+QUALIFY row_number() OVER (PARTITION BY country, acq_year
+                           ORDER BY detections DESC, observation_type_description) = 1
+"""
+
+LAND_NORMALISED_RATES_SQL = FACT_CTES + """
+SELECT country, acq_year, observation_type_description, count(*) AS detections,
+       max(land_area_km2) AS land_area_km2,
+       CASE WHEN max(land_area_km2) <> 0 THEN count(*) * 1000 / max(land_area_km2) END AS detections_per_1000_km2,
+       CASE WHEN max(land_area_km2) <> 0 THEN sum(area_km2) / max(land_area_km2) END AS area_ratio
+FROM rfact GROUP BY ALL
+"""
+
+YEARLY_GROWTH_SQL = FACT_CTES + """,
+g AS (SELECT country, observation_type_description, acq_year, count(*) AS d,
+             sum(area_km2) AS a, avg(brightness_kelvin) AS k
+      FROM rfact GROUP BY ALL)
+SELECT g.country, g.observation_type_description, g.acq_year, g.d AS detections, p.d AS previous_detections,
+       CASE WHEN p.d <> 0 THEN (g.d - p.d) / p.d END AS detections_growth,
+       CASE WHEN p.a <> 0 THEN (g.a - p.a) / p.a END AS area_growth,
+       CASE WHEN p.k <> 0 THEN (g.k - p.k) / p.k END AS kelvin_growth
+FROM g LEFT JOIN g p
+  ON p.country = g.country AND p.observation_type_description = g.observation_type_description
+ AND p.acq_year = g.acq_year - 1
+"""
+
+_SLOPES = FACT_CTES + """,
+s AS (SELECT country,
+             sum(CASE acq_year WHEN 2020 THEN -3 WHEN 2021 THEN -1 WHEN 2022 THEN 1 WHEN 2023 THEN 3 END) / 10.0
+                 AS slope
+      FROM rfact WHERE observation_type_description = 'presumed vegetation fire' GROUP BY country)
+"""
+FASTEST_GROWING_COUNTRIES_SQL = _SLOPES + """
+SELECT CAST(row_number() OVER (ORDER BY slope DESC, country) AS INTEGER) AS rank, country, slope
+FROM s ORDER BY slope DESC, country LIMIT 5
+"""
+FASTEST_DECLINING_COUNTRIES_SQL = _SLOPES + """
+SELECT CAST(row_number() OVER (ORDER BY slope, country) AS INTEGER) AS rank, country, slope
+FROM s ORDER BY slope, country LIMIT 5
+"""
+
+COUNTRY_SCORECARD_SQL = FACT_CTES + """,
+y AS (SELECT country, acq_year, count(*) AS detections,
+             count(*) FILTER (WHERE observation_type_description = 'presumed vegetation fire') AS vegetation_fires,
+             sum(area_km2) AS total_area_km2, avg(brightness_kelvin) AS avg_kelvin, max(land_area_km2) AS land
+      FROM rfact GROUP BY ALL),
+d AS (SELECT country, acq_year, observation_type_description AS dominant_type
+      FROM (SELECT country, acq_year, observation_type_description, count(*) AS n FROM rfact GROUP BY ALL)
+      QUALIFY row_number() OVER (PARTITION BY country, acq_year ORDER BY n DESC, observation_type_description) = 1)
+SELECT y.country, y.acq_year, y.detections, y.vegetation_fires, y.vegetation_fires / y.detections AS vegetation_share,
+       y.total_area_km2, y.avg_kelvin, d.dominant_type,
+       CASE WHEN y.land <> 0 THEN y.detections * 1000 / y.land END AS detections_per_1000_km2,
+       CASE WHEN p.detections <> 0 THEN (y.detections - p.detections) / p.detections END AS detections_growth
+FROM y JOIN d ON d.country = y.country AND d.acq_year = y.acq_year
+LEFT JOIN y p ON p.country = y.country AND p.acq_year = y.acq_year - 1
+"""
+
+GLOBAL_TYPE_COMPOSITION_SQL = FACT_CTES + """
+SELECT acq_year, observation_type_description, count(*) AS detections,
+       count(*) / sum(count(*)) OVER (PARTITION BY acq_year) AS share
+FROM rfact GROUP BY acq_year, observation_type_description
+"""
+
+POOLED_COMPOSITION_SQL = FACT_CTES + """
+SELECT country, observation_type_description, count(*) AS detections,
+       count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
+FROM rfact GROUP BY country, observation_type_description
+"""
+
+TOP_COUNTRIES_PER_TYPE_SQL = FACT_CTES + """
+SELECT acq_year, observation_type_description,
+       CAST(row_number() OVER (PARTITION BY acq_year, observation_type_description
+                               ORDER BY detections DESC, country) AS INTEGER) AS rank,
+       country, detections
+FROM (SELECT acq_year, observation_type_description, country, count(*) AS detections FROM rfact GROUP BY ALL)
+QUALIFY rank <= 3
+"""
+
+HOTTEST_DETECTIONS_SQL = FACT_CTES + """
+SELECT country, acq_year,
+       CAST(rank() OVER (PARTITION BY country, acq_year ORDER BY brightness_kelvin DESC) AS INTEGER) AS rank,
+       acq_timestamp, observation_type_description, brightness_kelvin, area_km2
+FROM rfact WHERE brightness_kelvin IS NOT NULL
+QUALIFY rank <= 3
+"""
+
+MONTHLY_TYPE_COUNTS_SQL = FACT_CTES + """
+SELECT country, acq_year, CAST(month(acq_timestamp) AS INTEGER) AS acq_month, observation_type_description,
+       count(*) AS detections
+FROM rfact GROUP BY ALL
+"""
+
+FIRE_SEASON_PEAK_SQL = FACT_CTES + """,
+m AS (SELECT country, acq_year, CAST(month(acq_timestamp) AS INTEGER) AS month, count(*) AS n
+      FROM rfact WHERE observation_type_description = 'presumed vegetation fire' GROUP BY ALL),
+t AS (SELECT country, acq_year, sum(n) AS year_detections FROM m GROUP BY ALL)
+SELECT m.country, m.acq_year, m.month AS peak_month, m.n AS peak_detections,
+       CAST(t.year_detections AS BIGINT) AS year_detections, m.n / t.year_detections AS peak_share
+FROM m JOIN t ON t.country = m.country AND t.acq_year = m.acq_year
+QUALIFY row_number() OVER (PARTITION BY m.country, m.acq_year ORDER BY m.n DESC, m.month) = 1
+"""
+
+DISTINCT_HOTSPOT_CELLS_SQL = FACT_CTES + """,
+cells AS (
+    SELECT CASE country WHEN 'United_States' THEN 'United States'
+                        WHEN 'Russian_Federation' THEN 'Russia' ELSE country END AS country,
+           CAST(year(acq_timestamp) AS BIGINT) AS acq_year,
+           CASE type WHEN 0 THEN 'presumed vegetation fire' WHEN 1 THEN 'active volcano'
+                     WHEN 2 THEN 'other static land source' WHEN 3 THEN 'offshore'
+                     ELSE 'unknown' END AS observation_type_description,
+           CAST(floor(latitude * 10) AS BIGINT) AS lat_cell, CAST(floor(longitude * 10) AS BIGINT) AS lon_cell
+    FROM clean WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT country, acq_year, observation_type_description,
+       count(DISTINCT (lat_cell + 100000) * 1000000 + (lon_cell + 100000)) AS cells, count(*) AS detections
+FROM cells
+WHERE acq_year BETWEEN 2020 AND 2023 AND country IN (SELECT location FROM country_lookup)
+GROUP BY ALL
+"""
+
+INTENSITY_QUANTILES_SQL = FACT_CTES + """,
+r AS (SELECT country, acq_year, observation_type_description, brightness_kelvin AS v,
+             row_number() OVER (PARTITION BY country, acq_year, observation_type_description
+                                ORDER BY brightness_kelvin) AS rn,
+             count(*) OVER (PARTITION BY country, acq_year, observation_type_description) AS n
+      FROM rfact WHERE brightness_kelvin IS NOT NULL)
+SELECT country, acq_year, observation_type_description, max(n) AS n,
+       min(v) FILTER (WHERE rn * 2 >= n) AS p50_kelvin,
+       min(v) FILTER (WHERE rn * 10 >= n * 9) AS p90_kelvin
+FROM r GROUP BY ALL
+"""

@@ -81,3 +81,37 @@ def fact_from_detections(spark: SparkSession, tables_dir: str, first_year: int |
     staged = staged_detections(spark, tables_dir, first_year, last_year, extra_aliases)
     staged = staged.where(models.year_filter(years, first_year, last_year))
     return models.fact(staged, models.dimension(country_lookup(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered as views under their own
+# names.  The common prefix defines clean rows, staging, the fact and the fact for
+# the report years 2020 to 2023; report queries append their final SELECT.
+FACT_CTES = """
+WITH clean AS (
+    SELECT latitude, longitude, brightness, scan, track,
+           make_timestamp(year(acq_date), month(acq_date), day(acq_date), acq_time // 100, acq_time % 100, 0)
+               AS acq_timestamp,
+           satellite, instrument, confidence, version, bright_t31, frp, daynight, type, country
+    FROM detections
+    WHERE acq_date IS NOT NULL AND acq_time IS NOT NULL
+      AND acq_time BETWEEN 0 AND 2359 AND acq_time % 100 <= 59
+),
+staging AS (
+    SELECT acq_timestamp,
+           CAST(year(acq_timestamp) AS BIGINT) AS acq_year,
+           CASE country WHEN 'United_States' THEN 'United States'
+                        WHEN 'Russian_Federation' THEN 'Russia' ELSE country END AS country,
+           COALESCE(CAST(type AS BIGINT), 0) AS observation_type,
+           CASE type WHEN 0 THEN 'presumed vegetation fire' WHEN 1 THEN 'active volcano'
+                     WHEN 2 THEN 'other static land source' WHEN 3 THEN 'offshore'
+                     ELSE 'unknown' END AS observation_type_description,
+           brightness AS brightness_kelvin,
+           scan * track AS area_km2
+    FROM clean
+),
+fact AS (
+    SELECT s.*, l.location, l.land_area_km2
+    FROM staging s JOIN country_lookup l ON s.country = l.location
+),
+rfact AS (SELECT * FROM fact WHERE acq_year BETWEEN 2020 AND 2023)
+"""
