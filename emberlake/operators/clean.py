@@ -6,6 +6,8 @@ worker.  Clean rows and rejected rows partition the input exactly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,17 +22,20 @@ from emberlake.schemas import OBSERVATION_COLUMNS, RAW_COLUMNS
 STRICT_RULES = ["null_type", "null_confidence", "invalid_time"]
 
 
-def clean_observations(raw: DataFrame) -> DataFrame:
-    """Rows whose time is valid, with the UTC timestamp replacing date and HHMM time."""
+def clean_observations(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Rows whose time is valid, with the UTC timestamp replacing date and HHMM time.
+
+    ``extra`` columns of the raw rows (such as the source file) are carried along.
+    """
     cols = [acq_timestamp("acq_date", "acq_time").alias(c) if c == "acq_timestamp" else F.col(c)
             for c in OBSERVATION_COLUMNS]
-    return raw.where(is_clean_time("acq_date", "acq_time")).select(*cols)
+    return raw.where(is_clean_time("acq_date", "acq_time")).select(*cols, *extra)
 
 
-def rejected_observations(raw: DataFrame) -> DataFrame:
+def rejected_observations(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Rows whose time cannot be assembled, unchanged, with ``reject_reason``."""
     return raw.where(~is_clean_time("acq_date", "acq_time")).select(
-        *RAW_COLUMNS, reject_reason("acq_date", "acq_time").alias("reject_reason")
+        *RAW_COLUMNS, reject_reason("acq_date", "acq_time").alias("reject_reason"), *extra
     )
 
 

@@ -104,7 +104,7 @@ def _bad_sql(name: str) -> str:
     return f"COALESCE({v} <> '' AND ({_typed_sql(name)}) IS NULL, false)"
 
 
-_LINES = _DATA_FILES + r""",
+PARSED_LINES_CTES = _DATA_FILES + r""",
 split AS (SELECT file_path, string_split(regexp_extract(content, '^([^\r\n]*)', 1), ',') AS header,
                  string_split_regex(content, '\r?\n') AS parts FROM files),
 numbered AS (SELECT file_path, header, parts, unnest(range(2, len(parts) + 1)) AS line_number FROM split),
@@ -118,11 +118,11 @@ parsed AS (
     FROM lines)
 """
 
-CSV_PARTITIONED_SCAN_SQL = _LINES + "SELECT " + ", ".join(RAW_COLUMNS) + " FROM parsed"
+CSV_PARTITIONED_SCAN_SQL = PARSED_LINES_CTES + "SELECT " + ", ".join(RAW_COLUMNS) + " FROM parsed"
 
-CORRUPT_CSV_ROWS_SQL = _LINES + "SELECT file_path, line_number, line FROM parsed WHERE corrupt"
+CORRUPT_CSV_ROWS_SQL = PARSED_LINES_CTES + "SELECT file_path, line_number, line FROM parsed WHERE corrupt"
 
-LANDING_FILE_QUALITY_SQL = _LINES + """,
+LANDING_FILE_QUALITY_SQL = PARSED_LINES_CTES + """,
 per AS (SELECT file_path, count(*) AS data_rows, count(*) FILTER (WHERE corrupt) AS corrupt_rows,
                count(*) FILTER (WHERE NOT COALESCE(acq_date IS NOT NULL AND acq_time IS NOT NULL
                                         AND acq_time BETWEEN 0 AND 2359 AND acq_time % 100 <= 59, false))
@@ -134,7 +134,7 @@ SELECT f.file_path, COALESCE(p.data_rows, 0) AS data_rows, COALESCE(p.corrupt_ro
 FROM files f LEFT JOIN per p ON p.file_path = f.file_path
 """
 
-OUT_OF_YEAR_ROWS_SQL = _LINES + r""",
+OUT_OF_YEAR_ROWS_SQL = PARSED_LINES_CTES + r""",
 y AS (SELECT *, CAST(NULLIF(regexp_extract(regexp_extract(file_path, '[^/]*$'), '^modis_([0-9]{4})', 1), '')
                         AS INTEGER) AS file_year
       FROM parsed)

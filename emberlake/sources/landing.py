@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from emberlake.functions.paths import decode_uri_path, file_name, file_year, folder_country, is_data_file
 
 
-def _root_marker(root: str) -> str:
+def root_marker(root: str) -> str:
     """The root as it appears inside the paths Spark reports, without a scheme."""
     if "://" in root:
         return root.rstrip("/")
@@ -28,7 +28,7 @@ def _root_marker(root: str) -> str:
 
 def read_landed_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """One row per landed file under ``root``: file_path (relative), modified_at, content."""
-    marker = _root_marker(root) + "/"
+    marker = root_marker(root) + "/"
     df = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root, wholetext=True)
     full = decode_uri_path(F.col("_metadata.file_path"))
     start = F.locate(marker, full) + F.lit(len(marker))

@@ -11,7 +11,8 @@ from emberlake.schemas import LOOKUP_SCHEMA
 def read_seed(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
     """Read the seed CSV with its declared types (no inference).
 
-    The CSV reader handles CRLF line ends and quoted commas.  In strict mode a field
+    The CSV reader handles CRLF line ends and quoted commas; names keep any
+    surrounding white space, since the fact joins on them exactly.  In strict mode a field
     that does not fit its declared type fails the read instead of becoming NULL.
     """
     return spark.read.csv(
@@ -19,6 +20,8 @@ def read_seed(spark: SparkSession, path: str, strict: bool = False) -> DataFrame
         header=True,
         schema=LOOKUP_SCHEMA,
         enforceSchema=False,
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
         mode="FAILFAST" if strict else "PERMISSIVE",
     )
 
