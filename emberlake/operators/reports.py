@@ -231,15 +231,21 @@ def fire_season_peak(fact: DataFrame, label: str = VEGETATION_FIRE) -> DataFrame
     )
 
 
-def hotspot_cells(rows: DataFrame, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def hotspot_cells(rows: DataFrame, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Distinct 0.1-degree cells and detections per country, year and label.
 
     The exact count aggregates (group, cell) pairs first, which spreads a hot group's
-    cells over many tasks; the approximate one merges HyperLogLog++ sketches.
+    cells over many tasks.  The approximate one merges fixed-size HLL sketches
+    (2^lg_k buckets, about 0.8% standard error at 14), which count small sets
+    exactly, so no group is ever moved whole.
     """
-    cell = F.struct(F.floor(F.col("latitude") * 10.0), F.floor(F.col("longitude") * 10.0))
-    cells = (F.approx_count_distinct(cell, rsd).cast("double").alias("approx_cells") if approximate
-             else F.count_distinct(cell).alias("cells"))
+    lat_cell = F.floor(F.col("latitude") * 10.0)
+    lon_cell = F.floor(F.col("longitude") * 10.0)
+    if approximate:
+        sketch = F.hll_sketch_agg(F.xxhash64(lat_cell, lon_cell), lg_k)
+        cells = F.hll_sketch_estimate(sketch).cast("double").alias("approx_cells")
+    else:
+        cells = F.count_distinct(F.struct(lat_cell, lon_cell)).alias("cells")
     return rows.groupBy(*PROFILE_KEYS).agg(cells, F.count(F.lit(1)).alias("detections"))
 
 

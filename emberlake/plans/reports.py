@@ -117,7 +117,7 @@ def distinct_hotspot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_hotspot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct grid cells (about 1% standard error) per country, year and label."""
+    """Approximate distinct grid cells (HLL sketches, under 1% standard error) per country, year and label."""
     return reports.hotspot_cells(_matched_clean_rows(spark, tables_dir), approximate=True)
 
 

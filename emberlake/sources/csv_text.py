@@ -72,10 +72,13 @@ def file_lines(files: DataFrame, keep: list[str] | None = None, data_only: bool
     keep = [c for c in (keep or []) if c != "file_path"]
     header_fields = F.split(header_line("content"), ",", -1)
     positions = [F.array_position(header_fields, F.lit(c)).cast("int").alias(_position(c)) for c in RAW_CSV_COLUMNS]
-    exploded = files.select(
+    # Header positions are computed once per file, in a projection below the generator;
+    # expressions listed beside a generator would be evaluated again for every line.
+    per_file = files.select(*keep, "file_path", *positions, "content")
+    exploded = per_file.select(
         *keep,
         "file_path",
-        *positions,
+        *[_position(c) for c in RAW_CSV_COLUMNS],
         F.posexplode(F.split(F.col("content"), LINE_BREAK, -1)).alias("_pos", "line"),
     )
     is_data = (F.col("_pos") >= 1) & (F.col("line") != "")

@@ -27,7 +27,7 @@ from emberlake.sources.landing import data_files, root_marker
 MAX_FILE_AGE = "36500d"
 
 
-def landed_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 100) -> DataFrame:
+def landed_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A stream of landed CSV data files: file_path (relative), modified_at, content."""
     configure(spark)
     marker = root_marker(landing_root) + "/"
@@ -49,7 +49,7 @@ def landed_file_stream(spark: SparkSession, landing_root: str, max_files_per_tri
 
 
 def run_ingest(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str, checkpoint: str,
-               max_files_per_trigger: int = 100) -> None:
+               max_files_per_trigger: int = 1000) -> None:
     """Process every file not seen before, then stop."""
 
     def batch(files: DataFrame, _batch_id: int) -> None:
@@ -66,7 +66,7 @@ def run_ingest(spark: SparkSession, landing_root: str, lake_path: str, reject_pa
 
 
 def run_type_counts(spark: SparkSession, landing_root: str, counts_path: str, checkpoint: str,
-                    max_files_per_trigger: int = 100) -> None:
+                    max_files_per_trigger: int = 1000) -> None:
     """Keep running counts per country, year and label over the stream of landed files.
 
     The counts live in the stream's state (one row per group) and survive restarts via
