@@ -54,16 +54,31 @@ def unloaded_files(files: DataFrame, lake_path: str) -> DataFrame:
     return files.join(loaded, files["file_path"] == loaded["_loaded"], "left_anti")
 
 
+def transform_rows(raw: DataFrame, lake_path: str, reject_path: str, strict: bool = False,
+                   record_source: bool = False, writer_options: Mapping[str, str] | None = None) -> None:
+    """Write parsed raw rows (with ``source_file``) to the lake and the reject table."""
+    if strict:
+        raw = clean.fail_on_violation(raw)
+    extra = [lake.SOURCE_FILE] if record_source else []
+    # Parsed rows feed two writes; keep them so the files are read once.
+    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rejects = clean.rejected_observations(raw, extra)
+        rejects.write.mode("append").options(**lake.writer_options(writer_options)).parquet(reject_path)
+        lake.append(lake.lake_rows(clean.clean_observations(raw, extra), extra), lake_path, writer_options)
+    finally:
+        raw.unpersist()
+
+
 def transform_files(files: DataFrame, lake_path: str, reject_path: str, strict: bool = False,
                     record_source: bool = False, skip_loaded: bool = False,
                     writer_options: Mapping[str, str] | None = None) -> None:
-    """Clean the given landed files into the lake and the reject table.
+    """Clean landed files given as rows of (file_path, content) into the lake and reject table.
 
-    ``files`` has file_path and content: a landing folder read by
-    ``sources.landing.read_landed_files`` or a table of landed files.  With
+    This is the form for a table of landed files or a stream of whole files.  With
     ``record_source`` every lake and reject row keeps its ``source_file``; with
     ``skip_loaded`` files already recorded in the lake are skipped, so re-running over
-    the same landing area appends nothing.
+    the same files appends nothing.
     """
     configure(files.sparkSession)
     files = landing.data_files(files)
@@ -72,25 +87,36 @@ def transform_files(files: DataFrame, lake_path: str, reject_path: str, strict:
     if strict:
         corrupt_lines(files, strict=True).limit(1).collect()
     raw = csv_text.scan_files(files, keep=["file_path"]).withColumnRenamed("file_path", lake.SOURCE_FILE)
+    transform_rows(raw, lake_path, reject_path, strict, record_source, writer_options)
+
+
+def transform_landing(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str,
+                      strict: bool = False, record_source: bool = False, skip_loaded: bool = False,
+                      writer_options: Mapping[str, str] | None = None) -> None:
+    """Clean a landing folder into the lake, splitting large files across tasks.
+
+    Lines are scanned in splits; each file's header is read once from the start of the
+    file and broadcast by file.  In strict mode a corrupt line fails the run as it is
+    met, and the write commits nothing.
+    """
+    configure(spark)
+    lines, headers = landing.read_landed_lines(spark, landing_root)
+    if skip_loaded:
+        headers = unloaded_files(headers, lake_path)
+    raw = csv_text.split_scan_rows(lines, headers, keep=["file_path"], with_checks=strict)
     if strict:
-        raw = clean.fail_on_violation(raw)
-    extra = [lake.SOURCE_FILE] if record_source else []
-    # Parsed rows feed two writes; keep them so the files are read once.
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejects = clean.rejected_observations(raw, extra)
-        rejects.write.mode("append").options(**lake.writer_options(writer_options)).parquet(reject_path)
-        lake.append(lake.lake_rows(clean.clean_observations(raw, extra), extra), lake_path, writer_options)
-    finally:
-        raw.unpersist()
+        message = F.concat(F.lit("corrupt line in "), F.col("file_path"), F.lit(": "), F.col("line"))
+        raw = raw.where(F.when(F.col("corrupt"), F.raise_error(message)).isNull())
+    raw = raw.withColumnRenamed("file_path", lake.SOURCE_FILE)
+    transform_rows(raw, lake_path, reject_path, strict, record_source, writer_options)
 
 
 def transform_observation_data(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str,
                                strict: bool = False, record_source: bool = False, skip_loaded: bool = False,
                                writer_options: Mapping[str, str] | None = None) -> DataFrame:
     """Run the transform over a landing folder and return the lake as read back."""
-    files = landing.read_landed_files(spark, landing_root)
-    transform_files(files, lake_path, reject_path, strict, record_source, skip_loaded, writer_options)
+    transform_landing(spark, landing_root, lake_path, reject_path, strict, record_source, skip_loaded,
+                      writer_options)
     return lake.read(spark, lake_path)
 
 
@@ -125,7 +151,8 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-__all__ = ["LAKE_COLUMNS", "main", "transform_files", "transform_observation_data", "unloaded_files"]
+__all__ = ["LAKE_COLUMNS", "main", "transform_files", "transform_landing", "transform_observation_data",
+           "transform_rows", "unloaded_files"]
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -141,3 +141,30 @@ def header_checks(files: DataFrame) -> DataFrame:
         (header == F.lit(CANONICAL_HEADER)).alias("same_order"),
         (F.array_sort(F.split(header, ",", -1)) == canonical_sorted).alias("same_names"),
     )
+
+
+def header_positions(headers: DataFrame) -> DataFrame:
+    """Per file: its header text and, per raw column, the 1-based position the header gives it."""
+    fields = F.split(F.col("header"), ",", -1)
+    return headers.select(
+        "file_path", "header",
+        *[F.array_position(fields, F.lit(c)).cast("int").alias(_position(c)) for c in RAW_CSV_COLUMNS],
+    )
+
+
+def split_scan_rows(lines: DataFrame, headers: DataFrame, keep: list[str] | None = None,
+                    with_checks: bool = False) -> DataFrame:
+    """Raw rows from a line-by-line scan (``landing.read_landed_lines``).
+
+    Each line meets its file's header positions through a broadcast of one row per
+    file (size-checked), so a large file is parsed by as many tasks as it has splits.
+    The header line is the first line of the split that starts the file.
+    """
+    from emberlake.operators.bounded import broadcast_if_small
+
+    positions = broadcast_if_small(header_positions(headers))
+    joined = lines.join(positions, "file_path")
+    is_header = (F.col("block_start") == 0) & (F.col("line") == F.col("header"))
+    data = joined.where((F.col("line") != "") & ~is_header)
+    keep = keep or []
+    return parse_lines(data, keep=keep + (["file_path", "line"] if with_checks else []), with_checks=with_checks)

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.paths import decode_uri_path, file_name, file_year, folder_country, is_data_file
@@ -26,14 +27,18 @@ def root_marker(root: str) -> str:
     return os.path.abspath(root).rstrip("/")
 
 
+def relative_path(uri: Column, root: str) -> Column:
+    """A file URI reported by Spark as a path relative to ``root``, percent-decoding undone."""
+    marker = root_marker(root) + "/"
+    full = decode_uri_path(uri)
+    return F.substr(full, F.locate(marker, full) + F.lit(len(marker)))
+
+
 def read_landed_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
     """One row per landed file under ``root``: file_path (relative), modified_at, content."""
-    marker = root_marker(root) + "/"
     df = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root, wholetext=True)
-    full = decode_uri_path(F.col("_metadata.file_path"))
-    start = F.locate(marker, full) + F.lit(len(marker))
     return df.select(
-        F.substr(full, start).alias("file_path"),
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
     ).where(is_data_file("file_path"))
@@ -54,4 +59,36 @@ def discover(files: DataFrame) -> DataFrame:
     )
 
 
-__all__ = ["data_files", "discover", "file_name", "read_landed_files"]
+def _first_lines(batches):
+    from emberlake.sources.storage import read_first_line
+
+    for pdf in batches:
+        yield pd.DataFrame({"uri": pdf["uri"], "header": [read_first_line(u) for u in pdf["uri"]]})
+
+
+def file_headers(spark: SparkSession, uris: list[str], root: str) -> DataFrame:
+    """The first line of each file, read in tasks that open only the start of their files."""
+    listed = spark.createDataFrame([(u,) for u in uris], "uri string")
+    tasks = max(1, min(len(uris), spark.sparkContext.defaultParallelism * 4))
+    heads = listed.repartition(tasks).mapInPandas(_first_lines, "uri string, header string")
+    return heads.select(relative_path(F.col("uri"), root).alias("file_path"), "header")
+
+
+def read_landed_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+    """Landed data files as a line-by-line scan that Spark splits within large files.
+
+    Returns (lines, headers): lines has file_path, block_start (byte offset of the
+    split that read the line) and line; headers has file_path and header, one row per
+    file, taken from the same file listing as the scan.
+    """
+    scan = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+    lines = scan.select(
+        relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"),
+    ).where(is_data_file("file_path"))
+    headers = file_headers(spark, scan.inputFiles(), root).where(is_data_file("file_path"))
+    return lines, headers
+
+
+__all__ = ["data_files", "discover", "file_headers", "file_name", "read_landed_files", "read_landed_lines"]
