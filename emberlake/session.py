@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings applied by configure(): UTC times and the lake's Parquet encoding.
 RUNTIME_SETTINGS = {
@@ -67,3 +67,15 @@ def get_or_create(app_name: str = "emberlake", master: str | None = None) -> Spa
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a derived table feeds several branches of one plan, so its inputs are
+    scanned once; the checkpoint survives the loss of executors.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)

@@ -33,3 +33,16 @@ def test_approx_quantiles_within_rank_error(spark, sf001):
             hi = sum(1 for x in vals if x <= v)
             slack = max(1, 0.01 * n)
             assert lo - slack <= target <= hi + slack
+
+
+def test_bucketed_exact_quantiles_equal_whole_group(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from emberlake.operators import reports as ops
+    from emberlake.plans.tables import fact_from_detections
+
+    fact = fact_from_detections(spark, sf001, 2020, 2023)
+    whole = sorted(map(tuple, ops.intensity_quantiles(fact).collect()))
+    bucketed = sorted(map(tuple, ops.intensity_quantiles(fact, buckets=8, window_values_limit=1).collect()))
+    assert whole == bucketed
+    assert fact.where(F.col("brightness_kelvin").isNotNull()).count() == sum(r[3] for r in whole)
