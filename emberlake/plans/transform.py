@@ -92,15 +92,15 @@ def transform_files(files: DataFrame, lake_path: str, reject_path: str, strict:
 
 def transform_landing(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str,
                       strict: bool = False, record_source: bool = False, skip_loaded: bool = False,
-                      writer_options: Mapping[str, str] | None = None) -> None:
-    """Clean a landing folder into the lake, splitting large files across tasks.
+                      writer_options: Mapping[str, str] | None = None, files: list[str] | None = None) -> None:
+    """Clean a landing folder (or the listed ``files`` in it) into the lake.
 
-    Lines are scanned in splits; each file's header is read once from the start of the
-    file and broadcast by file.  In strict mode a corrupt line fails the run as it is
-    met, and the write commits nothing.
+    Lines are scanned in splits, so a large file is parsed by many tasks; each file's
+    header is read once from the start of the file and broadcast by file.  In strict
+    mode a corrupt line fails the run as it is met, and the write commits nothing.
     """
     configure(spark)
-    lines, headers = landing.read_landed_lines(spark, landing_root)
+    lines, headers = landing.read_landed_lines(spark, landing_root, files=files)
     if skip_loaded:
         headers = unloaded_files(headers, lake_path)
     raw = csv_text.split_scan_rows(lines, headers, keep=["file_path"], with_checks=strict)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.paths import decode_uri_path, file_name, file_year, folder_country, is_data_file
+from emberlake.session import checkpointed
 
 
 def root_marker(root: str) -> str:
@@ -74,20 +75,26 @@ def file_headers(spark: SparkSession, uris: list[str], root: str) -> DataFrame:
     return heads.select(relative_path(F.col("uri"), root).alias("file_path"), "header")
 
 
-def read_landed_lines(spark: SparkSession, root: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
+def read_landed_lines(spark: SparkSession, root: str, glob: str = "*.csv",
+                      files: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Landed data files as a line-by-line scan that Spark splits within large files.
 
-    Returns (lines, headers): lines has file_path, block_start (byte offset of the
-    split that read the line) and line; headers has file_path and header, one row per
-    file, taken from the same file listing as the scan.
+    Reads every ``glob`` file under ``root``, or only the given ``files`` (URIs under
+    ``root``).  Returns (lines, headers): lines has file_path, block_start (byte
+    offset of the split that read the line) and line; headers has file_path and
+    header, one row per file, taken from the same file listing as the scan and
+    checkpointed so the files' first lines are read once.
     """
-    scan = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+    if files is None:
+        scan = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+    else:
+        scan = spark.read.text(files)
     lines = scan.select(
         relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
     ).where(is_data_file("file_path"))
-    headers = file_headers(spark, scan.inputFiles(), root).where(is_data_file("file_path"))
+    headers = checkpointed(file_headers(spark, scan.inputFiles(), root).where(is_data_file("file_path")))
     return lines, headers
 
 

@@ -1,11 +1,14 @@
 """Incremental ingest: clean each newly landed file once and append it to the lake.
 
-A file stream over the landing folder (whole-file text, oldest files first) feeds the
-same transform as the batch job.  The stream's checkpoint records which files are
-done, so a restart resumes where it stopped.  Every batch also skips files already
-recorded in the lake, which keeps a replayed batch from appending twice.  Runs stop
-once caught up (``availableNow``); there is no watermark and no state, so late files
-land in the partitions of their acquisition month.
+A stream of landed file paths (oldest first; no file content is read by the stream)
+hands each micro-batch its list of new files, and the batch runs the same split-scan
+transform as the batch job over exactly those files.  The stream's checkpoint records
+which files are done, so a restart resumes where it stopped.  Every batch also skips
+files already recorded in the lake, which keeps a replayed batch from appending twice.
+Runs stop once caught up (``availableNow``); there is no watermark and no state, so late
+files land in the partitions of their acquisition month.
+
+Running counts keep per-group state instead, so they read whole files in the stream.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from emberlake.functions.paths import decode_uri_path
 from emberlake.operators import lake
 from emberlake.operators.models import staging
 from emberlake.operators.clean import clean_observations
-from emberlake.plans.transform import transform_files
+from emberlake.plans.transform import transform_landing
 from emberlake.session import configure
 from emberlake.sources import csv_text
 from emberlake.sources.landing import data_files, root_marker
@@ -25,6 +28,8 @@ from emberlake.sources.landing import data_files, root_marker
 # A file older than this, relative to the newest one seen, would be ignored by the
 # file source; landed files can arrive years after their acquisition, so keep all.
 MAX_FILE_AGE = "36500d"
+# The fixed schema of Spark's binary-file source; only `path` is selected, so no content is read.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def landed_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 1000) -> DataFrame:
@@ -48,15 +53,34 @@ def landed_file_stream(spark: SparkSession, landing_root: str, max_files_per_tri
     )
 
 
+def landed_path_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """A stream of newly landed CSV file URIs; the files themselves are not read."""
+    configure(spark)
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.csv")
+        .option("maxFileAge", MAX_FILE_AGE)
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .load(landing_root)
+    )
+    return stream.select("path")
+
+
 def run_ingest(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str, checkpoint: str,
                max_files_per_trigger: int = 1000) -> None:
     """Process every file not seen before, then stop."""
 
-    def batch(files: DataFrame, _batch_id: int) -> None:
-        transform_files(files, lake_path, reject_path, record_source=True, skip_loaded=True)
+    def batch(paths: DataFrame, _batch_id: int) -> None:
+        # At most max_files_per_trigger names: the batch's file list, not its data.
+        uris = [row.path for row in paths.collect()]
+        if uris:
+            transform_landing(spark, landing_root, lake_path, reject_path, record_source=True, skip_loaded=True,
+                              files=uris)
 
     query = (
-        landed_file_stream(spark, landing_root, max_files_per_trigger)
+        landed_path_stream(spark, landing_root, max_files_per_trigger)
         .writeStream.foreachBatch(batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
