@@ -92,3 +92,16 @@ def register_sql_functions(spark: SparkSession, extra_aliases: Mapping[str, str]
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION hot_spot_type_label(t INT) RETURNS STRING RETURN {label_case}")
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION country_name(c STRING) RETURNS STRING RETURN {name_case}")
     return ["hot_spot_type_code", "hot_spot_type_label", "country_name"]
+
+
+# Legacy one-letter satellite codes and the platform names they stand for.
+SATELLITE_CODES = {"T": "Terra", "A": "Aqua"}
+
+
+def satellite_name(raw_satellite: Column | str) -> Column:
+    """Platform name: legacy 'T' and 'A' become 'Terra' and 'Aqua'; other values are kept."""
+    c = _col(raw_satellite)
+    expr = None
+    for code, name in SATELLITE_CODES.items():
+        expr = (F.when if expr is None else expr.when)(c == F.lit(code), F.lit(name))
+    return expr.otherwise(c)

@@ -321,3 +321,40 @@ def approx_intensity_quantiles(fact: DataFrame, quantiles: Sequence[float] = (0.
     out = rows.groupBy(*PROFILE_KEYS).agg(F.count(F.lit(1)).alias("n"), approx.alias("_q"))
     picks = [F.col("_q")[i].alias(f"p{int(round(q * 100))}_kelvin") for i, q in enumerate(quantiles)]
     return out.select(*PROFILE_KEYS, "n", *picks)
+
+
+def frp_profile(rows: DataFrame) -> DataFrame:
+    """Fire radiative power per country, year and label over rows with a known FRP (MW)."""
+    with_frp = rows.where(F.col("frp").isNotNull())
+    return with_frp.groupBy(*PROFILE_KEYS).agg(
+        F.count(F.lit(1)).alias("detections"),
+        F.sum("frp").alias("total_frp_mw"),
+        F.avg("frp").alias("avg_frp_mw"),
+        F.max("frp").alias("max_frp_mw"),
+    )
+
+
+def day_night_split(rows: DataFrame) -> DataFrame:
+    """Day and night detections per country and year, the night share and mean brightness of each."""
+    day, night = F.col("daynight") == "D", F.col("daynight") == "N"
+    counts = rows.groupBy("country", "acq_year").agg(
+        F.count_if(day).alias("day_detections"),
+        F.count_if(night).alias("night_detections"),
+        F.avg(F.when(day, F.col("brightness"))).alias("avg_kelvin_day"),
+        F.avg(F.when(night, F.col("brightness"))).alias("avg_kelvin_night"),
+    )
+    both = F.col("day_detections") + F.col("night_detections")
+    return counts.select(
+        "country", "acq_year", "day_detections", "night_detections",
+        F.when(both > 0, F.col("night_detections") / both).alias("night_share"),
+        "avg_kelvin_day", "avg_kelvin_night",
+    )
+
+
+def satellite_mix(rows: DataFrame) -> DataFrame:
+    """Detections per country, year and satellite platform (legacy codes folded in)."""
+    from emberlake.functions.labels import satellite_name
+
+    return rows.groupBy("country", "acq_year", satellite_name("satellite").alias("satellite")).agg(
+        F.count(F.lit(1)).alias("detections")
+    )

@@ -66,7 +66,9 @@ def raw_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 LANDED_LAKE_CTES = PARSED_LINES_CTES + """,
 landed_clean AS (
     SELECT latitude, longitude, brightness, scan, track,
-           make_timestamp(year(acq_date), month(acq_date), day(acq_date), acq_time // 100, acq_time % 100, 0)
+           CASE WHEN acq_time BETWEEN 0 AND 2359 AND acq_time % 100 <= 59
+                THEN make_timestamp(year(acq_date), month(acq_date), day(acq_date), acq_time // 100, acq_time % 100, 0)
+           END
                AS acq_timestamp,
            satellite, instrument, confidence, version, bright_t31, frp, daynight, type, country, file_path
     FROM parsed

@@ -92,17 +92,16 @@ def fire_season_peak(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fire_season_peak(_fact(spark, tables_dir))
 
 
-def _matched_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean rows with coordinates whose normalised country is a lookup location.
+def _matched_clean_rows(spark: SparkSession, tables_dir: str,
+                        columns: tuple[str, ...] = ("latitude", "longitude")) -> DataFrame:
+    """Clean rows of the report years whose normalised country is a lookup location.
 
-    A semi join: a location listed twice does not double anything here.
+    A semi join: a location listed twice does not double anything here.  Rows keep the
+    requested raw ``columns`` (latitude and longitude must be present when kept for cells).
     """
-    clean_rows = clean_detections(spark, tables_dir, FIRST_YEAR, LAST_YEAR).where(
-        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    )
+    clean_rows = clean_detections(spark, tables_dir, FIRST_YEAR, LAST_YEAR)
     rows = clean_rows.select(
-        "latitude",
-        "longitude",
+        *columns,
         F.year("acq_timestamp").cast("bigint").alias("acq_year"),
         country_name("country").alias("country"),
         type_label("type").alias(reports.LABEL),
@@ -111,14 +110,20 @@ def _matched_clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
                      F.col("country") == F.col("location"), "left_semi")
 
 
+def _located_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _matched_clean_rows(spark, tables_dir).where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    )
+
+
 def distinct_hotspot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct 0.1-degree grid cells with detections per country, year and label."""
-    return reports.hotspot_cells(_matched_clean_rows(spark, tables_dir))
+    return reports.hotspot_cells(_located_rows(spark, tables_dir))
 
 
 def approx_distinct_hotspot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct grid cells (HLL sketches, under 1% standard error) per country, year and label."""
-    return reports.hotspot_cells(_matched_clean_rows(spark, tables_dir), approximate=True)
+    return reports.hotspot_cells(_located_rows(spark, tables_dir), approximate=True)
 
 
 def intensity_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,6 +136,21 @@ def approx_intensity_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.approx_intensity_quantiles(_fact(spark, tables_dir))
 
 
+def frp_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fire radiative power (total, mean, peak) per country, year and hot-spot type."""
+    return reports.frp_profile(_matched_clean_rows(spark, tables_dir, ("frp",)))
+
+
+def day_night_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day and night detections, night share and mean brightness per country and year."""
+    return reports.day_night_split(_matched_clean_rows(spark, tables_dir, ("daynight", "brightness")))
+
+
+def satellite_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections per country, year and satellite platform."""
+    return reports.satellite_mix(_matched_clean_rows(spark, tables_dir, ("satellite",)))
+
+
 # Reference SQL (DuckDB) for the reports with an exact answer.
 YEARLY_PROFILE_SQL = FACT_CTES + """
 SELECT country, acq_year, observation_type_description, count(*) AS detections,
@@ -282,3 +302,43 @@ SELECT country, acq_year, observation_type_description, max(n) AS n,
        min(v) FILTER (WHERE rn * 10 >= n * 9) AS p90_kelvin
 FROM r GROUP BY ALL
 """
+
+_MATCHED = FACT_CTES + """,
+matched AS (
+    SELECT *, CAST(year(acq_timestamp) AS BIGINT) AS acq_year,
+           CASE country WHEN 'United_States' THEN 'United States'
+                        WHEN 'Russian_Federation' THEN 'Russia' ELSE country END AS country_name,
+           CASE type WHEN 0 THEN 'presumed vegetation fire' WHEN 1 THEN 'active volcano'
+                     WHEN 2 THEN 'other static land source' WHEN 3 THEN 'offshore'
+                     ELSE 'unknown' END AS observation_type_description
+    FROM clean
+    WHERE year(acq_timestamp) BETWEEN 2020 AND 2023
+      AND (CASE country WHEN 'United_States' THEN 'United States'
+                        WHEN 'Russian_Federation' THEN 'Russia' ELSE country END)
+          IN (SELECT location FROM country_lookup))
+"""
+
+FRP_PROFILE_SQL = _MATCHED + """
+SELECT country_name AS country, acq_year, observation_type_description, count(*) AS detections,
+       sum(frp) AS total_frp_mw, avg(frp) AS avg_frp_mw, max(frp) AS max_frp_mw
+FROM matched WHERE frp IS NOT NULL GROUP BY ALL
+"""
+
+DAY_NIGHT_SPLIT_SQL = _MATCHED + """
+SELECT country_name AS country, acq_year,
+       count(*) FILTER (WHERE daynight = 'D') AS day_detections,
+       count(*) FILTER (WHERE daynight = 'N') AS night_detections,
+       CASE WHEN count(*) FILTER (WHERE daynight IN ('D', 'N')) > 0
+            THEN count(*) FILTER (WHERE daynight = 'N') / count(*) FILTER (WHERE daynight IN ('D', 'N')) END
+           AS night_share,
+       avg(brightness) FILTER (WHERE daynight = 'D') AS avg_kelvin_day,
+       avg(brightness) FILTER (WHERE daynight = 'N') AS avg_kelvin_night
+FROM matched GROUP BY country_name, acq_year
+"""
+
+SATELLITE_MIX_SQL = _MATCHED + """
+SELECT country_name AS country, acq_year,
+       CASE satellite WHEN 'T' THEN 'Terra' WHEN 'A' THEN 'Aqua' ELSE satellite END AS satellite,
+       count(*) AS detections
+FROM matched GROUP BY ALL
+"""
