@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from emberlake.operators.layout import DEFAULT_YEAR_RANGES, PARTITION_COLUMN, YearRanges
 from emberlake.schemas import DIMENSION_COLUMNS, FACT_COLUMNS, LOOKUP_SCHEMA, STAGING_SCHEMA
+from emberlake.session import shared_dir
 
 EXTERNAL_TABLE = "observation_external"
 STAGING_VIEW = "stg_observation_data"
@@ -38,8 +39,9 @@ def register_external_table(spark: SparkSession, path: str, name: str = EXTERNAL
     Partition columns are discovered from the folder names and their partitions are
     recovered; call ``recover_partitions`` again after each append.
     """
-    if namespace:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    if namespace and not spark.catalog.databaseExists(namespace):
+        location = f"{shared_dir(spark)}/emberlake/catalog/{namespace}.db"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
     full = qualified(name, namespace)
     if spark.catalog.tableExists(full):
         if not replace:

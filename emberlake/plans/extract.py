@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.functions.paths import DEFAULT_ARCHIVE_BASE
-from emberlake.session import configure, get_or_create
+from emberlake.session import configure, get_or_create, parallelism
 from emberlake.sources.worklists import manifest, read_list
 
 STATUS_SCHEMA = "year int, country string, url string, landing_path string, status string, bytes bigint"
@@ -94,7 +94,7 @@ def fetch_manifest(entries: DataFrame, landing_root: str, mirrors: Mapping[str,
                    tasks: int | None = None) -> DataFrame:
     """Fetch every manifest entry on the executors and return one status row per entry."""
     spark = entries.sparkSession
-    n = tasks or spark.sparkContext.defaultParallelism
+    n = tasks or parallelism(spark)
     spread = entries.repartition(n, "year", "country")
     return spread.mapInPandas(_fetcher(landing_root, dict(mirrors or {})), STATUS_SCHEMA)
 

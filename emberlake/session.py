@@ -45,7 +45,7 @@ def shared_dir(spark: SparkSession) -> str:
         configured = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="emberlake-")
     spark.sparkContext.setCheckpointDir(folder)
@@ -79,3 +79,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The cluster's default task parallelism."""
+    return spark.sparkContext.defaultParallelism

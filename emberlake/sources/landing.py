@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.paths import decode_uri_path, file_name, file_year, folder_country, is_data_file
-from emberlake.session import checkpointed
+from emberlake.session import checkpointed, parallelism
 
 
 def root_marker(root: str) -> str:
@@ -70,7 +70,7 @@ def _first_lines(batches):
 def file_headers(spark: SparkSession, uris: list[str], root: str) -> DataFrame:
     """The first line of each file, read in tasks that open only the start of their files."""
     listed = spark.createDataFrame([(u,) for u in uris], "uri string")
-    tasks = max(1, min(len(uris), spark.sparkContext.defaultParallelism * 4))
+    tasks = max(1, min(len(uris), parallelism(spark) * 4))
     heads = listed.repartition(tasks).mapInPandas(_first_lines, "uri string, header string")
     return heads.select(relative_path(F.col("uri"), root).alias("file_path"), "header")
 
