@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.labels import type_code, type_label, underscore_aliases
+from emberlake.functions.labels import register_sql_functions, underscore_aliases
 from emberlake.functions.measures import kelvin_to_celsius, kelvin_to_fahrenheit
 from emberlake.functions.time import hhmm_hour, hhmm_minute, valid_hhmm
 from emberlake.operators import clean, models, quality
@@ -55,17 +55,20 @@ def hhmm_time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def type_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct raw type code with its staging code and label."""
+    """Each distinct raw type code with its staging code and label, through the SQL functions."""
+    register_sql_functions(spark)
     counts = detections(spark, tables_dir).groupBy("type").agg(F.count(F.lit(1)).alias("row_count"))
-    return counts.select(
-        "type", type_code("type").alias("observation_type"),
-        type_label("type").alias("observation_type_description"), "row_count",
+    return counts.selectExpr(
+        "type",
+        "hot_spot_type_code(type) AS observation_type",
+        "hot_spot_type_label(type) AS observation_type_description",
+        "row_count",
     )
 
 
-def country_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+def country_names(spark: SparkSession, tables_dir: str, extra_aliases: dict[str, str] | None = None) -> DataFrame:
     """Each distinct raw country name, its staging name and whether the lookup knows it."""
-    return quality.country_names(detections(spark, tables_dir), country_lookup(spark, tables_dir))
+    return quality.country_names(detections(spark, tables_dir), country_lookup(spark, tables_dir), extra_aliases)
 
 
 def temperature_units(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,16 +130,23 @@ def raw_rows(files: DataFrame) -> DataFrame:
     return scan_files(files).select(*RAW_COLUMNS)
 
 
-def header_checks(files: DataFrame) -> DataFrame:
+def header_checks(files: DataFrame, strict: bool = False) -> DataFrame:
     """Per file: its header, whether it equals the canonical header, and whether it
-    holds the 15 canonical names once each in any order."""
+    holds the 15 canonical names once each in any order.
+
+    In strict mode the check raises on the first file whose names differ.
+    """
     header = header_line("content")
     canonical_sorted = F.array_sort(F.array(*[F.lit(c) for c in RAW_CSV_COLUMNS]))
+    same_names = F.array_sort(F.split(header, ",", -1)) == canonical_sorted
+    if strict:
+        message = F.concat(F.lit("header names differ in "), F.col("file_path"))
+        same_names = F.when(~same_names, F.raise_error(message)).otherwise(same_names)
     return files.select(
         "file_path",
         header.alias("header"),
         (header == F.lit(CANONICAL_HEADER)).alias("same_order"),
-        (F.array_sort(F.split(header, ",", -1)) == canonical_sorted).alias("same_names"),
+        same_names.alias("same_names"),
     )
 
 

@@ -106,3 +106,23 @@ def test_extract_lands_found_files_and_reports_missing(spark, tmp_dir):
                        (2020, "Chad"): ("landed", 7), (2021, "Chad"): ("missing", None)}
     with open(f"{tmp_dir}/landing/country=Canada/modis_2021_Canada.csv") as fh:
         assert fh.read() == "header\n1\n"
+
+
+def test_register_entry_point(spark, tmp_dir):
+    from emberlake.plans import register
+
+    _land(f"{tmp_dir}/landing", golden_files())
+    transform.transform_observation_data(spark, f"{tmp_dir}/landing", f"{tmp_dir}/lake", f"{tmp_dir}/rej")
+    assert register.main(["--lake", f"{tmp_dir}/lake", "--table", "obs_cli", "--replace"]) == 0
+    assert spark.table("obs_cli").count() == 9
+
+
+def test_strict_header_check_raises(spark):
+    from emberlake.sources import csv_text
+
+    # Invented file with a misspelt header name.
+    files = spark.createDataFrame([("country=A/modis_2021_A.csv", "latitude,longitud\n1,2\n")],
+                                  "file_path string, content string")
+    assert csv_text.header_checks(files).first().same_names is False
+    with pytest.raises(Exception, match="header names differ"):
+        csv_text.header_checks(files, strict=True).collect()

@@ -28,6 +28,10 @@ def test_append_layout_and_encoding(spark, tmp_dir):
     assert col.compression == "ZSTD"
     ts_type = pq.ParquetFile(files[0]).schema_arrow.field("acq_timestamp").type
     assert str(ts_type).startswith("timestamp[ms")
+    names = [meta.row_group(0).column(i).path_in_schema for i in range(meta.num_columns)]
+    satellite = meta.row_group(0).column(names.index("satellite"))
+    v2_only = {"RLE_DICTIONARY", "DELTA_BYTE_ARRAY", "DELTA_BINARY_PACKED", "DELTA_LENGTH_BYTE_ARRAY"}
+    assert v2_only & set(satellite.encodings)
     lake.append(_rows(spark), path)
     assert lake.read(spark, path).count() == 18
 
