@@ -126,3 +126,42 @@ def test_strict_header_check_raises(spark):
     assert csv_text.header_checks(files).first().same_names is False
     with pytest.raises(Exception, match="header names differ"):
         csv_text.header_checks(files, strict=True).collect()
+
+
+def test_dimension_from_seed_keeps_names_and_types(spark, tmp_dir):
+    from emberlake.plans import models as model_builds
+    from fixtures import GOLDEN_LOOKUP_CSV
+
+    seed = f"{tmp_dir}/seed.csv"
+    # Invented seed rows with CRLF ends, a quoted comma and a trailing-space name.
+    with open(seed, "w", newline="") as fh:
+        fh.write(GOLDEN_LOOKUP_CSV + "Ghana ,1,2,3,4,5\r\nCanada,4,10,36000000,9000000,3474900\r\n")
+    dim, repeated = model_builds.build_dimension_from_seed(spark, seed, f"{tmp_dir}/dimension")
+    rows = {(r.location, r.land_area_km2) for r in dim.collect()}
+    assert ("Isle, North and South(XX)", 2.5) in rows and ("Ghana ", 4.0) in rows
+    assert dim.count() == 8 and dim.schema["land_area_km2"].dataType.simpleString() == "double"
+    assert [(r.location, r.rows) for r in repeated.collect()] == [("Canada", 2)]
+    model_builds.build_dimension_from_seed(spark, seed, f"{tmp_dir}/dimension")
+    assert spark.read.parquet(f"{tmp_dir}/dimension").count() == 8
+
+
+def test_manifest_and_lookup_checks(spark):
+    from emberlake.operators import models, quality
+    from emberlake.sources.worklists import manifest
+    from fixtures import golden_lookup
+    from pyspark.sql import functions as F
+
+    years = spark.createDataFrame([("2020",), (" 2021",), ("",)], "year_entry string")
+    countries = spark.createDataFrame([("Nigeria ",), ("United_States",)], "country_entry string")
+    rows = {(r.year, r.country): (r.url, r.landing_path) for r in manifest(years, countries).collect()}
+    assert rows[(2021, "Nigeria")] == ("file:///archive/modis/2021/modis_2021_Nigeria.csv",
+                                       "country=Nigeria/modis_2021_Nigeria.csv")
+    assert len(rows) == 4
+    lookup = golden_lookup(spark)
+    odd = lookup.unionByName(lookup.where(F.col("location") == "Canada")).unionByName(
+        lookup.where(F.col("location") == "Russia").withColumn("location", F.lit("Laos "))
+        .withColumn("land_area_km2", F.lit(0.0)))
+    issues = {(r.location, r.issue): r.row_count for r in quality.lookup_quality_check(odd).collect()}
+    assert issues == {("Canada", "repeated_location"): 2, ("Laos ", "zero_land_area"): 1,
+                      ("Laos ", "untrimmed_name"): 1}
+    assert models.wide_dimension(odd).count() == 8
