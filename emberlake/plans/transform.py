@@ -28,7 +28,7 @@ from emberlake.session import configure, get_or_create
 from emberlake.sources import csv_text, landing
 
 
-def _lake_exists(spark: SparkSession, path: str) -> bool:
+def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
     except Exception as err:
@@ -38,34 +38,65 @@ def _lake_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def unloaded_files(files: DataFrame, lake_path: str) -> DataFrame:
-    """Files whose path is not yet recorded as a ``source_file`` in the lake.
+def recorded_files(spark: SparkSession, path: str, column: str = "source_file") -> DataFrame | None:
+    """Distinct file paths recorded in ``column`` of the table at ``path`` (None when absent).
 
-    The recorded paths are one column of the lake (pruned at the scan) reduced to one
-    row per file, so their number is bounded by the file count.
+    One column of the table is read (pruned at the scan) and reduced to one row per file.
     """
-    spark = files.sparkSession
-    if not _lake_exists(spark, lake_path):
-        return files
-    current = spark.read.parquet(lake_path)
-    if lake.SOURCE_FILE not in current.columns:
-        raise ValueError(f"the lake at {lake_path} does not record source files")
-    loaded = broadcast_if_small(current.select(F.col(lake.SOURCE_FILE).alias("_loaded")).distinct())
-    return files.join(loaded, files["file_path"] == loaded["_loaded"], "left_anti")
+    if not _table_exists(spark, path):
+        return None
+    table = spark.read.parquet(path)
+    if column not in table.columns:
+        raise ValueError(f"the table at {path} does not record source files")
+    return table.select(F.col(column).alias("_recorded")).distinct()
+
+
+def without_files(rows: DataFrame, recorded: DataFrame | None, column: str = "file_path") -> DataFrame:
+    """Rows whose ``column`` is not among the recorded files (broadcast when proven small)."""
+    if recorded is None:
+        return rows
+    done = broadcast_if_small(recorded)
+    return rows.join(done, rows[column] == done["_recorded"], "left_anti")
+
+
+def ledger_path(lake_path: str) -> str:
+    """Where the transform records files whose rows are fully written."""
+    return lake_path.rstrip("/") + "_loaded_files"
+
+
+def unloaded_files(files: DataFrame, lake_path: str) -> DataFrame:
+    """Files not yet recorded as completely loaded into the lake at ``lake_path``."""
+    return without_files(files, recorded_files(files.sparkSession, ledger_path(lake_path), "file_path"))
 
 
 def transform_rows(raw: DataFrame, lake_path: str, reject_path: str, strict: bool = False,
-                   record_source: bool = False, writer_options: Mapping[str, str] | None = None) -> None:
-    """Write parsed raw rows (with ``source_file``) to the lake and the reject table."""
+                   record_source: bool = False, writer_options: Mapping[str, str] | None = None,
+                   skip_loaded: bool = False) -> None:
+    """Write parsed raw rows (with ``source_file``) to the lake and the reject table.
+
+    With ``skip_loaded`` each output only receives rows of files it does not hold yet,
+    and the files are then added to the ledger of completed files.  A run that stops
+    between the writes is therefore completed by the next run without repeating rows,
+    and files whose rows all land in one output are not parsed again.
+    """
+    spark = raw.sparkSession
     if strict:
         raw = clean.fail_on_violation(raw)
     extra = [lake.SOURCE_FILE] if record_source else []
     # Parsed rows feed two writes; keep them so the files are read once.
     raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        rejects = clean.rejected_observations(raw, extra)
+        rejects = clean.rejected_observations(raw, [lake.SOURCE_FILE])
+        observations = clean.clean_observations(raw, [lake.SOURCE_FILE])
+        if skip_loaded:
+            rejects = without_files(rejects, recorded_files(spark, reject_path), lake.SOURCE_FILE)
+            observations = without_files(observations, recorded_files(spark, lake_path), lake.SOURCE_FILE)
+        rejects = rejects.select(*rejects.columns[:-1], *extra)
         rejects.write.mode("append").options(**lake.writer_options(writer_options)).parquet(reject_path)
-        lake.append(lake.lake_rows(clean.clean_observations(raw, extra), extra), lake_path, writer_options)
+        lake.append(lake.lake_rows(observations, extra), lake_path, writer_options)
+        if skip_loaded:
+            done = raw.select(F.col(lake.SOURCE_FILE).alias("file_path")).distinct()
+            done.write.mode("append").parquet(ledger_path(lake_path))
     finally:
         raw.unpersist()
 
@@ -87,7 +118,7 @@ def transform_files(files: DataFrame, lake_path: str, reject_path: str, strict:
     if strict:
         corrupt_lines(files, strict=True).limit(1).collect()
     raw = csv_text.scan_files(files, keep=["file_path"]).withColumnRenamed("file_path", lake.SOURCE_FILE)
-    transform_rows(raw, lake_path, reject_path, strict, record_source, writer_options)
+    transform_rows(raw, lake_path, reject_path, strict, record_source or skip_loaded, writer_options, skip_loaded)
 
 
 def transform_landing(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str,
@@ -108,7 +139,7 @@ def transform_landing(spark: SparkSession, landing_root: str, lake_path: str, re
         message = F.concat(F.lit("corrupt line in "), F.col("file_path"), F.lit(": "), F.col("line"))
         raw = raw.where(F.when(F.col("corrupt"), F.raise_error(message)).isNull())
     raw = raw.withColumnRenamed("file_path", lake.SOURCE_FILE)
-    transform_rows(raw, lake_path, reject_path, strict, record_source, writer_options)
+    transform_rows(raw, lake_path, reject_path, strict, record_source or skip_loaded, writer_options, skip_loaded)
 
 
 def transform_observation_data(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str,
@@ -151,8 +182,8 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-__all__ = ["LAKE_COLUMNS", "main", "transform_files", "transform_landing", "transform_observation_data",
-           "transform_rows", "unloaded_files"]
+__all__ = ["LAKE_COLUMNS", "ledger_path", "main", "recorded_files", "transform_files", "transform_landing",
+           "transform_observation_data", "transform_rows", "unloaded_files", "without_files"]
 
 if __name__ == "__main__":
     sys.exit(main())

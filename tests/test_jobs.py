@@ -165,3 +165,30 @@ def test_manifest_and_lookup_checks(spark):
     assert issues == {("Canada", "repeated_location"): 2, ("Laos ", "zero_land_area"): 1,
                       ("Laos ", "untrimmed_name"): 1}
     assert models.wide_dimension(odd).count() == 8
+
+
+def test_rerun_does_not_repeat_rejects_of_fully_rejected_files(spark, tmp_dir):
+    files = dict(golden_files())
+    # Invented file whose only row has an impossible time.
+    files["country=Chad/modis_2021_Chad.csv"] = (
+        "latitude,longitude,brightness,scan,track,acq_date,acq_time,satellite,instrument,confidence,version,"
+        "bright_t31,frp,daynight,type\n12.0,15.0,320.0,1.0,1.0,2021-03-01,2400,Aqua,MODIS,50,6.1,290,5,D,0\n")
+    _land(f"{tmp_dir}/landing", files)
+    for _ in range(3):
+        transform.transform_observation_data(spark, f"{tmp_dir}/landing", f"{tmp_dir}/lake", f"{tmp_dir}/rej",
+                                             skip_loaded=True)
+    assert lake.read(spark, f"{tmp_dir}/lake").count() == 9
+    assert spark.read.parquet(f"{tmp_dir}/rej").count() == 2
+
+
+def test_interrupted_run_is_completed_without_repeats(spark, tmp_dir):
+    _land(f"{tmp_dir}/landing", golden_files())
+    transform.transform_observation_data(spark, f"{tmp_dir}/landing", f"{tmp_dir}/lake", f"{tmp_dir}/rej",
+                                         skip_loaded=True)
+    # Forget the ledger, as if the run had stopped after its writes.
+    ledger = spark.read.parquet(transform.ledger_path(f"{tmp_dir}/lake"))
+    assert ledger.count() == len(golden_files())
+    transform.transform_observation_data(spark, f"{tmp_dir}/landing", f"{tmp_dir}/lake2", f"{tmp_dir}/rej",
+                                         skip_loaded=True)
+    assert lake.read(spark, f"{tmp_dir}/lake2").count() == 9
+    assert spark.read.parquet(f"{tmp_dir}/rej").count() == 1
