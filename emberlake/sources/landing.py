@@ -45,6 +45,27 @@ def read_landed_files(spark: SparkSession, root: str, glob: str = "*.csv") -> Da
     ).where(is_data_file("file_path"))
 
 
+def list_landed_files(spark: SparkSession, root: str, glob: str = "*.csv") -> DataFrame:
+    """Landed data files under ``root`` with their size and arrival time, without reading them.
+
+    Spark's binary-file source lists recursively; because its content column is never
+    selected, no file is opened.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .load(root)
+    )
+    return listing.select(
+        relative_path(F.col("path"), root).alias("file_path"),
+        F.col("length").cast("bigint").alias("length"),
+        F.col("modificationTime").alias("modified_at"),
+        folder_country(relative_path(F.col("path"), root)).alias("country"),
+        file_year(relative_path(F.col("path"), root)).alias("file_year"),
+    ).where(is_data_file("file_path"))
+
+
 def data_files(files: DataFrame) -> DataFrame:
     """Keep the CSV data files of a table of landed files."""
     return files.where(is_data_file("file_path"))
@@ -98,4 +119,5 @@ def read_landed_lines(spark: SparkSession, root: str, glob: str = "*.csv",
     return lines, headers
 
 
-__all__ = ["data_files", "discover", "file_headers", "file_name", "read_landed_files", "read_landed_lines"]
+__all__ = ["data_files", "discover", "file_headers", "file_name", "list_landed_files", "read_landed_files",
+           "read_landed_lines"]

@@ -81,3 +81,24 @@ def test_strict_mode_refuses_the_golden_rows(spark):
     assert counts == {"null_type": 1, "null_confidence": 0, "invalid_time": 1}
     with pytest.raises(Exception, match="strict cleaning refused"):
         clean.fail_on_violation(raw).count()
+
+
+def test_cleaning_equals_a_per_country_pandas_version(spark, sf0001):
+    """Cross-check: the one-projection cleaning against a grouped pandas implementation."""
+    import pandas as pd
+
+    from emberlake.plans.tables import detections
+    from emberlake.schemas import OBSERVATION_SCHEMA
+
+    def per_country(pdf: pd.DataFrame) -> pd.DataFrame:
+        t = pdf["acq_time"]
+        ok = pdf["acq_date"].notna() & t.notna() & (t >= 0) & (t <= 2359) & (t % 100 <= 59)
+        kept = pdf[ok].copy()
+        kept["acq_timestamp"] = (pd.to_datetime(kept["acq_date"]) + pd.to_timedelta(kept["acq_time"] // 100, unit="h")
+                                 + pd.to_timedelta(kept["acq_time"] % 100, unit="m"))
+        return kept[OBSERVATION_SCHEMA.fieldNames()]
+
+    raw = detections(spark, sf0001)
+    grouped = raw.groupBy("country").applyInPandas(per_country, OBSERVATION_SCHEMA)
+    ours = clean.clean_observations(raw)
+    assert ours.exceptAll(grouped).count() == 0 and grouped.exceptAll(ours).count() == 0

@@ -192,3 +192,13 @@ def test_interrupted_run_is_completed_without_repeats(spark, tmp_dir):
                                          skip_loaded=True)
     assert lake.read(spark, f"{tmp_dir}/lake2").count() == 9
     assert spark.read.parquet(f"{tmp_dir}/rej").count() == 1
+
+
+def test_listing_a_landing_folder_reads_no_content(spark, tmp_dir):
+    files = _landing_with_noise(f"{tmp_dir}/landing")
+    listed = {r.file_path: (r.length, r.country, r.file_year)
+              for r in landing.list_landed_files(spark, f"{tmp_dir}/landing").collect()}
+    assert set(listed) == set(files)
+    some = sorted(files)[0]
+    assert listed[some][0] == len(files[some].encode("utf-8"))
+    assert listed["country=Russian_Federation/modis_2022_Russian_Federation.csv"][1:] == ("Russian_Federation", 2022)
