@@ -235,19 +235,24 @@ def fire_season_peak(fact: DataFrame, label: str = VEGETATION_FIRE) -> DataFrame
 def hotspot_cells(rows: DataFrame, approximate: bool = False, lg_k: int = 14) -> DataFrame:
     """Distinct 0.1-degree cells and detections per country, year and label.
 
-    The exact count aggregates (group, cell) pairs first, which spreads a hot group's
-    cells over many tasks.  The approximate one merges fixed-size HLL sketches
-    (2^lg_k buckets, about 0.8% standard error at 14), which count small sets
-    exactly, so no group is ever moved whole.
+    The exact count first aggregates (group, cell) pairs, which spreads a hot group's
+    cells over many tasks, then counts those pairs per group.  The approximate one
+    merges fixed-size HLL sketches (2^lg_k buckets, about 0.8% standard error at 14),
+    which count small sets exactly, so no group is ever moved whole.
     """
-    lat_cell = F.floor(F.col("latitude") * 10.0)
-    lon_cell = F.floor(F.col("longitude") * 10.0)
+    lat_cell = F.floor(F.col("latitude") * 10.0).alias("lat_cell")
+    lon_cell = F.floor(F.col("longitude") * 10.0).alias("lon_cell")
     if approximate:
         sketch = F.hll_sketch_agg(F.xxhash64(lat_cell, lon_cell), lg_k)
-        cells = F.hll_sketch_estimate(sketch).cast("double").alias("approx_cells")
-    else:
-        cells = F.count_distinct(F.struct(lat_cell, lon_cell)).alias("cells")
-    return rows.groupBy(*PROFILE_KEYS).agg(cells, F.count(F.lit(1)).alias("detections"))
+        return rows.groupBy(*PROFILE_KEYS).agg(
+            F.hll_sketch_estimate(sketch).cast("double").alias("approx_cells"),
+            F.count(F.lit(1)).alias("detections"),
+        )
+    per_cell = rows.groupBy(*PROFILE_KEYS, lat_cell, lon_cell).agg(F.count(F.lit(1)).alias("n"))
+    return per_cell.groupBy(*PROFILE_KEYS).agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.sum("n").cast("bigint").alias("detections"),
+    )
 
 
 # Largest number of distinct values one task sorts for a single group's running count.
