@@ -24,7 +24,7 @@ from emberlake.operators import clean, lake
 from emberlake.operators.bounded import broadcast_if_small
 from emberlake.operators.files import corrupt_lines
 from emberlake.schemas import LAKE_COLUMNS
-from emberlake.session import configure, get_or_create
+from emberlake.session import checkpointed, configure, get_or_create
 from emberlake.sources import csv_text, landing
 
 
@@ -41,14 +41,15 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
 def recorded_files(spark: SparkSession, path: str, column: str = "source_file") -> DataFrame | None:
     """Distinct file paths recorded in ``column`` of the table at ``path`` (None when absent).
 
-    One column of the table is read (pruned at the scan) and reduced to one row per file.
+    One column of the table is read (pruned at the scan), reduced to one row per file
+    and checkpointed, so its size check and its broadcast read the small result.
     """
     if not _table_exists(spark, path):
         return None
     table = spark.read.parquet(path)
     if column not in table.columns:
         raise ValueError(f"the table at {path} does not record source files")
-    return table.select(F.col(column).alias("_recorded")).distinct()
+    return checkpointed(table.select(F.col(column).alias("_recorded")).distinct())
 
 
 def without_files(rows: DataFrame, recorded: DataFrame | None, column: str = "file_path") -> DataFrame:
