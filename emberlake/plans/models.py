@@ -18,13 +18,20 @@ from emberlake.session import get_or_create
 from emberlake.sources.lookup import read_seed
 
 
-def build_country_dimension(spark: SparkSession, lookup: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame]:
-    """Rebuild the two-column dimension table in full.
+def _named(spark: SparkSession, path: str, table_name: str | None, namespace: str | None) -> None:
+    if table_name:
+        catalog.register_external_table(spark, path, table_name, namespace, replace=True)
+
+
+def build_country_dimension(spark: SparkSession, lookup: DataFrame, table_path: str, table_name: str | None = None,
+                            namespace: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Rebuild the two-column dimension table in full, optionally registered by name.
 
     Returns the table as read back and the locations that occur more than once, which
     would multiply their facts.
     """
     catalog.rebuild(models.dimension(lookup), table_path)
+    _named(spark, table_path, table_name, namespace)
     return spark.read.parquet(table_path).select(*DIMENSION_COLUMNS), models.repeated_locations(lookup)
 
 
@@ -41,9 +48,11 @@ def build_staging_view(spark: SparkSession, source: DataFrame, name: str = catal
 
 
 def build_fact_observations(spark: SparkSession, staged: DataFrame, dimension: DataFrame, fact_path: str,
-                            ranges: YearRanges = DEFAULT_YEAR_RANGES) -> DataFrame:
-    """Join staging to the dimension and rebuild the fact table by year ranges."""
+                            ranges: YearRanges = DEFAULT_YEAR_RANGES, table_name: str | None = None,
+                            namespace: str | None = None) -> DataFrame:
+    """Join staging to the dimension and rebuild the fact table by year ranges, optionally named."""
     catalog.write_fact(models.fact(staged, dimension), fact_path, ranges)
+    _named(spark, fact_path, table_name, namespace)
     return catalog.scan_fact(spark, fact_path).select(*FACT_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from emberlake.plans import models as model_builds
 from emberlake.plans.landing import PARSED_LINES_CTES
 from emberlake.plans.tables import country_lookup, raw_files
 from emberlake.plans.transform import transform_files
-from emberlake.schemas import LAKE_COLUMNS
+from emberlake.schemas import FACT_COLUMNS, LAKE_COLUMNS
 from emberlake.session import new_work_dir
 
 # Connector and writer settings passed straight through by the object-store run.
@@ -58,8 +58,10 @@ def raw_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = catalog.register_external_table(spark, lake_path, catalog.EXTERNAL_TABLE, "emberlake", replace=True)
     staged = model_builds.build_staging_view(spark, spark.table(table))
     dim, _ = model_builds.build_country_dimension(spark, country_lookup(spark, tables_dir),
-                                                  new_work_dir(spark, "dimension"))
-    return model_builds.build_fact_observations(spark, staged, dim, new_work_dir(spark, "fact"))
+                                                  new_work_dir(spark, "dimension"), "population_density", "emberlake")
+    model_builds.build_fact_observations(spark, staged, dim, new_work_dir(spark, "fact"),
+                                         table_name="fact_observations", namespace="emberlake")
+    return spark.table("emberlake.fact_observations").select(*FACT_COLUMNS)
 
 
 # Reference SQL (DuckDB) over the tables registered as views under their own names.

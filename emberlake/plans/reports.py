@@ -97,7 +97,7 @@ def _matched_clean_rows(spark: SparkSession, tables_dir: str,
     """Clean rows of the report years whose normalised country is a lookup location.
 
     A semi join: a location listed twice does not double anything here.  Rows keep the
-    requested raw ``columns`` (latitude and longitude must be present when kept for cells).
+    requested raw ``columns`` beside acq_year, the staging country name and the label.
     """
     clean_rows = clean_detections(spark, tables_dir, FIRST_YEAR, LAST_YEAR)
     rows = clean_rows.select(
@@ -111,6 +111,7 @@ def _matched_clean_rows(spark: SparkSession, tables_dir: str,
 
 
 def _located_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched clean rows that have both coordinates."""
     return _matched_clean_rows(spark, tables_dir).where(
         F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     )

@@ -1,12 +1,18 @@
-"""Parse landed CSV files held as text, one file per row.
+"""Parse landed CSV files with each file's own header naming its fields.
 
-Input is any DataFrame with ``file_path`` and ``content`` columns: the output of
-``landing.read_landed_files`` or a table of landed files.  Each file's own header
-names its fields, so files whose header lists the columns in another order still
-parse correctly.  Fields are split on commas; LF and CRLF line ends are accepted.
+Files whose header lists the columns in another order still parse correctly.  Fields
+are split on commas; LF and CRLF line ends are accepted.  An empty or malformed field
+becomes NULL and the row is kept; ``with_checks`` flags such lines as corrupt.
 
-The work is one narrow projection plus a generator per file: no shuffle, no Python.
-A file's lines are expanded inside the task that reads the file.
+Two input shapes:
+
+* whole files, one per row (``file_path``, ``content``): a table of landed files or
+  ``landing.read_landed_files``.  A generator expands each file's lines inside the task
+  that holds the file, which also gives line numbers.
+* a line scan (``landing.read_landed_lines``) that Spark splits within large files,
+  plus one header row per file, broadcast to the lines (``split_scan_rows``).
+
+Either way the parse is one projection: no shuffle, no Python.
 """
 
 from __future__ import annotations
