@@ -39,3 +39,27 @@ def test_year_slice_prunes_partitions(spark, sf0001):
     df = lakes.year_slice(spark, sf0001)
     formatted = _formatted(spark, df)
     assert "PartitionFilters" in formatted and "acq_year_range" in formatted
+
+
+def _sorted_rows(df):
+    from oracle import _key, _norm
+
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def test_reports_over_a_stored_fact_match_the_direct_ones(spark, sf0001, tmp_dir):
+    from emberlake.plans import report
+    from emberlake.plans.lakes import write_fact_table
+
+    fact_path = write_fact_table(spark, sf0001)
+    years = [2020, 2021, 2022, 2023]
+    for name in ("yearly_profile", "fastest_growing_countries", "intensity_quantiles"):
+        stored = report.run_report(spark, fact_path, years, name)
+        direct = getattr(reports, name)(spark, sf0001)
+        rows = _sorted_rows
+        assert rows(stored) == rows(direct), name
+    plan = _formatted(spark, report.run_report(spark, fact_path, [2021], "type_trend"))
+    assert "PartitionFilters" in plan and "acq_year_range" in plan
+    assert report.main(["--fact", fact_path, "--years", "2021", "2022", "--report", "dominant_type",
+                        "--out", f"{tmp_dir}/dominant"]) == 0
+    assert spark.read.parquet(f"{tmp_dir}/dominant").count() > 0
