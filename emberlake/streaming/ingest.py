@@ -8,7 +8,8 @@ files already recorded in the lake, which keeps a replayed batch from appending
 Runs stop once caught up (``availableNow``); there is no watermark and no state, so late
 files land in the partitions of their acquisition month.
 
-Running counts keep per-group state instead, so they read whole files in the stream.
+Running counts use the same path stream; their running totals live in a small table
+with one version per micro-batch.
 """
 
 from __future__ import annotations
@@ -16,14 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.functions.paths import decode_uri_path
 from emberlake.operators import lake
 from emberlake.operators.models import staging
 from emberlake.operators.clean import clean_observations
 from emberlake.plans.transform import transform_landing
 from emberlake.session import configure
 from emberlake.sources import csv_text
-from emberlake.sources.landing import data_files, root_marker
+from emberlake.sources.landing import read_landed_lines
 
 # A file older than this, relative to the newest one seen, would be ignored by the
 # file source; landed files can arrive years after their acquisition, so keep all.
@@ -32,27 +32,6 @@ MAX_FILE_AGE = "36500d"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def landed_file_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """A stream of landed CSV data files: file_path (relative), modified_at, content."""
-    configure(spark)
-    marker = root_marker(landing_root) + "/"
-    stream = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .option("maxFileAge", MAX_FILE_AGE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(landing_root)
-    )
-    full = decode_uri_path(F.col("_metadata.file_path"))
-    return stream.select(
-        F.substr(full, F.locate(marker, full) + F.lit(len(marker))).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.col("value").alias("content"),
-    )
-
-
 def landed_path_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """A stream of newly landed CSV file URIs; the files themselves are not read."""
     configure(spark)
@@ -89,25 +68,60 @@ def run_ingest(spark: SparkSession, landing_root: str, lake_path: str, reject_pa
     query.awaitTermination()
 
 
+COUNT_KEYS = ["country", "acq_year", "observation_type_description"]
+BATCH_COLUMN = "batch_id"
+
+
+def latest_counts(spark: SparkSession, counts_path: str, before: int | None = None) -> DataFrame | None:
+    """The newest version of the running counts (older than ``before`` when given)."""
+    try:
+        versions = spark.read.parquet(counts_path)
+    except Exception as err:
+        if any(s in str(err) for s in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "does not exist")):
+            return None
+        raise
+    if before is not None:
+        versions = versions.where(F.col(BATCH_COLUMN) < before)
+    newest = versions.agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None:
+        return None
+    return versions.where(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
+
+
 def run_type_counts(spark: SparkSession, landing_root: str, counts_path: str, checkpoint: str,
                     max_files_per_trigger: int = 1000) -> None:
     """Keep running counts per country, year and label over the stream of landed files.
 
-    The counts live in the stream's state (one row per group) and survive restarts via
-    the checkpoint; every batch rewrites the full, small result table.
+    Each micro-batch split-scans its new files, counts their staged rows, adds the
+    counts of the previous version and writes the result as version ``batch_id``
+    (replacing only that version, so a replayed batch writes the same rows again).
+    The stream's checkpoint carries the file progress across restarts; the counts table
+    holds one small version per batch.
     """
-    files = landed_file_stream(spark, landing_root, max_files_per_trigger)
-    staged = staging(clean_observations(csv_text.raw_rows(data_files(files))))
-    counts = staged.groupBy("country", "acq_year", "observation_type_description").agg(
-        F.count(F.lit(1)).alias("detections")
-    )
 
-    def batch(result: DataFrame, _batch_id: int) -> None:
-        result.write.mode("overwrite").parquet(counts_path)
+    def batch(paths: DataFrame, batch_id: int) -> None:
+        uris = [row.path for row in paths.collect()]
+        if not uris:
+            return
+        lines, headers = read_landed_lines(spark, landing_root, files=uris)
+        staged = staging(clean_observations(csv_text.split_scan_rows(lines, headers)))
+        counts = staged.groupBy(*COUNT_KEYS).agg(F.count(F.lit(1)).alias("detections"))
+        previous = latest_counts(spark, counts_path, before=batch_id)
+        if previous is not None:
+            counts = counts.unionByName(previous)
+        merged = counts.groupBy(*COUNT_KEYS).agg(F.sum("detections").cast("bigint").alias("detections"))
+        (
+            merged.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
+            .repartition(1)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COLUMN)
+            .parquet(counts_path)
+        )
 
     query = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(batch)
+        landed_path_stream(spark, landing_root, max_files_per_trigger)
+        .writeStream.foreachBatch(batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

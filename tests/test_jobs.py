@@ -82,12 +82,17 @@ def test_streaming_ingest_restarts_without_repeats(spark, tmp_dir):
     assert "source_file" not in back.columns
 
 
-def test_streaming_type_counts_match_batch(spark, tmp_dir):
-    root = f"{tmp_dir}/landing"
-    _land(root, golden_files())
-    ingest.run_type_counts(spark, root, f"{tmp_dir}/counts", f"{tmp_dir}/ck", max_files_per_trigger=2)
+def test_streaming_type_counts_match_batch_across_restarts(spark, tmp_dir):
+    files = golden_files()
+    names = sorted(files)
+    root, out, ck = f"{tmp_dir}/landing", f"{tmp_dir}/counts", f"{tmp_dir}/ck"
+    _land(root, {n: files[n] for n in names[:2]}, mtime=1_600_000_000)
+    ingest.run_type_counts(spark, root, out, ck, max_files_per_trigger=1)
+    _land(root, {n: files[n] for n in names[2:]}, mtime=1_700_000_000)
+    ingest.run_type_counts(spark, root, out, ck, max_files_per_trigger=2)
+    ingest.run_type_counts(spark, root, out, ck)
     got = {(r.country, r.acq_year, r.observation_type_description): r.detections
-           for r in spark.read.parquet(f"{tmp_dir}/counts").collect()}
+           for r in ingest.latest_counts(spark, out).collect()}
     assert got[("United States", 2020, "presumed vegetation fire")] == 2
     assert got[("Canada", 2023, "unknown")] == 2
     assert sum(got.values()) == 9
