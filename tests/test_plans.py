@@ -63,3 +63,14 @@ def test_reports_over_a_stored_fact_match_the_direct_ones(spark, sf0001, tmp_dir
     assert report.main(["--fact", fact_path, "--years", "2021", "2022", "--report", "dominant_type",
                         "--out", f"{tmp_dir}/dominant"]) == 0
     assert spark.read.parquet(f"{tmp_dir}/dominant").count() > 0
+
+
+def test_broadcast_guard_checks_rows_and_bytes(spark):
+    from emberlake.operators import bounded
+
+    small = spark.createDataFrame([("a" * 10, 1)] * 5, "s string, n int")
+    assert bounded.size_at_most(small, 5, 10_000)
+    assert not bounded.size_at_most(small, 4, 10_000)
+    assert not bounded.size_at_most(small, 5, 5 * 10 + 5 * bounded.FIXED_ROW_BYTES - 1)
+    plan = bounded.broadcast_if_small(small, 5, 10_000).join(small, "n")._jdf.queryExecution().executedPlan()
+    assert "BroadcastHashJoin" in plan.toString()
