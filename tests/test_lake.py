@@ -112,3 +112,24 @@ def test_general_year_ranges(spark):
     got = [r.p for r in df.select(ranges.partition_of("y").alias("p")).collect()]
     assert got == ["overflow", "2000", "2000", "2005", "2015", "overflow", "null"]
     assert ranges.partitions_for([2004, 2021]) == ["2000", "overflow"]
+
+
+def test_a_hot_month_is_written_by_several_tasks(spark, tmp_dir):
+    """All rows in one (year, month): the rebalanced write splits it instead of using one task."""
+    import datetime as dt
+
+    from emberlake.schemas import OBSERVATION_SCHEMA
+
+    base = dt.datetime(2021, 8, 1)
+    rows = [(1.0 * i, 2.0, 300.0 + i % 50, 1.0, 1.0, base + dt.timedelta(minutes=i % 40000), "Aqua", "MODIS",
+             50, 6.1, 290.0, 3.0, "D", 0, "Brazil") for i in range(40_000)]
+    hot = spark.createDataFrame(rows, OBSERVATION_SCHEMA).repartition(8)
+    previous = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "65536")
+    try:
+        lake.append(lake.lake_rows(hot), f"{tmp_dir}/lake")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", previous)
+    files = glob.glob(f"{tmp_dir}/lake/year=2021/month=8/*.parquet")
+    assert len(files) > 1
+    assert lake.read(spark, f"{tmp_dir}/lake").count() == 40_000
