@@ -127,8 +127,8 @@ def scan_files(files: DataFrame, keep: list[str] | None = None, with_checks: boo
     """Raw rows of every line of every file given (file filtering is the caller's)."""
     keep = keep or []
     lines = file_lines(files, keep=keep)
-    return parse_lines(lines, keep=keep + (["file_path", "line_number", "line"] if with_checks else []),
-                       with_checks=with_checks)
+    located = ["file_path", "line_number", "line"] if with_checks else []
+    return parse_lines(lines, keep=keep + [c for c in located if c not in keep], with_checks=with_checks)
 
 
 def raw_rows(files: DataFrame) -> DataFrame:
@@ -180,4 +180,5 @@ def split_scan_rows(lines: DataFrame, headers: DataFrame, keep: list[str] | None
     is_header = (F.col("block_start") == 0) & (F.col("line") == F.col("header"))
     data = joined.where((F.col("line") != "") & ~is_header)
     keep = keep or []
-    return parse_lines(data, keep=keep + (["file_path", "line"] if with_checks else []), with_checks=with_checks)
+    located = ["file_path", "line"] if with_checks else []
+    return parse_lines(data, keep=keep + [c for c in located if c not in keep], with_checks=with_checks)

@@ -207,3 +207,27 @@ def test_listing_a_landing_folder_reads_no_content(spark, tmp_dir):
     some = sorted(files)[0]
     assert listed[some][0] == len(files[some].encode("utf-8"))
     assert listed["country=Russian_Federation/modis_2022_Russian_Federation.csv"][1:] == ("Russian_Federation", 2022)
+
+
+def test_extract_entry_point(spark, tmp_dir):
+    _land(f"{tmp_dir}/archive", {"2021/modis_2021_Chad.csv": "h\n1\n"})
+    _land(tmp_dir, {"years.txt": "2021\n2022\n", "countries.txt": "Chad \n"})
+    args = ["--years", f"{tmp_dir}/years.txt", "--countries", f"{tmp_dir}/countries.txt",
+            "--landing", f"{tmp_dir}/landing", "--status", f"{tmp_dir}/status", "--base", f"file://{tmp_dir}/archive"]
+    assert extract.main(args) == 0
+    got = {(r.year, r.status) for r in spark.read.parquet(f"{tmp_dir}/status").collect()}
+    assert got == {(2021, "landed"), (2022, "missing")}
+    assert os.path.exists(f"{tmp_dir}/landing/country=Chad/modis_2021_Chad.csv")
+
+
+def test_strict_transform_refuses_a_corrupt_line(spark, tmp_dir):
+    header = ("latitude,longitude,brightness,scan,track,acq_date,acq_time,satellite,instrument,confidence,version,"
+              "bright_t31,frp,daynight,type")
+    # Invented file: one good line and one with a non-numeric brightness.
+    _land(f"{tmp_dir}/landing", {"country=Peru/modis_2021_Peru.csv": header +
+          "\n1,2,300,1,1,2021-01-01,100,Aqua,MODIS,5,6,7,8,D,0\n1,2,n/a,1,1,2021-01-01,100,Aqua,MODIS,5,6,7,8,D,0\n"})
+    with pytest.raises(Exception, match="corrupt line"):
+        transform.transform_observation_data(spark, f"{tmp_dir}/landing", f"{tmp_dir}/lake", f"{tmp_dir}/rej",
+                                             strict=True)
+    lenient = transform.transform_observation_data(spark, f"{tmp_dir}/landing", f"{tmp_dir}/lake2", f"{tmp_dir}/rej2")
+    assert lenient.count() == 2 and lenient.where(F.col("brightness").isNull()).count() == 1
