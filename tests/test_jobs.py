@@ -231,3 +231,38 @@ def test_strict_transform_refuses_a_corrupt_line(spark, tmp_dir):
                                              strict=True)
     lenient = transform.transform_observation_data(spark, f"{tmp_dir}/landing", f"{tmp_dir}/lake2", f"{tmp_dir}/rej2")
     assert lenient.count() == 2 and lenient.where(F.col("brightness").isNull()).count() == 1
+
+
+def test_models_entry_point(spark, tmp_dir):
+    from emberlake.plans import models as model_builds
+    from fixtures import GOLDEN_LOOKUP_CSV
+
+    _land(f"{tmp_dir}/landing", golden_files())
+    transform.transform_observation_data(spark, f"{tmp_dir}/landing", f"{tmp_dir}/lake", f"{tmp_dir}/rej")
+    with open(f"{tmp_dir}/seed.csv", "w", newline="") as fh:
+        fh.write(GOLDEN_LOOKUP_CSV)
+    args = ["--seed", f"{tmp_dir}/seed.csv", "--lake", f"{tmp_dir}/lake", "--dimension", f"{tmp_dir}/dim",
+            "--fact", f"{tmp_dir}/fact"]
+    assert model_builds.main(args) == 0
+    from emberlake.operators import catalog
+
+    assert catalog.read_fact(spark, f"{tmp_dir}/fact", [2020, 2021, 2022, 2023]).count() == 8
+
+
+def test_strict_whole_file_transform_refuses_a_corrupt_line(spark, tmp_dir):
+    header = ("latitude,longitude,brightness,scan,track,acq_date,acq_time,satellite,instrument,confidence,version,"
+              "bright_t31,frp,daynight,type")
+    # Invented file row with a date that does not exist.
+    files = spark.createDataFrame(
+        [("country=Peru/modis_2021_Peru.csv", header + "\n1,2,300,1,1,2021-02-30,100,Aqua,MODIS,5,6,7,8,D,0\n")],
+        "file_path string, content string")
+    with pytest.raises(Exception, match="corrupt line"):
+        transform.transform_files(files, f"{tmp_dir}/lake", f"{tmp_dir}/rej", strict=True)
+
+
+def test_registering_an_unpartitioned_table(spark, tmp_dir):
+    from emberlake.operators import catalog
+
+    spark.range(3).write.parquet(f"{tmp_dir}/plain")
+    name = catalog.register_external_table(spark, f"{tmp_dir}/plain", "plain_table", replace=True)
+    assert spark.table(name).count() == 3
