@@ -1,0 +1 @@
+"""Incremental ingest of newly landed files and running counts, with Structured Streaming."""
