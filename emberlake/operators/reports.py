@@ -319,8 +319,12 @@ def intensity_quantiles(fact: DataFrame, quantiles: Sequence[float] = (0.5, 0.9)
 
 
 def approx_intensity_quantiles(fact: DataFrame, quantiles: Sequence[float] = (0.5, 0.9),
-                               accuracy: int = 10_000) -> DataFrame:
-    """Approximate brightness quantiles with rank error about n / accuracy, via mergeable sketches."""
+                               accuracy: int = 1_000) -> DataFrame:
+    """Approximate brightness quantiles via mergeable sketches.
+
+    The rank error is at most n / accuracy: 0.1% of the group at the default, ten
+    times inside a 1% target, and under one rank for groups below ``accuracy`` rows.
+    """
     rows = fact.where(F.col("brightness_kelvin").isNotNull())
     approx = F.percentile_approx("brightness_kelvin", list(quantiles), accuracy)
     out = rows.groupBy(*PROFILE_KEYS).agg(F.count(F.lit(1)).alias("n"), approx.alias("_q"))

@@ -100,6 +100,7 @@ def test_streaming_type_counts_match_batch_across_restarts(spark, tmp_dir):
 
 def test_extract_lands_found_files_and_reports_missing(spark, tmp_dir):
     archive = f"{tmp_dir}/archive"
+    # Invented archive files and work-list entries with stray white space.
     _land(archive, {"2021/modis_2021_Canada.csv": "header\n1\n", "2020/modis_2020_Chad.csv": "header\n"})
     years = spark.createDataFrame([(" 2020",), ("2021 ",), ("",)], "year_entry string")
     countries = spark.createDataFrame([("Canada",), ("Chad\t",)], "country_entry string")
@@ -163,6 +164,7 @@ def test_manifest_and_lookup_checks(spark):
                                        "country=Nigeria/modis_2021_Nigeria.csv")
     assert len(rows) == 4
     lookup = golden_lookup(spark)
+    # Invented lookup faults: a repeated location and a zero-area, untrimmed name.
     odd = lookup.unionByName(lookup.where(F.col("location") == "Canada")).unionByName(
         lookup.where(F.col("location") == "Russia").withColumn("location", F.lit("Laos "))
         .withColumn("land_area_km2", F.lit(0.0)))

@@ -121,6 +121,7 @@ def test_a_hot_month_is_written_by_several_tasks(spark, tmp_dir):
     from emberlake.schemas import OBSERVATION_SCHEMA
 
     base = dt.datetime(2021, 8, 1)
+    # Invented detections, all in August 2021 for one country.
     rows = [(1.0 * i, 2.0, 300.0 + i % 50, 1.0, 1.0, base + dt.timedelta(minutes=i % 40000), "Aqua", "MODIS",
              50, 6.1, 290.0, 3.0, "D", 0, "Brazil") for i in range(40_000)]
     hot = spark.createDataFrame(rows, OBSERVATION_SCHEMA).repartition(8)
