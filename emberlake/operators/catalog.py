@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,10 +110,11 @@ def refresh_fact_years(spark: SparkSession, fact_rows: DataFrame, path: str, yea
     """Replace the rows of ``years`` in the fact table, touching only their partitions.
 
     A partition shared with other years (the overflow range) keeps those years' rows.
-    The replacement partitions are first written to ``staging_path``, which cuts the
-    lineage to the table being overwritten, and then swapped in by dynamic overwrite.
-    A partition left with no rows at all keeps its old files: dynamic overwrite only
-    replaces partitions that receive rows.
+    The replacement rows are first written to ``staging_path``, which cuts the lineage to
+    the table being overwritten.  Each affected range partition is then replaced with a
+    static-partition ``INSERT OVERWRITE`` through a temporary external table over the
+    fact folder, so a partition left without rows is emptied too; other partitions'
+    files are not touched.
     """
     wanted = [int(y) for y in years]
     ids = ranges.partitions_for(wanted)
@@ -123,12 +125,20 @@ def refresh_fact_years(spark: SparkSession, fact_rows: DataFrame, path: str, yea
     )
     replacement = kept.select(*FACT_COLUMNS, PARTITION_COLUMN).unionByName(fresh.select(*FACT_COLUMNS, PARTITION_COLUMN))
     replacement.write.mode("overwrite").partitionBy(PARTITION_COLUMN).parquet(staging_path)
-    staged = scan_fact(spark, staging_path)
-    (
-        staged.hint("rebalance", PARTITION_COLUMN)
-        .sortWithinPartitions(PARTITION_COLUMN, "acq_year", "country")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+    staged_view = f"emberlake_refresh_rows_{uuid.uuid4().hex[:12]}"
+    table = f"emberlake_refresh_fact_{uuid.uuid4().hex[:12]}"
+    scan_fact(spark, staging_path).createOrReplaceTempView(staged_view)
+    columns = ", ".join(f"`{c}`" for c in FACT_COLUMNS)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in FACT_TABLE_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE {table} ({ddl}) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{path}'")
+    try:
+        spark.catalog.recoverPartitions(table)
+        for pid in ids:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION_COLUMN} = '{pid}') "
+                f"SELECT {columns} FROM {staged_view} WHERE {PARTITION_COLUMN} = '{pid}' "
+                f"DISTRIBUTE BY acq_year SORT BY acq_year, country"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.catalog.dropTempView(staged_view)

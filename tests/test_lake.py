@@ -134,3 +134,18 @@ def test_a_hot_month_is_written_by_several_tasks(spark, tmp_dir):
     files = glob.glob(f"{tmp_dir}/lake/year=2021/month=8/*.parquet")
     assert len(files) > 1
     assert lake.read(spark, f"{tmp_dir}/lake").count() == 40_000
+
+
+def test_refresh_empties_a_partition_whose_year_lost_all_rows(spark, tmp_dir):
+    staged = models.staging(clean.clean_observations(golden_raw(spark)))
+    fact = models.fact(staged, models.dimension(golden_lookup(spark)))
+    path = f"{tmp_dir}/fact"
+    catalog.write_fact(fact, path)
+    others = sorted(glob.glob(f"{path}/acq_year_range=2020/*.parquet"))
+    without_2021 = fact.where(F.col("acq_year") != 2021)
+    catalog.refresh_fact_years(spark, without_2021, path, [2021, 2023], f"{tmp_dir}/staging")
+    back = catalog.scan_fact(spark, path)
+    assert back.where(F.col("acq_year") == 2021).count() == 0
+    assert back.where(F.col("acq_year") == 2023).count() == 3
+    assert back.count() == 7
+    assert sorted(glob.glob(f"{path}/acq_year_range=2020/*.parquet")) == others
