@@ -126,7 +126,7 @@ def wide_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.wide_dimension(country_lookup(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their own names.
+# Expected-result SQL (DuckDB) over the tables registered as views under their own names.
 _NAME = ("CASE country WHEN 'United_States' THEN 'United States' "
          "WHEN 'Russian_Federation' THEN 'Russia' ELSE country END")
 _LABEL = ("CASE type WHEN 0 THEN 'presumed vegetation fire' WHEN 1 THEN 'active volcano' "

@@ -181,7 +181,7 @@ def wide_country_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their own names.
+# Expected-result SQL (DuckDB) over the tables registered as views under their own names.
 _LAKE = FACT_CTES + """,
 lake AS (SELECT *, CAST(year(acq_timestamp) AS INTEGER) AS year, CAST(month(acq_timestamp) AS INTEGER) AS month
          FROM clean)

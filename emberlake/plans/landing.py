@@ -62,7 +62,7 @@ def out_of_year_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_checks.out_of_year_rows(_data_files(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their own names.
+# Expected-result SQL (DuckDB) over the tables registered as views under their own names.
 _DATA_FILES = r"""
 WITH named AS (SELECT file_path, content, regexp_extract(file_path, '[^/]*$') AS name FROM raw_files),
 files AS (SELECT file_path, content FROM named

@@ -64,7 +64,7 @@ def raw_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("emberlake.fact_observations").select(*FACT_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the tables registered as views under their own names.
+# Expected-result SQL (DuckDB) over the tables registered as views under their own names.
 LANDED_LAKE_CTES = PARSED_LINES_CTES + """,
 landed_clean AS (
     SELECT latitude, longitude, brightness, scan, track,

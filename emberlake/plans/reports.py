@@ -152,7 +152,7 @@ def satellite_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.satellite_mix(_matched_clean_rows(spark, tables_dir, ("satellite",)))
 
 
-# Reference SQL (DuckDB) for the reports with an exact answer.
+# Expected-result SQL (DuckDB) for the reports with an exact answer.
 YEARLY_PROFILE_SQL = FACT_CTES + """
 SELECT country, acq_year, observation_type_description, count(*) AS detections,
        sum(area_km2) AS total_area_km2, avg(brightness_kelvin) AS avg_kelvin, max(brightness_kelvin) AS max_kelvin,

@@ -83,7 +83,7 @@ def fact_from_detections(spark: SparkSession, tables_dir: str, first_year: int |
     return models.fact(staged, models.dimension(country_lookup(spark, tables_dir)))
 
 
-# Reference SQL (DuckDB dialect) over the tables registered as views under their own
+# Expected-result SQL (DuckDB dialect) over the tables registered as views under their own
 # names.  The common prefix defines clean rows, staging, the fact and the fact for
 # the report years 2020 to 2023; report queries append their final SELECT.
 FACT_CTES = """

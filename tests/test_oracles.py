@@ -1,4 +1,4 @@
-"""Every query with reference SQL beside it matches DuckDB over the same tables."""
+"""Every query with expected-result SQL beside it matches DuckDB over the same tables."""
 
 import pytest
 
