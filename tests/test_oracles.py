@@ -21,18 +21,18 @@ def _cases():
 CASES = list(_cases())
 
 
-def test_every_plan_module_has_reference_sql():
+def test_every_plan_module_has_expected_result_sql():
     assert len(CASES) >= 55
 
 
 @pytest.mark.parametrize("query,sql", CASES)
-def test_matches_reference_sql(spark, sf001, query, sql):
+def test_matches_expected_result_sql(spark, sf001, query, sql):
     assert diff(query(spark, sf001), sf001, sql) is None
 
 
 @pytest.mark.parametrize("query,sql", [c for c in CASES if c.id in (
     "yearly_profile", "data_quality_report", "corrupt_csv_rows", "landing_file_quality", "coverage_gaps",
     "fact_year_refresh", "country_names", "intensity_quantiles", "transform_observation_data")])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, query, sql):
+def test_matches_expected_result_sql_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert diff(query(spark, odd), odd, sql) is None
