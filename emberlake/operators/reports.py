@@ -367,3 +367,25 @@ def satellite_mix(rows: DataFrame) -> DataFrame:
     return rows.groupBy("country", "acq_year", satellite_name("satellite").alias("satellite")).agg(
         F.count(F.lit(1)).alias("detections")
     )
+
+
+# Confidence bands (percent): below 30 is low, 80 and above is high, NULL is missing.
+LOW_CONFIDENCE_BELOW = 30
+HIGH_CONFIDENCE_FROM = 80
+
+
+def confidence_band(confidence: Column | str) -> Column:
+    c = F.col(confidence) if isinstance(confidence, str) else confidence
+    return (
+        F.when(c.isNull(), F.lit("missing"))
+        .when(c < LOW_CONFIDENCE_BELOW, F.lit("low"))
+        .when(c >= HIGH_CONFIDENCE_FROM, F.lit("high"))
+        .otherwise(F.lit("nominal"))
+    )
+
+
+def confidence_bands(rows: DataFrame) -> DataFrame:
+    """Detections per country, year, label and confidence band."""
+    return rows.groupBy(*PROFILE_KEYS, confidence_band("confidence").alias("confidence_band")).agg(
+        F.count(F.lit(1)).alias("detections")
+    )

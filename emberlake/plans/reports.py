@@ -152,6 +152,11 @@ def satellite_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.satellite_mix(_matched_clean_rows(spark, tables_dir, ("satellite",)))
 
 
+def confidence_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detections per country, year, hot-spot type and confidence band (low, nominal, high, missing)."""
+    return reports.confidence_bands(_matched_clean_rows(spark, tables_dir, ("confidence",)))
+
+
 # Expected-result SQL (DuckDB) for the reports with an exact answer.
 YEARLY_PROFILE_SQL = FACT_CTES + """
 SELECT country, acq_year, observation_type_description, count(*) AS detections,
@@ -343,3 +348,11 @@ SELECT country_name AS country, acq_year,
        count(*) AS detections
 FROM matched GROUP BY ALL
 """
+
+CONFIDENCE_BANDS_SQL = _MATCHED + """
+SELECT country_name AS country, acq_year, observation_type_description,
+       CASE WHEN confidence IS NULL THEN 'missing' WHEN confidence < 30 THEN 'low'
+            WHEN confidence >= 80 THEN 'high' ELSE 'nominal' END AS confidence_band,
+       count(*) AS detections
+FROM matched GROUP BY ALL
+"""
