@@ -389,3 +389,20 @@ def confidence_bands(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PROFILE_KEYS, confidence_band("confidence").alias("confidence_band")).agg(
         F.count(F.lit(1)).alias("detections")
     )
+
+
+def repeat_sightings(rows: DataFrame) -> DataFrame:
+    """Per country, year and label: cells seen, cells seen on two or more UTC days, and their share.
+
+    Aggregates (group, cell, day), then (group, cell), then the group; each level
+    combines on the map side, so a hot group is spread over its cells and days.
+    """
+    lat_cell = F.floor(F.col("latitude") * 10.0).alias("lat_cell")
+    lon_cell = F.floor(F.col("longitude") * 10.0).alias("lon_cell")
+    day = F.to_date("acq_timestamp").alias("day")
+    cell_days = rows.groupBy(*PROFILE_KEYS, lat_cell, lon_cell, day).agg(F.count(F.lit(1)).alias("n"))
+    per_cell = cell_days.groupBy(*PROFILE_KEYS, "lat_cell", "lon_cell").agg(F.count(F.lit(1)).alias("days"))
+    return per_cell.groupBy(*PROFILE_KEYS).agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(F.col("days") >= 2).alias("repeat_cells"),
+    ).withColumn("repeat_share", (F.col("repeat_cells") / F.col("cells")).cast("double"))

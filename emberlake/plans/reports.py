@@ -157,6 +157,14 @@ def confidence_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.confidence_bands(_matched_clean_rows(spark, tables_dir, ("confidence",)))
 
 
+def repeat_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid cells seen on two or more days per country, year and hot-spot type, and their share."""
+    rows = _matched_clean_rows(spark, tables_dir, ("latitude", "longitude", "acq_timestamp")).where(
+        F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    )
+    return reports.repeat_sightings(rows)
+
+
 # Expected-result SQL (DuckDB) for the reports with an exact answer.
 YEARLY_PROFILE_SQL = FACT_CTES + """
 SELECT country, acq_year, observation_type_description, count(*) AS detections,
@@ -356,3 +364,18 @@ SELECT country_name AS country, acq_year, observation_type_description,
        count(*) AS detections
 FROM matched GROUP BY ALL
 """
+
+REPEAT_SIGHTINGS_SQL = _MATCHED + """,
+cell_days AS (
+    SELECT DISTINCT country_name, acq_year, observation_type_description,
+           CAST(floor(latitude * 10) AS BIGINT) AS lat_cell, CAST(floor(longitude * 10) AS BIGINT) AS lon_cell,
+           CAST(acq_timestamp AS DATE) AS day
+    FROM matched WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+per_cell AS (
+    SELECT country_name, acq_year, observation_type_description, lat_cell, lon_cell, count(*) AS days
+    FROM cell_days GROUP BY ALL)
+SELECT country_name AS country, acq_year, observation_type_description, count(*) AS cells,
+       count(*) FILTER (WHERE days >= 2) AS repeat_cells,
+       count(*) FILTER (WHERE days >= 2) / count(*) AS repeat_share
+FROM per_cell GROUP BY country_name, acq_year, observation_type_description
+"""
