@@ -80,7 +80,7 @@ def schema_enforced_append(spark: SparkSession, tables_dir: str) -> DataFrame:
             lake.append_checked(offer, path)
         except lake.SchemaMismatch:
             continue
-        raise AssertionError("a mismatched batch was accepted")
+        raise RuntimeError("the lake accepted a batch whose schema does not match")
     return lake.read(spark, path).select(*LAKE_COLUMNS)
 
 
