@@ -23,23 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.functions.paths import DEFAULT_ARCHIVE_BASE
 from emberlake.session import configure, get_or_create, parallelism
+from emberlake.sources.storage import filesystem_for
 from emberlake.sources.worklists import manifest, read_list
 
 STATUS_SCHEMA = "year int, country string, url string, landing_path string, status string, bytes bigint"
 LANDED, MISSING = "landed", "missing"
 
 
-def _filesystem(uri: str):
-    """A pyarrow filesystem and path for a local path or any URI pyarrow understands."""
-    from pyarrow import fs
-
-    if "://" not in uri:
-        return fs.LocalFileSystem(), os.path.abspath(uri)
-    if uri.startswith("file://"):
-        return fs.LocalFileSystem(), uri[len("file://"):]
-    return fs.FileSystem.from_uri(uri)
-
-
 def _read_source(url: str) -> bytes | None:
     """The bytes at ``url``, or None when there is no such file."""
     if url.startswith(("http://", "https://")):
@@ -50,7 +40,7 @@ def _read_source(url: str) -> bytes | None:
             if err.code == 404:
                 return None
             raise
-    filesystem, path = _filesystem(url)
+    filesystem, path = filesystem_for(url)
     try:
         with filesystem.open_input_stream(path) as fh:
             return fh.read()
@@ -60,7 +50,7 @@ def _read_source(url: str) -> bytes | None:
 
 def _fetcher(landing_root: str, mirrors: Mapping[str, str]):
     def fetch(batches):
-        filesystem, root = _filesystem(landing_root)
+        filesystem, root = filesystem_for(landing_root)
         for pdf in batches:
             statuses, sizes = [], []
             for url, target in zip(pdf["url"], pdf["landing_path"]):

@@ -37,20 +37,23 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting must name storage every executor can reach.  Only a
-    local session without the setting gets a fresh temporary folder of its own.
+    On a cluster this setting must name storage every executor can reach.  Without it,
+    a checkpoint folder already set on the SparkContext is used; only a local session
+    with neither gets a fresh temporary folder of its own.
     """
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if not configured:
         configured = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
     if configured:
         return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="emberlake-")
     spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set(CHECKPOINT_SETTING, folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:

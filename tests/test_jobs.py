@@ -268,3 +268,13 @@ def test_registering_an_unpartitioned_table(spark, tmp_dir):
     spark.range(3).write.parquet(f"{tmp_dir}/plain")
     name = catalog.register_external_table(spark, f"{tmp_dir}/plain", "plain_table", replace=True)
     assert spark.table(name).count() == 3
+
+
+def test_extract_accepts_file_uris(spark, tmp_dir):
+    _land(f"{tmp_dir}/archive", {"2021/modis_2021_Chad.csv": "h\n1\n"})
+    years = spark.createDataFrame([("2021",)], "year_entry string")
+    countries = spark.createDataFrame([("Chad",)], "country_entry string")
+    out = extract.extract_raw_data(spark, years, countries, f"file:{tmp_dir}/landing", f"{tmp_dir}/status",
+                                   base=f"file:{tmp_dir}/archive")
+    assert [(r.status, r.bytes) for r in out.collect()] == [("landed", 4)]
+    assert os.path.exists(f"{tmp_dir}/landing/country=Chad/modis_2021_Chad.csv")
