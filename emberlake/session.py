@@ -42,18 +42,22 @@ def shared_dir(spark: SparkSession) -> str:
     with neither gets a fresh temporary folder of its own.
     """
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get(CHECKPOINT_SETTING, None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    if context is None:
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
+    configured = context.getConf().get(CHECKPOINT_SETTING, None)
+    if configured:
+        return configured.rstrip("/")
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not spark.conf.get("spark.master", "").startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="emberlake-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
@@ -79,11 +83,23 @@ def checkpointed(df: DataFrame) -> DataFrame:
     scanned once; the checkpoint survives the loss of executors.
     """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    context = _context(spark)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(spark))
     return df.checkpoint(eager=True)
 
 
 def parallelism(spark: SparkSession) -> int:
     """The cluster's default task parallelism."""
-    return spark.sparkContext.defaultParallelism
+    context = _context(spark)
+    if context is not None:
+        return context.defaultParallelism
+    return int(spark.conf.get("spark.default.parallelism", None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
