@@ -165,6 +165,11 @@ def repeat_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.repeat_sightings(rows)
 
 
+def recurring_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid cells burning in two or more consecutive report years, per country and hot-spot type."""
+    return reports.recurring_cells(_located_rows(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB) for the reports with an exact answer.
 YEARLY_PROFILE_SQL = FACT_CTES + """
 SELECT country, acq_year, observation_type_description, count(*) AS detections,
@@ -379,3 +384,22 @@ SELECT country_name AS country, acq_year, observation_type_description, count(*)
        count(*) FILTER (WHERE days >= 2) / count(*) AS repeat_share
 FROM per_cell GROUP BY country_name, acq_year, observation_type_description
 """
+
+RECURRING_CELLS_SQL = _MATCHED + """,
+cell_years AS (
+    SELECT DISTINCT country_name, observation_type_description,
+           CAST(floor(latitude * 10) AS BIGINT) AS lat_cell, CAST(floor(longitude * 10) AS BIGINT) AS lon_cell,
+           acq_year
+    FROM matched WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
+per_cell AS (
+    SELECT c.country_name, c.observation_type_description, c.lat_cell, c.lon_cell,
+           bool_or(p.acq_year IS NOT NULL) AS recurring
+    FROM cell_years c LEFT JOIN cell_years p
+      ON p.country_name = c.country_name AND p.observation_type_description = c.observation_type_description
+     AND p.lat_cell = c.lat_cell AND p.lon_cell = c.lon_cell AND p.acq_year = c.acq_year - 1
+    GROUP BY ALL)
+SELECT country_name AS country, observation_type_description, count(*) AS cells,
+       count(*) FILTER (WHERE recurring) AS recurring_cells,
+       count(*) FILTER (WHERE recurring) / count(*) AS recurring_share
+FROM per_cell GROUP BY country_name, observation_type_description
+"""
