@@ -411,19 +411,16 @@ def repeat_sightings(rows: DataFrame) -> DataFrame:
 def recurring_cells(rows: DataFrame) -> DataFrame:
     """Per country and label: cells seen, cells seen in two or more consecutive years, and their share.
 
-    Rows are reduced to distinct (cell, year) pairs first; a semi join of each pair with
-    the same cell's previous year then marks recurring cells, keyed by cell so a hot
-    country spreads over its cells.
+    Each cell's years are gathered in one aggregation keyed by cell (so a hot country
+    spreads over its cells); the set holds at most one entry per year of the input's
+    year range, and a cell recurs when some year's predecessor is also in its set.
     """
     keys = ["country", LABEL]
-    cell = [F.floor(F.col("latitude") * 10.0).alias("lat_cell"), F.floor(F.col("longitude") * 10.0).alias("lon_cell")]
-    cell_years = rows.select(*keys, *cell, "acq_year").distinct()
-    previous = cell_years.select(*keys, "lat_cell", "lon_cell", (F.col("acq_year") + 1).alias("acq_year"))
-    recurring = cell_years.join(previous, [*keys, "lat_cell", "lon_cell", "acq_year"], "left_semi").select(
-        *keys, "lat_cell", "lon_cell").distinct().withColumn("_recurring", F.lit(1))
-    cells = cell_years.select(*keys, "lat_cell", "lon_cell").distinct()
-    flagged = cells.join(recurring, [*keys, "lat_cell", "lon_cell"], "left")
-    return flagged.groupBy(*keys).agg(
+    lat_cell = F.floor(F.col("latitude") * 10.0).alias("lat_cell")
+    lon_cell = F.floor(F.col("longitude") * 10.0).alias("lon_cell")
+    per_cell = rows.groupBy(*keys, lat_cell, lon_cell).agg(F.collect_set("acq_year").alias("years"))
+    recurs = F.exists("years", lambda y: F.array_contains(F.col("years"), y - 1))
+    return per_cell.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("cells"),
-        F.count("_recurring").alias("recurring_cells"),
+        F.count_if(recurs).alias("recurring_cells"),
     ).withColumn("recurring_share", (F.col("recurring_cells") / F.col("cells")).cast("double"))
