@@ -74,3 +74,23 @@ def test_broadcast_guard_checks_rows_and_bytes(spark):
     assert not bounded.size_at_most(small, 5, 5 * 10 + 5 * bounded.FIXED_ROW_BYTES - 1)
     plan = bounded.broadcast_if_small(small, 5, 10_000).join(small, "n")._jdf.queryExecution().executedPlan()
     assert "BroadcastHashJoin" in plan.toString()
+
+
+def test_split_scan_write_plan_has_one_exchange(spark, tmp_dir):
+    import os
+
+    from emberlake.operators import lake
+    from emberlake.sources import csv_text, landing
+    from fixtures import golden_files
+
+    for rel, content in golden_files().items():
+        os.makedirs(os.path.dirname(f"{tmp_dir}/landing/{rel}"), exist_ok=True)
+        with open(f"{tmp_dir}/landing/{rel}", "w") as fh:
+            fh.write(content)
+    lines, headers = landing.read_landed_lines(spark, f"{tmp_dir}/landing")
+    raw = csv_text.split_scan_rows(lines, headers, keep=["file_path"])
+    out = lake.lake_rows(clean.clean_observations(raw)).hint("rebalance", "year", "month")
+    plan = _plan(out)
+    assert "BroadcastHashJoin" in plan
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Python" not in plan.split("BroadcastExchange")[0]
