@@ -21,9 +21,9 @@ EDIT_SHARE = 0.2
 # Items with fewer words are no evidence and match nothing.
 LEAST_WORDS = 5
 # The window is as long as the shortest item, within this bound; longer items have many.
-LONGEST_WINDOW = 16
+LONGEST_WINDOW = 12
 # Keys per window and walk steps per key.
-KEYS, SAMPLED_STEPS = 6, 5
+KEYS, SAMPLED_STEPS = 8, 5
 BLOCK_WORDS = 1 << 16
 # Items compared in one pass over the documents.
 ITEMS_PER_PASS = 20_000

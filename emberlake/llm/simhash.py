@@ -26,6 +26,8 @@ MAX_DISTANCE = 4
 # Parts of 16 bits: a part's histogram has at most 65,536 values, whatever the input.
 PARTS = 4
 HASH_SEED = 42
+# Probes are costed for at least so many rows, as each one also lengthens the plan.
+LEAST_ROWS = 1000
 # Shingles whose bits are counted at a time, to bound the memory of a very long text.
 BLOCK_SHINGLES = 65_536
 
@@ -143,7 +145,7 @@ def plan_thresholds(marks: DataFrame, groups: list[list[int]], distance: int) ->
             else:
                 fresh = [f for f in flips(width, t) if f.bit_count() == t]
                 pairs += sum(float(c @ c[values ^ f]) for f in fresh)
-            cost.append(pairs + c.sum() * len(flips(width, t)))
+            cost.append(pairs + (c.sum() + LEAST_ROWS) * len(flips(width, t)))
         costs.append(cost)
     return allocate_thresholds(costs, distance - parts + 1)
 
@@ -162,7 +164,7 @@ def link_fingerprints(marks: DataFrame, distance: int = MAX_DISTANCE, parts: int
     thresholds = plan_thresholds(marks, groups, distance)
     used = [(i, g, t) for i, (g, t) in enumerate(zip(groups, thresholds)) if t >= 0]
     keys = F.array(*[F.struct(F.lit(i).alias("part"), part_value(g).alias("value")) for i, g, _ in used])
-    probes = F.array(*[F.struct(F.lit(i).alias("part"), part_value(g).bitwiseXOR(F.lit(f).cast("long")).alias("value"))
+    probes = F.array(*[F.struct(F.lit(i).alias("part"), F.col(f"part_{i}").bitwiseXOR(F.lit(f).cast("long")).alias("value"))
                        for i, g, t in used for f in flips(len(g), t)])
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other_mark"))) <= distance
 
@@ -170,7 +172,8 @@ def link_fingerprints(marks: DataFrame, distance: int = MAX_DISTANCE, parts: int
         return frame.select("doc_id", "fingerprint", "size", "component", F.inline(keys))
 
     def probing(frame):
-        return frame.select(F.col("doc_id").alias("other"), F.col("fingerprint").alias("other_mark"),
+        valued = frame.select("*", *[part_value(g).alias(f"part_{i}") for i, g, _ in used])
+        return valued.select(F.col("doc_id").alias("other"), F.col("fingerprint").alias("other_mark"),
                             F.col("component").alias("other_component"), F.inline(probes))
 
     def relabelled(frame, links):
