@@ -136,8 +136,8 @@ def refresh_fact_years(spark: SparkSession, fact_rows: DataFrame, path: str, yea
         for pid in ids:
             spark.sql(
                 f"INSERT OVERWRITE TABLE {table} PARTITION ({PARTITION_COLUMN} = '{pid}') "
-                f"SELECT {columns} FROM {staged_view} WHERE {PARTITION_COLUMN} = '{pid}' "
-                f"DISTRIBUTE BY acq_year SORT BY acq_year, country"
+                f"SELECT /*+ REBALANCE(acq_year) */ {columns} FROM {staged_view} WHERE {PARTITION_COLUMN} = '{pid}' "
+                f"SORT BY acq_year, country"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")

@@ -255,10 +255,6 @@ def hotspot_cells(rows: DataFrame, approximate: bool = False, lg_k: int = 14) ->
     )
 
 
-# Largest number of distinct values one task sorts for a single group's running count.
-WINDOW_VALUES_LIMIT = 1_000_000
-
-
 def _quantile_picks(quantiles: Sequence[float]) -> list[Column]:
     picks = []
     for q in quantiles:
@@ -269,20 +265,13 @@ def _quantile_picks(quantiles: Sequence[float]) -> list[Column]:
     return picks
 
 
-def _running_counts_whole_group(per_value: DataFrame, keys: Sequence[str]) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    running = group.orderBy("brightness_kelvin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_value.select(*keys, "brightness_kelvin", F.sum("c").over(group).alias("n"),
-                            F.sum("c").over(running).alias("cum"))
-
-
-def _running_counts_bucketed(per_value: DataFrame, keys: Sequence[str], buckets: int, accuracy: int) -> DataFrame:
+def _running_counts(per_value: DataFrame, keys: Sequence[str], buckets: int, accuracy: int) -> DataFrame:
     value = F.col("brightness_kelvin")
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = per_value.groupBy(*keys).agg(F.percentile_approx(value, cuts, accuracy).alias("_bounds"),
                                           F.sum("c").alias("n"))
     bucketed = per_value.join(bounds, keys).select(
-        *keys, "brightness_kelvin", "c", "n", F.size(F.filter("_bounds", lambda b: b < value)).alias("bucket"),
+        *keys, "brightness_kelvin", "c", "n", F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")), lambda b: b < value)).alias("bucket"),
     )
     totals = bucketed.groupBy(*keys, "bucket").agg(F.sum("c").alias("bucket_rows"))
     earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -295,26 +284,20 @@ def _running_counts_bucketed(per_value: DataFrame, keys: Sequence[str], buckets:
 
 
 def intensity_quantiles(fact: DataFrame, quantiles: Sequence[float] = (0.5, 0.9), buckets: int = 32,
-                        accuracy: int = 1_000, window_values_limit: int = WINDOW_VALUES_LIMIT) -> DataFrame:
+                        accuracy: int = 1_000) -> DataFrame:
     """Exact order statistics of brightness per profile group.
 
     The q-quantile is the smallest value v with at least q x n values <= v.  Rows are
     counted per (group, value) in one scan, and that table is checkpointed because
-    later steps read it more than once.  When no group has more than
-    ``window_values_limit`` distinct values, one running count per group locates the
-    quantiles.  Otherwise each group's distinct values are cut into ``buckets`` ranges
-    at approximate quantiles of those values (a mergeable sketch), and running counts
-    run inside one range at a time, offset by the exact counts of the ranges before it,
-    so no task holds a whole group.  Both ways give the same exact values.
+    later steps read it more than once.  Each group's distinct values are cut into
+    ``buckets`` ranges at approximate quantiles of those values (a mergeable sketch), and
+    running counts run inside one range at a time, offset by the exact counts of the
+    ranges before it, so no task holds a whole group.
     """
     keys = PROFILE_KEYS
     rows = fact.where(F.col("brightness_kelvin").isNotNull())
     per_value = checkpointed(rows.groupBy(*keys, "brightness_kelvin").agg(F.count(F.lit(1)).alias("c")))
-    widest = per_value.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if widest <= window_values_limit:
-        ranked = _running_counts_whole_group(per_value, keys)
-    else:
-        ranked = _running_counts_bucketed(per_value, keys, buckets, accuracy)
+    ranked = _running_counts(per_value, keys, buckets, accuracy)
     return ranked.groupBy(*keys).agg(F.max("n").cast("bigint").alias("n"), *_quantile_picks(quantiles))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators import catalog, clean, lake, models
 from emberlake.operators.layout import DEFAULT_YEAR_RANGES, PARTITION_COLUMN
-from emberlake.plans.tables import FACT_CTES, country_lookup, detections
+from emberlake.plans.tables import FACT_CTES, country_lookup, date_bounds, detections
 from emberlake.schemas import FACT_COLUMNS, LAKE_COLUMNS, RAW_COLUMNS
 from emberlake.session import new_work_dir
 
@@ -169,7 +169,8 @@ def fact_year_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "fact-refresh")
     early = detections(spark, tables_dir).where(F.col("acq_date") < F.lit(REFRESH_START_BEFORE).cast("date"))
     catalog.write_fact(_fact_rows(spark, tables_dir, early), path)
-    catalog.refresh_fact_years(spark, _fact_rows(spark, tables_dir), path, REFRESH_YEARS,
+    current = date_bounds(detections(spark, tables_dir), min(REFRESH_YEARS), max(REFRESH_YEARS))
+    catalog.refresh_fact_years(spark, _fact_rows(spark, tables_dir, current), path, REFRESH_YEARS,
                                new_work_dir(spark, "fact-refresh-staging"), DEFAULT_YEAR_RANGES)
     return catalog.scan_fact(spark, path).select(*FACT_COLUMNS)
 

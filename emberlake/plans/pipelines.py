@@ -15,7 +15,7 @@ from emberlake.plans.landing import PARSED_LINES_CTES
 from emberlake.plans.tables import country_lookup, raw_files
 from emberlake.plans.transform import transform_files
 from emberlake.schemas import FACT_COLUMNS, LAKE_COLUMNS
-from emberlake.session import new_work_dir
+from emberlake.session import apply_settings, new_work_dir
 
 # Connector and writer settings passed straight through by the object-store run.
 OBJECT_STORE_SETTINGS = {"spark.hadoop.fs.file.impl.disable.cache": "true"}
@@ -43,8 +43,7 @@ def safe_rerun_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def object_store_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transform with storage given as URIs and connector and writer settings passed through."""
-    for key, value in OBJECT_STORE_SETTINGS.items():
-        spark.conf.set(key, value)
+    apply_settings(spark, OBJECT_STORE_SETTINGS)
     lake_path = _as_uri(new_work_dir(spark, "object-lake"))
     rejects = _as_uri(new_work_dir(spark, "object-rejects"))
     transform_files(raw_files(spark, tables_dir), lake_path, rejects, writer_options=OBJECT_STORE_WRITER_OPTIONS)

@@ -16,7 +16,6 @@ import argparse
 import sys
 from collections.abc import Mapping
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +23,7 @@ from emberlake.operators import clean, lake
 from emberlake.operators.bounded import broadcast_if_small
 from emberlake.operators.files import corrupt_lines
 from emberlake.schemas import LAKE_COLUMNS
-from emberlake.session import checkpointed, configure, get_or_create
+from emberlake.session import apply_settings, checkpointed, configure, get_or_create, new_work_dir
 from emberlake.sources import csv_text, landing
 
 
@@ -84,22 +83,21 @@ def transform_rows(raw: DataFrame, lake_path: str, reject_path: str, strict: boo
     if strict:
         raw = clean.fail_on_violation(raw)
     extra = [lake.SOURCE_FILE] if record_source else []
-    # Parsed rows feed two writes; keep them so the files are read once.
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        rejects = clean.rejected_observations(raw, [lake.SOURCE_FILE])
-        observations = clean.clean_observations(raw, [lake.SOURCE_FILE])
-        if skip_loaded:
-            rejects = without_files(rejects, recorded_files(spark, reject_path), lake.SOURCE_FILE)
-            observations = without_files(observations, recorded_files(spark, lake_path), lake.SOURCE_FILE)
-        rejects = rejects.select(*rejects.columns[:-1], *extra)
-        rejects.write.mode("append").options(**lake.writer_options(writer_options)).parquet(reject_path)
-        lake.append(lake.lake_rows(observations, extra), lake_path, writer_options)
-        if skip_loaded:
-            done = raw.select(F.col(lake.SOURCE_FILE).alias("file_path")).distinct()
-            done.write.mode("append").parquet(ledger_path(lake_path))
-    finally:
-        raw.unpersist()
+    # Parsed rows feed two writes, so they are stored once in the shared folder.
+    parsed = new_work_dir(spark, "parsed")
+    raw.write.parquet(parsed)
+    raw = spark.read.schema(raw.schema).parquet(parsed)
+    rejects = clean.rejected_observations(raw, [lake.SOURCE_FILE])
+    observations = clean.clean_observations(raw, [lake.SOURCE_FILE])
+    if skip_loaded:
+        rejects = without_files(rejects, recorded_files(spark, reject_path), lake.SOURCE_FILE)
+        observations = without_files(observations, recorded_files(spark, lake_path), lake.SOURCE_FILE)
+    rejects = rejects.select(*rejects.columns[:-1], *extra)
+    rejects.write.mode("append").options(**lake.writer_options(writer_options)).parquet(reject_path)
+    lake.append(lake.lake_rows(observations, extra), lake_path, writer_options)
+    if skip_loaded:
+        done = raw.select(F.col(lake.SOURCE_FILE).alias("file_path")).distinct()
+        done.write.mode("append").parquet(ledger_path(lake_path))
 
 
 def transform_files(files: DataFrame, lake_path: str, reject_path: str, strict: bool = False,
@@ -174,8 +172,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = get_or_create("emberlake-transform", args.master)
-    for key, value in _pairs(args.conf).items():
-        spark.conf.set(key, value)
+    apply_settings(spark, _pairs(args.conf))
     out = transform_observation_data(spark, args.landing, args.lake, args.rejects, args.strict,
                                      args.record_source or args.skip_loaded, args.skip_loaded,
                                      _pairs(args.writer_option))

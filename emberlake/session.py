@@ -34,6 +34,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Apply settings to a running session, connector options included.
+
+    Storage connectors read Hadoop's configuration.  Spark copies ``spark.hadoop.*`` keys into
+    it only at start; later it takes a session's keys as they are, so the prefix is dropped.
+    """
+    for key, value in settings.items():
+        spark.conf.set(key.removeprefix("spark.hadoop."), value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -171,14 +171,13 @@ def split_scan_rows(lines: DataFrame, headers: DataFrame, keep: list[str] | None
 
     Each line meets its file's header positions through a broadcast of one row per
     file (size-checked), so a large file is parsed by as many tasks as it has splits.
-    The header line is the first line of the split that starts the file.
+    The scan leaves out each file's first line only, so a repeated header line is data.
     """
     from emberlake.operators.bounded import broadcast_if_small
 
     positions = broadcast_if_small(header_positions(headers))
     joined = lines.join(positions, "file_path")
-    is_header = (F.col("block_start") == 0) & (F.col("line") == F.col("header"))
-    data = joined.where((F.col("line") != "") & ~is_header)
+    data = joined.where(F.col("line") != "")
     keep = keep or []
     located = ["file_path", "line"] if with_checks else []
     return parse_lines(data, keep=keep + [c for c in located if c not in keep], with_checks=with_checks)

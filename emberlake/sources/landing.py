@@ -102,14 +102,17 @@ def read_landed_lines(spark: SparkSession, root: str, glob: str = "*.csv",
 
     Reads every ``glob`` file under ``root``, or only the given ``files`` (URIs under
     ``root``).  Returns (lines, headers): lines has file_path, block_start (byte
-    offset of the split that read the line) and line; headers has file_path and
+    offset of the split that read the line) and line, without each file's first line,
+    which Spark drops wherever it splits the file; headers has file_path and
     header, one row per file, taken from the same file listing as the scan and
     checkpointed so the files' first lines are read once.
     """
+    # One column per line: the separator never occurs in text and nothing is quoted.
+    reader = spark.read.schema("value string").option("header", "true").option("sep", "\u0001").option("quote", "").option("escape", "")
     if files is None:
-        scan = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).text(root)
+        scan = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).csv(root)
     else:
-        scan = spark.read.text(files)
+        scan = reader.csv(files)
     lines = scan.select(
         relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
         F.col("_metadata.file_block_start").alias("block_start"),

@@ -6,10 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.paths import DEFAULT_ARCHIVE_BASE, archive_url, landing_path
-from emberlake.operators.bounded import require_at_most
-
-# Work lists are typed by hand; anything longer than this is not a work list.
-MAX_WORK_LIST_ENTRIES = 100_000
 
 
 def trim_space(c: Column | str) -> Column:
@@ -32,14 +28,11 @@ def pairs(years: DataFrame, countries: DataFrame, year_column: str = "year_entry
           country_column: str = "country_entry") -> DataFrame:
     """Every (year, country) pair of the two lists; year as int, country as typed.
 
-    Both lists are size-checked before the product is formed, so the result is
-    bounded by the product of two hand-typed lists and both sides are broadcast.
+    The product of the two lists is the work to do; Spark chooses how to form it.
     """
     y = entries(years, year_column).select(F.col(year_column).try_cast("int").alias("year"))
     c = entries(countries, country_column).select(F.col(country_column).alias("country"))
-    y = require_at_most(y, MAX_WORK_LIST_ENTRIES, "year work list")
-    c = require_at_most(c, MAX_WORK_LIST_ENTRIES, "country work list")
-    return F.broadcast(y).crossJoin(F.broadcast(c)).select("year", "country")
+    return y.crossJoin(c).select("year", "country")
 
 
 def manifest(years: DataFrame, countries: DataFrame, base: str = DEFAULT_ARCHIVE_BASE,

@@ -40,3 +40,24 @@ def test_split_scan_matches_whole_files(spark, sf001, tmp_dir):
         assert _rows(split_rej.select(*whole_rej.columns)) == _rows(whole_rej)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_repeated_header_line_is_kept_at_any_split(spark, tmp_dir):
+    from emberlake.schemas import CANONICAL_HEADER
+
+    # A made-up file whose header line is repeated first and later among its data.
+    line = "10.0,20.0,300.0,1.0,1.0,2021-02-03,0930,Terra,MODIS,80,6.1,290.0,5.0,D,0"
+    root, name = f"{tmp_dir}/landing", "country=Chad/modis_2021_Chad.csv"
+    os.makedirs(f"{root}/country=Chad")
+    text = "\n".join([CANONICAL_HEADER, CANONICAL_HEADER, *[line] * 200, CANONICAL_HEADER, line]) + "\n"
+    with open(f"{root}/{name}", "w") as file:
+        file.write(text)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("2048", "134217728"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            transform_landing(spark, root, f"{tmp_dir}/lake{size}", f"{tmp_dir}/rejects{size}")
+            assert spark.read.parquet(f"{tmp_dir}/lake{size}").count() == 201
+            assert spark.read.parquet(f"{tmp_dir}/rejects{size}").count() == 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
