@@ -8,6 +8,7 @@ files cost one comparison each and damage is located to the record.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from functools import reduce
 
@@ -39,7 +40,7 @@ def record_of(page_id: Column, url: Column, html: Column) -> Column:
 
 
 def write_archive(pages: DataFrame, path: str, files: int | None = None) -> None:
-    """Write ``pages`` (page_id long, url, html string) as WARC files in a new folder.
+    """Write ``pages`` (page_id long, url, html string) as gzipped WARC files in a new folder.
 
     Null texts are empty.  Pages are spread over ``files`` files by page_id, 5,000 or so in
     each unless stated, and ordered inside them, so equal pages give equal archives.
@@ -47,18 +48,18 @@ def write_archive(pages: DataFrame, path: str, files: int | None = None) -> None
     files = files or max(1, -(-pages.count() // FILE_RECORDS))
     record = record_of(F.col("page_id"), F.col("url"), F.col("html")).alias("value")
     (pages.repartition(files, "page_id").sortWithinPartitions("page_id", "url", "html").select(record)
-     .write.option("lineSep", "\n").text(path))
+     .write.option("lineSep", "\n").option("compression", "gzip").text(path))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of an archive: file (its number), offset, n_bytes, page_id and SHA-256.
+    """Every record of an archive: file (its number), offset when unzipped, n_bytes, page_id and SHA-256.
 
     Bytes that are no sound record, up to the next record's start, are one row without page_id.
     """
     def run(batches):
         for batch in batches:
             for name, content in zip(batch["file"].to_pylist(), batch["content"]):
-                rows = list(_records(content.as_buffer()))
+                rows = list(_records(gzip.decompress(content.as_buffer())))
                 yield pa.RecordBatch.from_arrays([
                     pa.array([name] * len(rows), pa.string()), *(pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
                     ["file", "offset", "n_bytes", "page_id", "digest"])
@@ -68,9 +69,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return files.select(number.alias("file"), "content").mapInArrow(run, RECORD_SCHEMA)
 
 
-def _records(content):
-    data = memoryview(content)
-    whole, at = content.to_pybytes(), 0
+def _records(whole: bytes):
+    data, at = memoryview(whole), 0
     while at < len(whole):
         end, page = _sound_record(whole, at)
         if end is None:
@@ -113,9 +113,11 @@ def hash_trees(records: DataFrame) -> DataFrame:
 def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
     """Locate the differences between two archives' records (from ``read_records``).
 
-    Returns one row per differing record: file, offset, page_id and finding: ``changed``
-    (another digest at that offset), ``missing`` or ``extra`` (a record starts there in one
-    replica only).  Equal archives give no rows.
+    Returns one row per differing page: file, offset (in the first archive that has it),
+    page_id and finding: ``changed`` (both have the page, with other bytes), ``missing`` or
+    ``extra`` (only the first or the second has it, or has more copies of it).  A lost record
+    shifts the offsets after it; records that only moved are not reported.  Bytes that are no
+    sound record have no page_id and count together per file.  Equal archives give no rows.
     """
     records, replica = checkpointed(records), checkpointed(replica)
     trees = checkpointed(hash_trees(records).withColumn("side", F.lit(0)).unionByName(hash_trees(replica).withColumn("side", F.lit(1))))
@@ -129,12 +131,14 @@ def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
         suspects = suspects.where((F.col("sides") < 2) | (F.col("a") != F.col("b"))).select("file", "node")
     suspects = checkpointed(suspects)
 
-    def in_doubt(side: DataFrame, name: str) -> DataFrame:
+    def in_doubt(side: DataFrame, sign: int) -> DataFrame:
         ranged = side.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(suspects, ["file", "node"], "left_semi")
-        return ranged.select("file", "offset", F.struct("page_id", "digest").alias(name))
-
-    both = in_doubt(records, "here").join(in_doubt(replica, "there"), ["file", "offset"], "full")
-    finding = (F.when(F.col("there").isNull(), "missing").when(F.col("here").isNull(), "extra")
-               .when(F.col("here.digest") != F.col("there.digest"), "changed"))
-    return both.withColumn("finding", finding).where("finding is not null").select(
-        "file", "offset", F.coalesce("here.page_id", "there.page_id").alias("page_id"), "finding")
+        return ranged.select("file", "offset", "page_id", "digest", F.lit(sign).alias("sign"))
+
+    records_in_doubt = in_doubt(records, 1).unionByName(in_doubt(replica, -1))
+    # Equal records cancel out wherever they stand.
+    uneven = records_in_doubt.groupBy("file", "page_id", "digest").agg(
+        F.sum("sign").alias("more"), F.min(F.struct((-F.col("sign")).alias("side"), "offset")).alias("at")).where("more != 0")
+    pages = uneven.groupBy("file", "page_id").agg(F.min("at").alias("at"), F.max("more").alias("most"), F.min("more").alias("least"))
+    finding = F.when(F.col("least") > 0, "missing").when(F.col("most") < 0, "extra").otherwise("changed")
+    return pages.select("file", "at.offset", "page_id", finding.alias("finding"))

@@ -136,5 +136,11 @@ def test_audit_locates_damage(spark, tmp_dir):
     assert a.count() == 401
     assert warc.audit_replicas(a, a).count() == 0
     assert [(r.page_id, r.finding) for r in warc.audit_replicas(a, b).collect()] == [(33, "changed")]
-    lost = warc.audit_replicas(a, c).orderBy("offset").first()
-    assert lost.page_id in (77, 78, 79, 80, 81, 82, 83, 84, 85, 86, 87, 88)
+    assert [(r.page_id, r.finding) for r in warc.audit_replicas(a, c).collect()] == [(77, "missing")]
+    assert [(r.page_id, r.finding) for r in warc.audit_replicas(c, a).collect()] == [(77, "extra")]
+
+
+def test_a_broken_frame_does_not_hide_later_records():
+    frame = b"WARC/1.1\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: %d\r\n\r\nbody\r\n\r\n"
+    found = list(warc._records(frame % (1, 4) + frame % (2, 9) + frame % (3, 4)))
+    assert [r[2] for r in found] == [1, None, 3]
