@@ -29,8 +29,8 @@ def prefix(bits: int | Column) -> Column:
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     """Assign every row of ``docs`` (doc_id long, text string) to a shard of at most ``limit`` bytes.
 
-    Returns one row per input row: doc_id, n_bytes (UTF-8, 0 for null), shard (the bits its
-    hashes start with), shard_bytes and oversized.  Rows equal in doc_id and text, and single
+    Returns one row per input row: doc_id, hash (of doc_id and text), n_bytes (UTF-8, 0 for
+    null), shard (the bits its hashes start with), shard_bytes and oversized.  Rows equal in doc_id and text, and single
     texts above the limit, cannot be parted by more bits: such a shard holds nothing else and
     is marked oversized.  Only sizes per hash prefix are shuffled and kept, never texts.
     """
@@ -60,11 +60,11 @@ def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     depths = sorted(r["bits"] for r in directory.select("bits").distinct().collect())
     keys = F.explode(F.array(*[F.struct(F.lit(d).alias("bits"), prefix(d).alias("bucket")) for d in depths])) if depths else None
     if keys is None:
-        return sized.select("doc_id", "n_bytes", F.lit("").alias("shard"), F.lit(0).cast("long").alias("shard_bytes"), F.lit(False).alias("oversized"))
-    placed = sized.select("doc_id", "n_bytes", "hash", keys.alias("key")).select("doc_id", "n_bytes", "key.*")
+        return sized.select("doc_id", "hash", "n_bytes", F.lit("").alias("shard"), F.lit(0).cast("long").alias("shard_bytes"), F.lit(False).alias("oversized"))
+    placed = sized.select("doc_id", "n_bytes", "hash", keys.alias("key")).select("doc_id", "hash", "n_bytes", "key.*")
     shard = F.when(F.col("bits") > 0, F.lpad(F.expr("bin(bucket)"), F.col("bits"), F.lit("0"))).otherwise(F.lit(""))
     return placed.join(directory, ["bits", "bucket"]).select(
-        "doc_id", "n_bytes", shard.alias("shard"), "shard_bytes", (F.col("shard_bytes") > limit).alias("oversized"))
+        "doc_id", "hash", "n_bytes", shard.alias("shard"), "shard_bytes", (F.col("shard_bytes") > limit).alias("oversized"))
 
 
 def _shortest(final: DataFrame, depth: int, deepest: int) -> DataFrame:
@@ -79,7 +79,11 @@ def _shortest(final: DataFrame, depth: int, deepest: int) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
-    """Write ``docs`` as Parquet with one folder ``shard=<bits>`` per shard."""
-    places = assign_shards(docs, limit).select(F.col("doc_id").alias("_id"), F.concat(F.lit("b"), "shard").alias("shard")).distinct()
-    joined = docs.drop("shard").join(places, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
-    joined.repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write ``docs`` as Parquet with one folder ``shard=b<bits>`` per shard.
+
+    A column of docs named shard is replaced by the new one.  A shard that many tasks fill is
+    written as several files.
+    """
+    places = assign_shards(docs, limit).select(F.col("hash").alias("_hash"), F.concat(F.lit("b"), "shard").alias("_shard")).distinct()
+    joined = docs.join(places, F.xxhash64("doc_id", "text") == F.col("_hash")).drop("_hash", "shard").withColumnRenamed("_shard", "shard")
+    joined.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
