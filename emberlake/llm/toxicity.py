@@ -1,13 +1,15 @@
 """Toxicity scores from gradient-boosted trees over dense text features.
 
-The features are rates, so long and short texts compare: insults from a fixed and a learned
-word list, insults close to a second person, capitals, punctuation and disguised spellings.
+The features are rates, so long and short texts compare: insults from a fixed word list,
+words with a learned beginning (insults inflect), insults close to a second person, capitals, punctuation and disguised spellings.
 The trees' output is mapped to a probability by isotonic regression on rows they did not see.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,14 @@ from emberlake.session import checkpointed, parallelism
 
 # Labelled rows used for learning: the lexicon, the trees and the calibration take a third each.
 SAMPLE_ROWS = 24_000
-# The learned word list: its size, and the toxic documents and log odds that a word needs.
-LEARNED_WORDS = 200
-LEAST_DOCUMENTS = 8
-LEAST_LOG_ODDS = 3.0
+# The learned list of word beginnings: its size, their letters, and the toxic documents and
+# log odds that one needs.
+LEARNED_STEMS = 200
+SHORTEST_STEM, LONGEST_STEM = 4, 7
+LEAST_DOCUMENTS = 5
+LEAST_LOG_ODDS = 2.0
+# Words whose look-up a task remembers.
+REMEMBERED_WORDS = 200_000
 THRESHOLD = 0.3
 NEAR_WORDS = 5
 
@@ -45,12 +51,19 @@ FEATURES = ["insults", "learned", "insult_count", "learned_count", "addressed",
             "digits", "disguised", "disguised_insults", "words"]
 
 
-def features_of(text: str, learned: frozenset[str]) -> list[float]:
-    """The features of one text, in the order of FEATURES."""
+def stem_matcher(stems: list[str]) -> Callable[[str], bool]:
+    """A function that tells whether a word begins with one of ``stems``."""
+    listed = frozenset(stems)
+    sizes = sorted({len(s) for s in stems})
+    return lru_cache(REMEMBERED_WORDS)(lambda word: any(word[:n] in listed for n in sizes))
+
+
+def features_of(text: str, learned: Callable[[str], bool]) -> list[float]:
+    """The features of one text, in the order of FEATURES; ``learned`` marks learned words."""
     words = WORDS.findall(text.lower())
     total = len(words) or 1
     insults = [i for i, w in enumerate(words) if w in _INSULTS]
-    known = sum(w in learned for w in words) if learned else 0
+    known = sum(map(learned, words))
     persons = np.array([i for i, w in enumerate(words) if w in _PERSONS])
     addressed = 0
     if len(persons) and insults:
@@ -60,7 +73,7 @@ def features_of(text: str, learned: frozenset[str]) -> list[float]:
     letters = counts[65:91].sum() + counts[97:123].sum() or 1
     length = len(text) or 1
     disguised = DISGUISED.findall(text)
-    revealed = sum(_reveal(w) in _INSULTS or _reveal(w) in learned for w in disguised)
+    revealed = sum(w in _INSULTS or learned(w) for w in map(_reveal, disguised))
     return [len(insults) / total, known / total, len(insults), known, addressed / total, len(persons) / total, counts[65:91].sum() / letters,
             counts[33] / length, (counts[33:48].sum() + counts[58:65].sum()) / length, counts[48:58].sum() / length,
             len(disguised) / total, revealed / total, float(np.log1p(total))]
@@ -75,11 +88,10 @@ def _reveal(word: str) -> str:
 
 def with_features(docs: DataFrame, learned: list[str], keep: list[str]) -> DataFrame:
     """The columns ``keep`` (longs) and the features of each row's text; a null text is empty."""
-    listed = frozenset(learned)
-
     def run(batches):
+        matches = stem_matcher(learned)
         for batch in batches:
-            rows = [features_of(text.as_py() or "", listed) for text in batch["text"]]
+            rows = [features_of(text.as_py() or "", matches) for text in batch["text"]]
             columns = np.array(rows, np.float64).reshape(-1, len(FEATURES)).T
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), *map(pa.array, columns)], [*keep, *FEATURES])
 
@@ -87,22 +99,29 @@ def with_features(docs: DataFrame, learned: list[str], keep: list[str]) -> DataF
     return docs.select(*(F.col(c).cast("long") for c in keep), "text").mapInArrow(run, schema)
 
 
-def learn_words(sample: DataFrame) -> list[str]:
-    """Words of toxic documents that hardly occur in others, from all rows of ``sample``."""
-    words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")
+def learn_stems(sample: DataFrame) -> list[str]:
+    """Word beginnings of toxic documents that hardly occur in others, from all rows of ``sample``.
+
+    Each is the shortest that sets toxic documents apart, so it covers all forms of a word.
+    """
+    stems = f"flatten(transform(split(lower(text), '[^\\\\p{{L}}]+'), w -> transform(sequence({SHORTEST_STEM}, {LONGEST_STEM}), n -> left(w, n))))"
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    counts = sample.select("toxic", words).where("word != ''").groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c"))
+    counts = (sample.select("toxic", F.explode(F.array_distinct(F.expr(stems))).alias("stem")).where("stem != ''").groupBy("stem")
+              .agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c")))
     odds = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1))
-    strong = counts.where((F.col("t") >= LEAST_DOCUMENTS) & (odds >= LEAST_LOG_ODDS))
-    return sorted(r["word"] for r in strong.orderBy(F.desc(odds), "word").limit(LEARNED_WORDS).collect())
+    strong = checkpointed(counts.where((F.col("t") >= LEAST_DOCUMENTS) & (odds >= LEAST_LOG_ODDS)))
+    shorter = F.explode(F.expr("transform(sequence(0, length(stem) - 1), n -> left(stem, n))")).alias("shorter")
+    longer = strong.select(F.col("stem").alias("longer"), shorter).join(strong.select(F.col("stem").alias("shorter")), "shorter").select("longer")
+    shortest = strong.join(longer, F.col("stem") == F.col("longer"), "left_anti")
+    return sorted(r["stem"] for r in shortest.orderBy(F.desc("t"), "stem").limit(LEARNED_STEMS).collect())
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict:
     """Fit the scorer on ``docs`` (doc_id long, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     Learns from at most ``sample_rows`` labelled rows, spread evenly by a hash of doc_id.
-    Returns the learned words, the trees and the calibration; without two classes of labels
+    Returns the learned word beginnings, the trees and the calibration; without two classes of labels
     to learn from, a constant score.
     """
     mark = F.xxhash64(F.col("doc_id"), F.lit("toxicity sample"))
@@ -111,19 +130,19 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # At most sample_rows ids and labels are broadcast.
     sample = checkpointed(texts.join(F.broadcast(chosen), "doc_id").withColumn("fold", F.pmod("mark", F.lit(3))))
-    learned = learn_words(sample.where("fold = 0"))
+    learned = learn_stems(sample.where("fold = 0"))
     table = checkpointed(with_features(sample.where("fold > 0"), learned, ["doc_id", "toxic", "fold"]).repartition(parallelism(docs.sparkSession), "doc_id"))
     classes = {(r["fold"], r["toxic"]) for r in table.select("fold", "toxic").distinct().collect()}
     if len(classes) < 4:
         share = sample.agg(F.avg("toxic")).first()[0]
-        return {"words": learned, "constant": float(share or 0.0)}
+        return {"stems": learned, "constant": float(share or 0.0)}
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     trees = GBTClassifier(featuresCol="features", labelCol="toxic", maxIter=15, maxDepth=3, stepSize=0.3, seed=7)
     fitted = trees.fit(assembler.transform(table.where("fold = 1")))
     model = PipelineModel(stages=[assembler, fitted])
     raw = model.transform(table.where("fold = 2")).select(vector_to_array("probability")[1].alias("raw"), F.col("toxic").cast("double"))
     calibration = IsotonicRegression(featuresCol="raw", labelCol="toxic", predictionCol="score").fit(raw)
-    return {"words": learned, "trees": model, "calibration": calibration}
+    return {"stems": learned, "trees": model, "calibration": calibration}
 
 
 def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
@@ -132,7 +151,7 @@ def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
     Returns doc_id, score (the calibrated probability of being toxic) and predicted (1 from a
     score of 0.3 on).  Null and empty texts are scored by their features, all zero.
     """
-    table = with_features(docs, model["words"], ["doc_id"])
+    table = with_features(docs, model["stems"], ["doc_id"])
     if "constant" in model:
         scored = table.select("doc_id", F.lit(model["constant"]).alias("score"))
     else:
