@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["detections", "raw_files", "country_lookup", "work_years", "work_countries"]
+TABLES = ["detections", "season_detections", "raw_files", "country_lookup", "work_years", "work_countries"]
 
 
 def duckdb_result(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

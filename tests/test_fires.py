@@ -3,6 +3,7 @@
 import datetime as dt
 
 from emberlake.plans.fires import longest_burn_runs
+from emberlake.plans.hotspots import fires_near_static_sources
 
 
 def test_longest_burn_runs_by_hand(spark, tmp_dir):
@@ -23,3 +24,14 @@ def test_connector_settings_reach_hadoop(spark):
     apply_settings(spark, {"spark.hadoop.fs.example.option": "on"})
     hadoop = spark._jsparkSession.sessionState().newHadoopConf()
     assert hadoop.get("fs.example.option") == "on"
+
+
+def test_a_source_counts_across_the_180th_meridian_and_at_the_pole(spark, tmp_dir):
+    # Made-up detections: two fires beside a source, one at the same place twice, one 2 km away.
+    rows = [(10.0, 179.999, 0), (10.0, 179.999, 0), (10.018, 180.0, 0), (10.0, -179.999, 1), (10.0, -179.999, 1), (89.9999, 0.0, 0), (89.9999, 180.0, 2), (None, 0.0, 0)]
+    frame = spark.createDataFrame(rows, "latitude double, longitude double, type int").selectExpr(
+        "latitude", "longitude", "300D brightness", "1D scan", "1D track", "date'2020-05-01' acq_date", "900 acq_time", "'Terra' satellite", "'MODIS' instrument",
+        "80 confidence", "6.1D version", "290D bright_t31", "5D frp", "'D' daynight", "type", "'Chad' country")
+    frame.write.parquet(f"{tmp_dir}/season_detections.parquet")
+    assert list(map(tuple, fires_near_static_sources(spark, tmp_dir).collect())) == [("Chad", 2020, 4, 3, 0.75)]
+    assert fires_near_static_sources(spark, tmp_dir, near_km=3.0).first().near_fires == 4

@@ -2,10 +2,10 @@
 
 import pytest
 
-from emberlake.plans import checks, lakes, landing, pipelines, reports
+from emberlake.plans import checks, hotspots, lakes, landing, pipelines, reports
 from oracle import diff
 
-MODULES = [reports, checks, lakes, landing, pipelines]
+MODULES = [reports, checks, hotspots, lakes, landing, pipelines]
 
 
 def _cases():
@@ -32,7 +32,8 @@ def test_matches_expected_result_sql(spark, sf001, query, sql):
 
 @pytest.mark.parametrize("query,sql", [c for c in CASES if c.id in (
     "yearly_profile", "data_quality_report", "corrupt_csv_rows", "landing_file_quality", "coverage_gaps",
-    "fact_year_refresh", "country_names", "intensity_quantiles", "transform_observation_data")])
+    "fact_year_refresh", "country_names", "intensity_quantiles", "transform_observation_data",
+    "significant_hotspots", "fires_near_static_sources")])
 def test_matches_expected_result_sql_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert diff(query(spark, odd), odd, sql) is None
