@@ -2,10 +2,10 @@
 
 import pytest
 
-from emberlake.plans import checks, hotspots, lakes, landing, pipelines, reports
+from emberlake.plans import checks, hotspots, lakes, landing, pipelines, redeliver, reports
 from oracle import diff
 
-MODULES = [reports, checks, hotspots, lakes, landing, pipelines]
+MODULES = [reports, checks, hotspots, lakes, landing, pipelines, redeliver]
 
 
 def _cases():
