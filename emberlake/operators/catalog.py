@@ -34,8 +34,8 @@ def qualified(name: str, namespace: str | None) -> str:
 
 
 def register_external_table(spark: SparkSession, path: str, name: str = EXTERNAL_TABLE,
-                            namespace: str | None = None, replace: bool = False) -> str:
-    """Register the Parquet folder at ``path`` as an unmanaged table; no data is copied.
+                            namespace: str | None = None, replace: bool = False, fmt: str = "parquet") -> str:
+    """Register the folder at ``path``, in format ``fmt``, as an unmanaged table; no data is copied.
 
     Partition columns are discovered from the folder names and their partitions are
     recovered; call ``recover_partitions`` again after each append.
@@ -48,7 +48,7 @@ def register_external_table(spark: SparkSession, path: str, name: str = EXTERNAL
         if not replace:
             raise TableExists(f"table {full} already exists")
         spark.sql(f"DROP TABLE {full}")
-    spark.catalog.createTable(full, path=path, source="parquet")
+    spark.catalog.createTable(full, path=path, source=fmt)
     recover_partitions(spark, full)
     return full
 

@@ -68,10 +68,10 @@ def append(rows: DataFrame, path: str, options: Mapping[str, str] | None = None,
     )
 
 
-def read(spark: SparkSession, path: str, as_of: int | None = None) -> DataFrame:
-    """Read the lake; with ``as_of``, only rows of loads up to that load number."""
+def read(spark: SparkSession, path: str, as_of: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Read the lake in its format; with ``as_of``, only rows of loads up to that load number."""
     configure(spark)
-    df = spark.read.parquet(path)
+    df = spark.read.format(fmt).load(path)
     if as_of is not None:
         if LOAD_ID not in df.columns:
             raise ValueError("this lake has no load numbers")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from emberlake.functions.labels import VEGETATION_FIRE, country_name, type_label
 from emberlake.operators.clean import clean_observations
+from emberlake.operators.components import connected_components
 from emberlake.plans.tables import read_table
+from emberlake.session import checkpointed
 
 
 def _longest_runs(days: DataFrame) -> DataFrame:
@@ -38,3 +40,76 @@ def longest_burn_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     every = _longest_runs(days).withColumnsRenamed({"days": "longest_run_days", "start": "run_start"})
     fires = _longest_runs(days.where("fire")).select("country", "acq_year", F.col("days").alias("fire_run_days"))
     return every.join(fires, ["country", "acq_year"], "left").fillna(0, ["fire_run_days"])
+
+
+# A cell and day packed into one number: day, then row, then column, 21 bits each, so numbers
+# sort by day first and a neighbour is a fixed step away.  Room for coordinates to 10,000 degrees.
+_FIELD = 1 << 21
+_HALF = _FIELD >> 1
+# Steps to the later half of the 26 neighbours of a cell and day; the other half link back.
+_STEPS = [step for step in ((day * _FIELD + row) * _FIELD + column for day in (-1, 0, 1) for row in (-1, 0, 1) for column in (-1, 0, 1)) if step > 0]
+
+
+def fire_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fire events: vegetation-fire detections joined over touching 0.01-degree cells and successive days.
+
+    Detections are first reduced to one row per cell, day and country.  Each cell and day then
+    looks up its neighbours by their packed number, an equality join whose size grows with the
+    burnt cells and never with the pairs in an event.  An event's smallest number is its first
+    day and the least cell of that day.
+    """
+    rows = clean_observations(read_table(spark, tables_dir, "season_detections"))
+    rows = rows.where((F.col("type") == 0) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    place = (F.unix_date(F.to_date("acq_timestamp")).cast("long") * _FIELD + F.floor(F.col("latitude") * 100) + _HALF) * _FIELD \
+        + F.floor(F.col("longitude") * 100) + _HALF
+    burnt = checkpointed(rows.groupBy(place.alias("place"), country_name("country").alias("country")).agg(
+        F.count(F.lit(1)).alias("detections"), F.max("brightness").alias("max_kelvin")))
+    places = burnt.select("place").distinct()
+    later = places.select(F.col("place").alias("a"), F.explode(F.array(*[F.col("place") + step for step in _STEPS])).alias("b"))
+    components = connected_components(later.join(places, F.col("b") == F.col("place"), "left_semi"))
+    members = burnt.join(components, F.col("place") == F.col("node"), "left").withColumn("event", F.coalesce("component", "place"))
+    main_country = members.groupBy("event", "country").agg(F.sum("detections").alias("n")).groupBy("event").agg(
+        F.min(F.struct((-F.col("n")).alias("fewer"), "country"))["country"].alias("country"))
+    events = members.groupBy("event").agg(
+        F.max(F.shiftright("place", 42)).cast("int").alias("last"), F.count_distinct(F.col("place").bitwiseAND(_FIELD * _FIELD - 1)).alias("cells"),
+        F.sum("detections").alias("detections"), F.max("max_kelvin").alias("max_kelvin"))
+    first = F.shiftright("event", 42).cast("int")
+    return events.join(main_country, "event").select(
+        F.date_from_unix_date(first).alias("first_day"),
+        (F.shiftright("event", 21).bitwiseAND(_FIELD - 1) - _HALF).alias("cell_lat"),
+        (F.col("event").bitwiseAND(_FIELD - 1) - _HALF).alias("cell_lon"),
+        F.date_from_unix_date("last").alias("last_day"), (F.col("last") - first + 1).alias("duration_days"),
+        "cells", "detections", "max_kelvin", "country")
+
+
+# Expected-result SQL (DuckDB) over the tables registered as views under their own names.
+FIRE_EVENTS_SQL = """
+WITH RECURSIVE kept AS (
+    SELECT CAST(floor(latitude * 100) AS BIGINT) AS cell_lat, CAST(floor(longitude * 100) AS BIGINT) AS cell_lon,
+           CAST(acq_date AS DATE) AS day, brightness,
+           CASE country WHEN 'United_States' THEN 'United States' WHEN 'Russian_Federation' THEN 'Russia' ELSE country END AS country
+    FROM season_detections
+    WHERE acq_date IS NOT NULL AND acq_time BETWEEN 0 AND 2359 AND acq_time % 100 <= 59
+      AND type = 0 AND latitude IS NOT NULL AND longitude IS NOT NULL),
+nodes AS MATERIALIZED (
+    SELECT *, row_number() OVER (ORDER BY day, cell_lat, cell_lon) AS id
+    FROM (SELECT DISTINCT day, cell_lat, cell_lon FROM kept)),
+links AS MATERIALIZED (
+    SELECT a.id AS a, b.id AS b
+    FROM nodes a, range(-1, 2) x(dx), range(-1, 2) y(dy), range(-1, 2) t(dt), nodes b
+    WHERE b.cell_lat = a.cell_lat + dx AND b.cell_lon = a.cell_lon + dy AND b.day = a.day + CAST(dt AS INTEGER)),
+reach(id, event) USING KEY (id) AS (
+    SELECT id, id FROM nodes
+    UNION SELECT l.b, min(r.event) FROM reach r JOIN links l ON l.a = r.id JOIN recurring.reach known ON known.id = l.b
+    WHERE r.event < known.event GROUP BY l.b),
+members AS (
+    SELECT k.*, e.event
+    FROM kept k JOIN nodes n USING (day, cell_lat, cell_lon) JOIN reach e ON e.id = n.id),
+countries AS (
+    SELECT event, country FROM members GROUP BY event, country
+    QUALIFY row_number() OVER (PARTITION BY event ORDER BY count(*) DESC, country) = 1)
+SELECT f.day AS first_day, f.cell_lat, f.cell_lon, max(m.day) AS last_day, CAST(max(m.day) - f.day + 1 AS INTEGER) AS duration_days,
+       count(DISTINCT (m.cell_lat, m.cell_lon)) AS cells, count(*) AS detections, max(m.brightness) AS max_kelvin, c.country
+FROM members m JOIN nodes f ON f.id = m.event JOIN countries c ON c.event = m.event
+GROUP BY f.day, f.cell_lat, f.cell_lon, c.country
+"""

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberlake.operators import catalog, lake
+from emberlake.operators.layout import DEFAULT_YEAR_RANGES, YearRanges
 from emberlake.plans import models as model_builds
+from emberlake.plans.lakes import write_lake
 from emberlake.plans.landing import PARSED_LINES_CTES
-from emberlake.plans.tables import country_lookup, raw_files
+from emberlake.plans.tables import FACT_CTES, country_lookup, raw_files
 from emberlake.plans.transform import transform_files
 from emberlake.schemas import FACT_COLUMNS, LAKE_COLUMNS
 from emberlake.session import apply_settings, new_work_dir
@@ -96,3 +98,19 @@ SAFE_RERUN_TRANSFORM_SQL = LANDED_LAKE_CTES + "SELECT * FROM landed_lake"
 RAW_TO_FACT_SQL = LANDED_LAKE_CTES + """
 SELECT s.*, l.location, l.land_area_km2 FROM landed_staging s JOIN country_lookup l ON s.country = l.location
 """
+
+
+def build_warehouse(spark: SparkSession, tables_dir: str, namespace: str = "emberlake_warehouse",
+                    ranges: YearRanges = DEFAULT_YEAR_RANGES) -> DataFrame:
+    """All reporting models from the lake's named table, with a report of each model's rows."""
+    source = catalog.register_external_table(spark, write_lake(spark, tables_dir, "lake-warehouse"), catalog.EXTERNAL_TABLE, namespace, replace=True)
+    return model_builds.build_models(spark, spark.table(source), country_lookup(spark, tables_dir), new_work_dir(spark, "dimension"),
+                                     new_work_dir(spark, "fact"), ranges, namespace)
+
+
+BUILD_WAREHOUSE_SQL = FACT_CTES + """
+SELECT 'stg_observation_data' AS model, 'view' AS kind, count(*) AS row_count, CAST(NULL AS BIGINT) AS partitions FROM staging
+UNION ALL SELECT 'population_density', 'table', count(*), NULL FROM country_lookup
+UNION ALL SELECT 'fact_observations', 'table', count(*),
+    count(DISTINCT CASE WHEN acq_year >= 2000 AND acq_year < 2023 THEN acq_year ELSE -1 END) FROM fact
+"""

@@ -27,9 +27,10 @@ from emberlake.session import apply_settings, checkpointed, configure, get_or_cr
 from emberlake.sources import csv_text, landing
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether ``path`` holds a table with data files."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(fmt).load(path).schema
     except Exception as err:
         if any(s in str(err) for s in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "does not exist")):
             return False
@@ -37,15 +38,15 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def recorded_files(spark: SparkSession, path: str, column: str = "source_file") -> DataFrame | None:
+def recorded_files(spark: SparkSession, path: str, column: str = "source_file", fmt: str = "parquet") -> DataFrame | None:
     """Distinct file paths recorded in ``column`` of the table at ``path`` (None when absent).
 
     One column of the table is read (pruned at the scan), reduced to one row per file
     and checkpointed, so its size check and its broadcast read the small result.
     """
-    if not _table_exists(spark, path):
+    if not table_exists(spark, path, fmt):
         return None
-    table = spark.read.parquet(path)
+    table = spark.read.format(fmt).load(path)
     if column not in table.columns:
         raise ValueError(f"the table at {path} does not record source files")
     return checkpointed(table.select(F.col(column).alias("_recorded")).distinct())
@@ -71,9 +72,11 @@ def unloaded_files(files: DataFrame, lake_path: str) -> DataFrame:
 
 def transform_rows(raw: DataFrame, lake_path: str, reject_path: str, strict: bool = False,
                    record_source: bool = False, writer_options: Mapping[str, str] | None = None,
-                   skip_loaded: bool = False) -> None:
+                   skip_loaded: bool = False, fmt: str = "parquet", rebalance: bool = True) -> None:
     """Write parsed raw rows (with ``source_file``) to the lake and the reject table.
 
+    ``fmt`` is the lake's table format; ``rebalance`` groups rows by month before the write.
+
     With ``skip_loaded`` each output only receives rows of files it does not hold yet,
     and the files are then added to the ledger of completed files.  A run that stops
     between the writes is therefore completed by the next run without repeating rows,
@@ -91,10 +94,10 @@ def transform_rows(raw: DataFrame, lake_path: str, reject_path: str, strict: boo
     observations = clean.clean_observations(raw, [lake.SOURCE_FILE])
     if skip_loaded:
         rejects = without_files(rejects, recorded_files(spark, reject_path), lake.SOURCE_FILE)
-        observations = without_files(observations, recorded_files(spark, lake_path), lake.SOURCE_FILE)
+        observations = without_files(observations, recorded_files(spark, lake_path, fmt=fmt), lake.SOURCE_FILE)
     rejects = rejects.select(*rejects.columns[:-1], *extra)
     rejects.write.mode("append").options(**lake.writer_options(writer_options)).parquet(reject_path)
-    lake.append(lake.lake_rows(observations, extra), lake_path, writer_options)
+    lake.append(lake.lake_rows(observations, extra), lake_path, writer_options, rebalance=rebalance, fmt=fmt)
     if skip_loaded:
         done = raw.select(F.col(lake.SOURCE_FILE).alias("file_path")).distinct()
         done.write.mode("append").parquet(ledger_path(lake_path))
@@ -102,7 +105,7 @@ def transform_rows(raw: DataFrame, lake_path: str, reject_path: str, strict: boo
 
 def transform_files(files: DataFrame, lake_path: str, reject_path: str, strict: bool = False,
                     record_source: bool = False, skip_loaded: bool = False,
-                    writer_options: Mapping[str, str] | None = None) -> None:
+                    writer_options: Mapping[str, str] | None = None, fmt: str = "parquet", rebalance: bool = True) -> None:
     """Clean landed files given as rows of (file_path, content) into the lake and reject table.
 
     This is the form for a table of landed files or a stream of whole files.  With
@@ -117,12 +120,13 @@ def transform_files(files: DataFrame, lake_path: str, reject_path: str, strict:
     if strict:
         corrupt_lines(files, strict=True).limit(1).collect()
     raw = csv_text.scan_files(files, keep=["file_path"]).withColumnRenamed("file_path", lake.SOURCE_FILE)
-    transform_rows(raw, lake_path, reject_path, strict, record_source or skip_loaded, writer_options, skip_loaded)
+    transform_rows(raw, lake_path, reject_path, strict, record_source or skip_loaded, writer_options, skip_loaded, fmt, rebalance)
 
 
 def transform_landing(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str,
                       strict: bool = False, record_source: bool = False, skip_loaded: bool = False,
-                      writer_options: Mapping[str, str] | None = None, files: list[str] | None = None) -> None:
+                      writer_options: Mapping[str, str] | None = None, files: list[str] | None = None,
+                      fmt: str = "parquet", rebalance: bool = True) -> None:
     """Clean a landing folder (or the listed ``files`` in it) into the lake.
 
     Lines are scanned in splits, so a large file is parsed by many tasks; each file's
@@ -138,16 +142,17 @@ def transform_landing(spark: SparkSession, landing_root: str, lake_path: str, re
         message = F.concat(F.lit("corrupt line in "), F.col("file_path"), F.lit(": "), F.col("line"))
         raw = raw.where(F.when(F.col("corrupt"), F.raise_error(message)).isNull())
     raw = raw.withColumnRenamed("file_path", lake.SOURCE_FILE)
-    transform_rows(raw, lake_path, reject_path, strict, record_source or skip_loaded, writer_options, skip_loaded)
+    transform_rows(raw, lake_path, reject_path, strict, record_source or skip_loaded, writer_options, skip_loaded, fmt, rebalance)
 
 
 def transform_observation_data(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str,
                                strict: bool = False, record_source: bool = False, skip_loaded: bool = False,
-                               writer_options: Mapping[str, str] | None = None) -> DataFrame:
+                               writer_options: Mapping[str, str] | None = None, fmt: str = "parquet",
+                               rebalance: bool = True) -> DataFrame:
     """Run the transform over a landing folder and return the lake as read back."""
     transform_landing(spark, landing_root, lake_path, reject_path, strict, record_source, skip_loaded,
-                      writer_options)
-    return lake.read(spark, lake_path)
+                      writer_options, fmt=fmt, rebalance=rebalance)
+    return lake.read(spark, lake_path, fmt=fmt)
 
 
 def _pairs(values: list[str]) -> dict[str, str]:
@@ -166,6 +171,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--strict", action="store_true", help="refuse corrupt lines and rule violations")
     parser.add_argument("--record-source", action="store_true", help="store the source file with each row")
     parser.add_argument("--skip-loaded", action="store_true", help="skip files already in the lake")
+    parser.add_argument("--format", default="parquet", help="table format of the lake, such as parquet or orc")
+    parser.add_argument("--no-rebalance", action="store_true", help="write rows as they come, not grouped by month")
     parser.add_argument("--writer-option", action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE",
                         help="runtime setting, such as a spark.hadoop.* connector option")
@@ -175,7 +182,7 @@ def main(argv: list[str] | None = None) -> int:
     apply_settings(spark, _pairs(args.conf))
     out = transform_observation_data(spark, args.landing, args.lake, args.rejects, args.strict,
                                      args.record_source or args.skip_loaded, args.skip_loaded,
-                                     _pairs(args.writer_option))
+                                     _pairs(args.writer_option), args.format, not args.no_rebalance)
     print(f"lake {args.lake}: {out.count()} rows")
     return 0
 

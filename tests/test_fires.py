@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from emberlake.plans.fires import longest_burn_runs
+from emberlake.plans.fires import fire_events, longest_burn_runs
 from emberlake.plans.hotspots import fires_near_static_sources
 
 
@@ -35,3 +35,19 @@ def test_a_source_counts_across_the_180th_meridian_and_at_the_pole(spark, tmp_di
     frame.write.parquet(f"{tmp_dir}/season_detections.parquet")
     assert list(map(tuple, fires_near_static_sources(spark, tmp_dir).collect())) == [("Chad", 2020, 4, 3, 0.75)]
     assert fires_near_static_sources(spark, tmp_dir, near_km=3.0).first().near_fires == 4
+
+
+def test_fire_events_by_hand(spark, tmp_dir):
+    # Made-up detections: a chain over a corner and New Year, its end in another country; the same place two days later; another type.
+    rows = [("2020-12-31", -10.001, 20.0, 0, "Chad", 310.0), ("2021-01-01", 10.0, 20.0, 0, "Niger", 300.0),
+            ("2020-12-30", 9.995, 19.995, 0, "Chad", None), ("2020-12-31", 10.005, 20.005, 0, "Chad", 320.0), ("2020-12-31", 10.005, 20.005, 0, "Niger", 320.0),
+            ("2021-01-03", 10.0, 20.0, 0, "Chad", 300.0), ("2021-01-02", 10.0, 20.0, 2, "Chad", 300.0)]
+    frame = spark.createDataFrame(rows, "day string, latitude double, longitude double, type int, country string, brightness double").selectExpr(
+        "latitude", "longitude", "brightness", "1D scan", "1D track", "date(day) acq_date", "900 acq_time", "'Terra' satellite", "'MODIS' instrument",
+        "80 confidence", "6.1D version", "290D bright_t31", "5D frp", "'D' daynight", "type", "country")
+    frame.write.parquet(f"{tmp_dir}/season_detections.parquet")
+    day = dt.date.fromisoformat
+    assert sorted(map(tuple, fire_events(spark, tmp_dir).collect())) == [
+        (day("2020-12-30"), 999, 1999, day("2021-01-01"), 3, 2, 4, 320.0, "Chad"),
+        (day("2020-12-31"), -1001, 2000, day("2020-12-31"), 1, 1, 1, 310.0, "Chad"),
+        (day("2021-01-03"), 1000, 2000, day("2021-01-03"), 1, 1, 1, 300.0, "Chad")]
