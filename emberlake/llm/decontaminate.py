@@ -1,11 +1,10 @@
 """Benchmark passages in documents, found despite edits.
 
-Edits shift words, so positions cannot be compared directly.  A random walk reads a window of
-words and at each step stays or moves on, as a random bit for that word and step says.  Two
-windows a few edits apart soon walk in step again and then read the same words, so their
-edit distance becomes a Hamming distance between walks.  Each of several keys samples some
-steps of the walk; windows that share a key are candidates, and the exact edit distance
-between the benchmark item and the document's words decides.
+Edits shift words, so positions cannot be compared directly.  But k edits cut an item of n words
+into at most k + 1 parts that keep n - k words together, so one part of at least
+(n - k) / (k + 1) words stands unedited in the document.  Runs of that many words, two to four
+for all lengths of items, are looked up; so every edited copy within the allowed share is a
+candidate, and the exact edit distance between the item and the document's words decides.
 """
 
 from __future__ import annotations
@@ -20,11 +19,8 @@ from pyspark.sql import functions as F
 EDIT_SHARE = 0.2
 # Items with fewer words are no evidence and match nothing.
 LEAST_WORDS = 5
-# The window is as long as the shortest item, within this bound; longer items have many.
-LONGEST_WINDOW = 12
-# Keys per window and walk steps per key.
-KEYS, SAMPLED_STEPS = 8, 5
-BLOCK_WORDS = 1 << 16
+# Words compared at a time when candidates are weeded out.
+BLOCK_WORDS = 1 << 20
 # Items compared in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 
@@ -69,31 +65,28 @@ _RANDOM = np.random.default_rng(20)
 _BYTE_HASH = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _POWERS = _RANDOM.integers(1, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-_STEP_MIX = _RANDOM.integers(1, 2**63, LONGEST_WINDOW, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def window_keys(words: np.ndarray, window: int) -> np.ndarray:
-    """KEYS sampled keys of the walk from every word; rows are keys, columns first words.
+def allowed_edits(size: int) -> int:
+    """The word edits allowed in an item of ``size`` words."""
+    return int(size * EDIT_SHARE)
 
-    A walk has as many steps as the window has words, so it never leaves the window, and an
-    unedited item always shares its keys.
-    """
-    steps = window
-    chooser = np.random.default_rng(window)
-    samples = [set(chooser.choice(steps, SAMPLED_STEPS, replace=False).tolist()) for _ in range(KEYS)]
-    padded = np.concatenate([words, np.zeros(steps + 1, np.uint64)])
-    keys = np.zeros((KEYS, len(words)), np.uint64)
-    for low in range(0, len(words), BLOCK_WORDS):
-        part = keys[:, low:low + BLOCK_WORDS]
-        at = np.arange(low, low + part.shape[1])
-        for step in range(steps):
-            read = padded[at]
-            mixed = read * _STEP_MIX[step]
-            for key, chosen in enumerate(samples):
-                if step in chosen:
-                    part[key] = (part[key] ^ mixed) * np.uint64(0x9E3779B97F4A7C15)
-            at += (mixed >> np.uint64(63)).astype(np.int64)
-    return keys
+
+def unedited_run(size: int) -> int:
+    """The words in a row that the allowed edits leave in any copy of an item of ``size`` words."""
+    edits = allowed_edits(size)
+    return -(-(size - edits) // (edits + 1))
+
+
+def run_keys(words: np.ndarray, run: int) -> np.ndarray:
+    """A key of the ``run`` words from each word that has so many."""
+    count = max(0, len(words) - run + 1)
+    keys = np.zeros(count, np.uint64)
+    for step in range(run):
+        keys = (keys ^ words[step:step + count]) * _MIX
+        keys ^= keys >> np.uint64(32)
+    return keys * _MIX
 
 
 def least_edits(item: np.ndarray, words: np.ndarray) -> int:
@@ -120,57 +113,82 @@ def least_edits(item: np.ndarray, words: np.ndarray) -> int:
 
 
 class ItemIndex:
-    """Keys of every window of every item, for one pass."""
+    """Keys of every run of every item, by the length of the runs, for one pass."""
 
     def __init__(self, items: list[tuple[int, str]]):
         words, counts = word_hashes(pa.array([text for _, text in items], pa.string()))
         ends = np.cumsum(counts)
         self.items = [(item, words[end - n:end]) for (item, _), n, end in zip(items, counts, ends) if n >= LEAST_WORDS]
-        self.window = min([LONGEST_WINDOW, *(len(w) for _, w in self.items)])
-        found = []
+        self.sizes = np.array([len(w) for _, w in self.items], np.int64)
+        self.slacks = np.array([allowed_edits(len(w)) for _, w in self.items], np.int64)
+        self.members = np.unique(np.concatenate([_member_keys(w, np.full(len(w), n, np.uint64)) for n, (_, w) in enumerate(self.items)] or [np.zeros(0, np.uint64)]))
+        found: dict[int, list[np.ndarray]] = {}
         for number, (_, item) in enumerate(self.items):
-            keys = window_keys(item, self.window)[:, :len(item) - self.window + 1]
-            offsets = np.arange(keys.shape[1])
-            found += [np.stack([row, np.full(len(row), number, np.uint64), offsets.astype(np.uint64), np.full(len(row), k, np.uint64)]) for k, row in enumerate(keys)]
-        table = np.concatenate(found, axis=1) if found else np.zeros((4, 0), np.uint64)
-        table = table[:, np.lexsort((table[0], table[3]))]
-        self.by_key = [table[:3, table[3] == k] for k in range(KEYS)]
-        self.maybe = np.zeros((KEYS, 1 << 20), bool)
-        for k, rows in enumerate(self.by_key):
-            self.maybe[k, rows[0] >> np.uint64(44)] = True
-
-    def candidates(self, words: np.ndarray) -> np.ndarray:
-        """Distinct (item number, first word at which the item would start) pairs."""
-        found = []
-        for k, row in enumerate(window_keys(words, self.window)):
-            at = np.flatnonzero(self.maybe[k, row >> np.uint64(44)])
-            keys, numbers, offsets = self.by_key[k]
-            low, high = np.searchsorted(keys, row[at]), np.searchsorted(keys, row[at], side="right")
-            times = high - low
-            at, low = np.repeat(at, times), np.repeat(low, times)
+            run = unedited_run(len(item))
+            keys = run_keys(item, run)
+            found.setdefault(run, []).append(np.stack([keys, np.full(len(keys), number, np.uint64), np.arange(len(keys), dtype=np.uint64)]))
+        self.by_run = {}
+        for run, parts in found.items():
+            table = np.concatenate(parts, axis=1)
+            table = table[:, np.argsort(table[0], kind="stable")]
+            maybe = np.zeros(1 << 20, bool)
+            maybe[table[0] >> np.uint64(44)] = True
+            self.by_run[run] = maybe, table[0], table[1:].astype(np.int64)
+
+    def candidates(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Distinct (text, item number, first word at which the item would start), in order."""
+        found = [np.zeros((3, 0), np.int64)]
+        for run, (maybe, keys, (numbers, offsets)) in self.by_run.items():
+            asked = run_keys(words, run)
+            at = np.flatnonzero(maybe[asked >> np.uint64(44)])
+            low, high = np.searchsorted(keys, asked[at]), np.searchsorted(keys, asked[at], side="right")
+            text = np.searchsorted(ends, at, side="right")
+            times = np.where(at + run <= ends[text], high - low, 0)
+            at, low, text = np.repeat(at, times), np.repeat(low, times), np.repeat(text, times)
             each = low + np.arange(len(low)) - np.repeat(np.cumsum(times) - times, times)
-            found.append(np.stack([numbers[each].astype(np.int64), at - offsets[each].astype(np.int64)]))
-        return np.unique(np.concatenate(found, axis=1), axis=1).T
+            found.append(np.stack([text, numbers[each], at - offsets[each]]))
+        return np.unique(np.concatenate(found, axis=1), axis=1)
+
+    def plausible(self, words: np.ndarray, low: np.ndarray, high: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Whether the words from ``low`` to ``high`` hold as many of the item's words as a match needs."""
+        enough = np.zeros(len(low), bool)
+        filled = np.cumsum(high - low)
+        first = 0
+        while first < len(low):
+            done = filled[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(filled, done + BLOCK_WORDS, side="right")))
+            part = slice(first, last)
+            sizes = (high - low)[part]
+            starts = np.cumsum(sizes) - sizes
+            at = np.repeat(low[part] - starts, sizes) + np.arange(sizes.sum())
+            asked = _member_keys(words[at], np.repeat(numbers[part], sizes).astype(np.uint64))
+            place = np.minimum(np.searchsorted(self.members, asked), len(self.members) - 1)
+            held = np.add.reduceat(self.members[place] == asked, starts, dtype=np.int64)
+            enough[part] = held >= (self.sizes - self.slacks)[numbers[part]]
+            first = last
+        return enough
+
+
+def _member_keys(words: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """A key of each word as a word of an item."""
+    return (words ^ (numbers + np.uint64(1)) * _BYTE_HASH[0]) * _MIX
 
 
 def _matches(index: ItemIndex, words: np.ndarray, counts: np.ndarray):
     """(text, item, edits, item words) for each item that a text contains."""
     ends = np.cumsum(counts)
+    texts, numbers, starts = index.candidates(words, ends)
+    slacks = index.slacks[numbers]
+    low = np.maximum((ends - counts)[texts], starts - slacks)
+    high = np.minimum(ends[texts], starts + index.sizes[numbers] + slacks)
+    kept = index.plausible(words, low, high, numbers)
     best: dict[tuple[int, int], int] = {}
-    last: dict[tuple[int, int], int] = {}
-    for number, start in index.candidates(words).tolist():
-        item = index.items[number][1]
-        slack = int(len(item) * EDIT_SHARE)
-        middle = min(max(0, start + len(item) // 2), len(words) - 1)
-        for text in {int(np.searchsorted(ends, min(max(0, p), len(words) - 1), side="right")) for p in (start, middle, start + len(item) - 1)}:
-            low, high = ends[text] - counts[text], ends[text]
-            # A part already compared from here on holds the same places.
-            if best.get((text, number)) == 0 or last.get((text, number), -1) == start:
-                continue
-            last[text, number] = start
-            edits = least_edits(item, words[max(low, start - slack):min(high, start + len(item) + slack)])
-            if edits <= slack and edits < best.get((text, number), slack + 1):
-                best[text, number] = edits
+    for text, number, first, last, slack in zip(*(x[kept].tolist() for x in (texts, numbers, low, high, slacks))):
+        if best.get((text, number)) == 0:
+            continue
+        edits = least_edits(index.items[number][1], words[first:last])
+        if edits <= slack and edits < best.get((text, number), slack + 1):
+            best[text, number] = edits
     for (text, number), edits in sorted(best.items()):
         yield text, index.items[number][0], edits, len(index.items[number][1])
 

@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -126,6 +127,22 @@ def test_edited_leaks_are_nearly_all_found(spark):
     assert all(r.doc_id == r.item_id for r in found) and len(found) >= 0.95 * len(items)
 
 
+@pytest.mark.parametrize("size", [5, 6, 9, 10, 12, 14, 15, 17, 20, 25, 40])
+def test_every_copy_with_the_allowed_edits_is_found(size):
+    # Made-up words; as many as allowed are replaced, dropped or inserted.
+    rng = random.Random(size)
+    items = [[f"w{rng.randrange(3000)}" for _ in range(size)] for _ in range(200)]
+    texts = []
+    for words in items:
+        edited = list(words)
+        for at in sorted(rng.sample(range(size), size // 5), reverse=True):
+            edited[at:at + 1] = rng.choice([["other"], [], ["other", edited[at]]])
+        texts.append("some words before " + " ".join(edited) + " and after")
+    index = decontaminate.ItemIndex([(i, " ".join(w)) for i, w in enumerate(items)])
+    found = {(text, item) for text, item, _, _ in decontaminate._matches(index, *decontaminate.word_hashes(pa.array(texts)))}
+    assert found >= {(i, i) for i in range(len(items))}
+
+
 def test_audit_locates_damage(spark, tmp_dir):
     # Made-up pages; one is altered, one lost and one's frame is broken in the replica.
     pages = spark.createDataFrame([(i, f"http://x/{i}", f"<p>{i}</p>\r\n\r\n" * (i % 50)) for i in range(400)] + [(None, None, None)], "page_id long, url string, html string")
