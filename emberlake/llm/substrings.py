@@ -8,6 +8,9 @@ Burrows-Wheeler transform of their bytes.  Its rows start as one interval, and e
 extends all intervals backward by one byte, which finds the borders between rows with
 common prefixes of 0, 1, 2, ... bytes in turn.  Before the step for 100 bytes it stops: rows
 without a border between them share that many.
+
+A gram with more different runs than one transform takes would keep one task busy.  Its runs are
+cut into single strings, which meet in shards by their own hash, so they spread over tasks.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ NO_ID = -(2**63)
 
 RUN = np.dtype([("gram", "<u8"), ("content", "<u8"), ("doc", "<i8"), ("at", "<i8"), ("size", "<i4")])
 SPAN_SCHEMA = "doc long, at long, size int"
+# In place of a shard: runs to remove, and runs to cut into single strings.
+REMOVED, SINGLE = -1, -2
+# Single strings packed at a time.
+STRINGS_PER_PACK = 1 << 18
 
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
@@ -113,14 +120,58 @@ def _scan(shards: int):
             runs["content"] = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(starts.tolist(), (starts + sizes + STRING_BYTES - 1).tolist())]
             runs["doc"] = batch["doc"].to_numpy(zero_copy_only=False)[text]
             runs["at"] = starts - np.concatenate([[0], ends])[text] + (batch["part"].to_numpy(zero_copy_only=False).astype(np.int64)[text] << PART_SHIFT)
-            first, again = _split_seen(runs)
-            shard = (first["gram"] >> np.uint64(20)) % np.uint64(shards)
-            order = np.argsort(shard, kind="stable")
-            first, edges = first[order], np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-            packed = [(s, first[a:b].tobytes()) for s, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
-            # Repeats inside the batch are known already; they go along in a shard of their documents.
-            packed += [(-1 - int(s), part.tobytes()) for s, part in _by_document(again, shards)]
-            yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in packed], pa.int64()), pa.array([p[1] for p in packed], pa.binary())], ["shard", "runs"])
+            yield _pack(runs, shards)
+    return run
+
+
+def _pack(runs: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Runs by shard, each content once."""
+    first, again = _split_seen(runs)
+    shard = (first["gram"] >> np.uint64(20)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    first, edges = first[order], np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+    packed = [(s, first[a:b].tobytes()) for s, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    # Repeats inside the batch are known already; they go along in a shard of their documents.
+    packed += [(-1 - int(s), part.tobytes()) for s, part in _by_document(_joined(again), shards)]
+    return pa.RecordBatch.from_arrays([pa.array([p[0] for p in packed], pa.int64()), pa.array([p[1] for p in packed], pa.binary())], ["shard", "runs"])
+
+
+def _joined(runs: np.ndarray) -> np.ndarray:
+    """Runs to remove, with those that follow on one another in a document made one."""
+    runs = runs[np.lexsort((runs["at"], runs["doc"]))]
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs["doc"][1:] != runs["doc"][:-1]) | (runs["at"][1:] != runs["at"][:-1] + runs["size"][:-1])
+    edges = np.flatnonzero(new)
+    joined = runs[edges]
+    if len(edges):
+        joined["size"] = np.add.reduceat(runs["size"], edges)
+    return joined
+
+
+def _single_strings(shards: int):
+    """Cut runs into single strings and pack them by the shard of their own hash."""
+    def run(batches):
+        grams, contents, docs, places = [], [], [], []
+
+        def pack():
+            runs = np.empty(len(grams), RUN)
+            runs["gram"], runs["content"], runs["doc"], runs["at"], runs["size"] = grams, contents, docs, places, 1
+            for part in (grams, contents, docs, places):
+                part.clear()
+            return _pack(runs, shards)
+
+        for batch in _cut(batches):
+            for gram, doc, at, snippet in zip(*(batch[c].to_pylist() for c in ("gram", "doc", "at", "snippet"))):
+                view, count = memoryview(snippet), len(snippet) - STRING_BYTES + 1
+                # The string's hash stands in for the gram, so strings that differ never meet.
+                grams += [xxhash.xxh3_64_intdigest(view[i:i + STRING_BYTES]) for i in range(count)]
+                contents += [gram % 2**64] * count
+                docs += [doc] * count
+                places += range(at, at + count)
+                if len(grams) >= STRINGS_PER_PACK:
+                    yield pack()
+        if grams:
+            yield pack()
     return run
 
 
@@ -129,10 +180,10 @@ def _by_document(runs: np.ndarray, shards: int):
     return [(s, runs[home == s]) for s in np.unique(home)]
 
 
-def _spans(runs: np.ndarray, shard: int = -1) -> pa.Table:
-    """Table rows for runs: those to remove have shard -1, those still to compare their shard."""
+def _spans(runs: np.ndarray, shard: int | np.ndarray = REMOVED) -> pa.Table:
+    """Table rows for runs: to remove, to cut into single strings, or to compare in a shard."""
     return pa.table({"doc": runs["doc"], "at": runs["at"], "size": runs["size"], "gram": runs["gram"].view(np.int64),
-                     "shard": np.full(len(runs), shard, np.int64)})
+                     "shard": np.broadcast_to(np.int64(shard), len(runs)).copy()})
 
 
 def _meet(table: pa.Table) -> pa.Table:
@@ -146,7 +197,10 @@ def _meet(table: pa.Table) -> pa.Table:
     same = first["gram"][1:] == first["gram"][:-1]
     shared[1:] |= same
     shared[:-1] |= same
-    return pa.concat_tables([_spans(again), _spans(first[shared], shard)])
+    first = first[shared]
+    _, group = np.unique(first["gram"], return_inverse=True)
+    large = np.bincount(group, first["size"] + STRING_BYTES - 1) > TRANSFORM_BYTES
+    return pa.concat_tables([_spans(again), _spans(first, np.where(large[group], SINGLE, shard))])
 
 
 def sort_rotations(data: np.ndarray, depth: int) -> np.ndarray:
@@ -230,7 +284,7 @@ def _compare(table: pa.Table) -> pa.Table:
     filled = np.concatenate([[0], np.cumsum(sizes)])
     found, low = [], 0
     while low < len(gram):
-        # As many whole groups as fit, one at least.
+        # As many whole groups as fit; each one does.
         edges = np.append(groups[groups > low], len(gram))
         high = edges[max(0, np.searchsorted(filled[edges], filled[low] + TRANSFORM_BYTES, side="right") - 1)]
         order = low + np.lexsort((at[low:high], doc[low:high]))
@@ -295,17 +349,23 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     shards = int(total // SHARD_BYTES) + 1
     packed = docs.mapInArrow(_scan(shards), "shard long, runs binary")
     runs = checkpointed(packed.groupBy("shard").applyInArrow(_meet, "doc long, at long, size int, gram long, shard long"))
-    compare = runs.where("shard >= 0").groupBy("doc").agg(F.collect_list(F.struct("shard", "gram", "at", "size")).alias("runs"))
-    snippets = _matching_part(docs.join(compare, "doc")).mapInArrow(_cut, "shard long, gram long, doc long, at long, snippet binary")
+    snippets = _with_runs(docs, runs.where("shard >= 0")).mapInArrow(_cut, "shard long, gram long, doc long, at long, snippet binary")
     compared = snippets.groupBy("shard").applyInArrow(_compare, SPAN_SCHEMA)
-    spans = runs.where("shard < 0").select("doc", "at", "size").unionByName(compared)
+    spans = runs.where(F.col("shard") == REMOVED).select("doc", "at", "size").unionByName(compared)
+    single = runs.where(F.col("shard") == SINGLE)
+    strings = single.agg(F.sum("size")).first()[0]
+    if strings:
+        packed = _with_runs(docs, single).mapInArrow(_single_strings(int(strings * RUN.itemsize // SHARD_BYTES) + 1), "shard long, runs binary")
+        met = packed.groupBy("shard").applyInArrow(_meet, "doc long, at long, size int, gram long, shard long")
+        spans = spans.unionByName(met.where(F.col("shard") == REMOVED).select("doc", "at", "size"))
     spans = spans.groupBy("doc").agg(F.collect_list(F.struct("at", "size")).alias("runs"))
     done = docs.join(spans, "doc", "left").select("doc", "text", "part", "runs").mapInArrow(
         _remove, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     return done.withColumn("doc_id", F.when(F.col("doc") != NO_ID, F.col("doc"))).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept")
 
 
-def _matching_part(joined: DataFrame) -> DataFrame:
-    """Leave each row only the runs of its own part."""
+def _with_runs(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have runs, each with the runs of its own part."""
+    listed = runs.groupBy("doc").agg(F.collect_list(F.struct("shard", "gram", "at", "size")).alias("runs"))
     own = F.filter("runs", lambda r: F.shiftright(r["at"], PART_SHIFT) == F.col("part"))
-    return joined.withColumn("runs", own).select("doc", "text", "runs")
+    return docs.join(listed, "doc").withColumn("runs", own).select("doc", "text", "runs")

@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -117,6 +118,23 @@ def test_repeated_strings_match_brute_force(docs):
     assert by_text(found) == by_text(removed_by_brute_force(ROWS))
 
 
+def test_a_passage_with_many_surroundings_spreads_over_tasks(spark):
+    # Made-up texts: one passage between random letters, in enough rows to exceed one transform.
+    rng = random.Random(8)
+    around = lambda: "".join(rng.choices("abcdefghij", k=90))
+    rows = [(i, around() + LONG[:130] + around(), "x", None) for i in range(12_000)]
+    data = "".join(r[1] for r in rows).encode()
+    ends = np.cumsum([len(r[1].encode()) for r in rows])
+    grams, starts, sizes = substrings.find_runs(np.frombuffer(data, np.uint8), ends)
+    runs = np.zeros(len(grams), substrings.RUN)
+    runs["gram"], runs["content"], runs["at"], runs["size"] = grams, np.arange(len(grams)), starts, sizes
+    met = substrings._meet(pa.table({"shard": [0], "runs": [runs.tobytes()]})).to_pandas()
+    together = met[met["shard"] >= 0].groupby("gram")["size"].agg(lambda s: (s + substrings.STRING_BYTES - 1).sum())
+    assert len(met) > 12_000 and (together <= substrings.TRANSFORM_BYTES).all()
+    found = substrings.remove_repeated_strings(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert by_text((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found) == by_text(removed_by_brute_force(rows))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert exact.find_exact_duplicates(none).count() == 0
