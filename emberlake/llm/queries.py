@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberlake.llm import bpe, decontaminate, exact, language, sharding, simhash, substrings, toxicity
+from emberlake.llm import bpe, decontaminate, exact, language, pieces, sharding, simhash, substrings, toxicity
 
 # The environment variable that names the folder of tokenizer files.
 TOKENIZER_SETTING = "TOKENIZER_DIR"
@@ -76,3 +76,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that started earlier."""
     cleaned = substrings.remove_repeated_strings(read_table(spark, tables_dir, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def piece_encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece counts of all documents and digests of their pieces and decoded texts."""
+    return pieces.encode_pieces(read_table(spark, tables_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
