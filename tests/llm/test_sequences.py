@@ -43,12 +43,12 @@ def test_runs_equal_trying_all_stretches():
 
 
 def test_periodic_runs_of_odd_texts(spark):
-    texts = [*ODD_TEXTS, "go on " * 5 + "now", "go on " * 5 + "now", "no break " * 6]
+    texts = [*ODD_TEXTS, "go on " * 5 + "now", "go on " * 5 + "now", "no\xa0break " * 6]
     rows = spark.createDataFrame([(i % 12, t, "r", "c") for i, t in enumerate(texts)], SCHEMA)
     found = sorted((r.doc_id, [tuple(x) for x in r.runs], r.collapsed) for r in periodic.find_periodic_runs(rows).collect())
     expected = [(i % 12, all_runs(w := re.findall("[^ \t-\r]+", t or "")), w) for i, t in enumerate(texts)]
     assert [(i, runs) for i, runs, _ in found] == sorted((i, runs) for i, runs, _ in expected)
-    assert sorted(c for _, runs, c in found if runs) == ["go on now", "go on now", "no break"]
+    assert sorted(c for _, runs, c in found if runs) == ["go on now", "go on now", "no\xa0break"]
     assert periodic.find_periodic_runs(rows.limit(0)).count() == 0
 
 
