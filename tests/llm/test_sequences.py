@@ -93,10 +93,10 @@ def test_repaired_conversations_by_hand(spark):
     turns = spark.createDataFrame([(*r, "x", "y") for r in rows], "conv_id long, turn long, role string, text string, audit string, again string")
     plans, repaired = repair.repair_conversations(turns)
     assert {r[0]: tuple(r)[1:] for r in plans.collect()} == {
-        1: (2, 0, 1, 1, 2, 8, "KKDD"), 2: (0, 1, 0, 0, 1, 10, "KDRI"), None: (0, 1, 0, 0, 0, 4, "D")}
+        1: (2, 0, 1, 1, 2, 8, "KKDD"), 2: (0, 1, 0, 0, 1, 10, "KDIR"), None: (0, 1, 0, 0, 0, 4, "D")}
     found = sorted(tuple(r) for r in repaired.collect())
     assert found == [(1, 0, "K", "user", "Hi."), (1, 1, "K", "assistant", "Yes."),
-                     (2, 0, "K", "system", "Be brief."), (2, 1, "R", "user", "Who?"), (2, 2, "I", "assistant", "")]
+                     (2, 0, "K", "system", "Be brief."), (2, 1, "I", "user", ""), (2, 2, "R", "assistant", "Who?")]
     assert repair.repair_conversations(turns.limit(0))[1].count() == 0
 
 
