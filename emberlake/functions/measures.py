@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Offset between kelvin and degrees Celsius.
 KELVIN_AT_ZERO_CELSIUS = 273.15
+# Mean radius of the earth, taken as a sphere.
+EARTH_RADIUS_KM = 6371.0088
 
 
 def _col(c: Column | str) -> Column:

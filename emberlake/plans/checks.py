@@ -9,6 +9,7 @@ from emberlake.functions.labels import register_sql_functions, underscore_aliase
 from emberlake.functions.measures import kelvin_to_celsius, kelvin_to_fahrenheit
 from emberlake.functions.time import hhmm_hour, hhmm_minute, valid_hhmm
 from emberlake.operators import clean, models, quality
+from emberlake.operators.names import nearest_names
 from emberlake.plans.tables import (
     FACT_CTES,
     country_lookup,
@@ -18,6 +19,7 @@ from emberlake.plans.tables import (
     work_countries,
     work_years,
 )
+from emberlake.session import checkpointed
 from emberlake.sources.worklists import pairs
 
 # Underscored folder names of countries whose lookup name has spaces instead.
@@ -108,6 +110,13 @@ def unmatched_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unmatched_countries(staged_detections(spark, tables_dir), country_lookup(spark, tables_dir))
 
 
+def country_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most similar lookup name for every staged name that matches none, as a possible alias."""
+    missing = checkpointed(unmatched_countries(spark, tables_dir).select("country", "staged_rows"))
+    found = nearest_names(missing.select(F.col("country").alias("name")), country_lookup(spark, tables_dir).select(F.col("location").alias("known")))
+    return missing.join(found, missing["country"] == found["name"], "left").select("country", "staged_rows", "suggestion", "distance")
+
+
 def coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows per work-list (year, country) pair, showing pairs with no data."""
     work = pairs(work_years(spark, tables_dir), work_countries(spark, tables_dir))

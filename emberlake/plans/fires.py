@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberlake.functions.labels import VEGETATION_FIRE, country_name, type_label
+from emberlake.functions.measures import pixel_area
 from emberlake.operators.clean import clean_observations
 from emberlake.operators.components import connected_components
+from emberlake.operators.cover import covered_area, pixel_boxes
 from emberlake.plans.tables import read_table
 from emberlake.session import checkpointed
 
@@ -82,7 +84,53 @@ def fire_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         "cells", "detections", "max_kelvin", "country")
 
 
+# Pixels of the sensor are at most this long and wide.
+LARGEST_PIXEL_KM = 10
+
+
+def burnt_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ground burnt by vegetation fires per country and year, counted once where detections overlap.
+
+    ``footprint_km2`` adds up all pixels instead, so repeated sightings of one fire count again.
+    """
+    rows = clean_observations(read_table(spark, tables_dir, "season_detections"))
+    fires = rows.where(
+        (type_label("type") == VEGETATION_FIRE) & F.col("latitude").between(-89, 89) & F.col("longitude").between(-180, 180)
+        & (F.col("scan") > 0) & (F.col("scan") <= LARGEST_PIXEL_KM) & (F.col("track") > 0) & (F.col("track") <= LARGEST_PIXEL_KM))
+    keys = ["country", "acq_year"]
+    fires = fires.select(country_name("country").alias("country"), F.year("acq_timestamp").cast("bigint").alias("acq_year"), "latitude", "longitude", "scan", "track")
+    totals = fires.groupBy(*keys).agg(F.count(F.lit(1)).alias("detections"), F.sum(pixel_area("scan", "track")).alias("footprint_km2"))
+    return totals.join(covered_area(pixel_boxes(fires.distinct(), keys), keys), keys).select(*keys, "detections", "footprint_km2", F.col("km2").alias("burnt_km2"))
+
+
 # Expected-result SQL (DuckDB) over the tables registered as views under their own names.
+BURNT_AREA_SQL = """
+WITH fires AS (
+    SELECT CASE country WHEN 'United_States' THEN 'United States' WHEN 'Russian_Federation' THEN 'Russia' ELSE country END AS country,
+           CAST(year(acq_date) AS BIGINT) AS acq_year, scan, track,
+           latitude - degrees(track / (2 * 6371.0088)) AS south, latitude + degrees(track / (2 * 6371.0088)) AS north,
+           longitude - degrees(scan / (2 * 6371.0088 * cos(radians(latitude)))) AS west,
+           longitude + degrees(scan / (2 * 6371.0088 * cos(radians(latitude)))) AS east
+    FROM season_detections
+    WHERE acq_date IS NOT NULL AND acq_time BETWEEN 0 AND 2359 AND acq_time % 100 <= 59 AND type = 0
+      AND latitude BETWEEN -89 AND 89 AND longitude BETWEEN -180 AND 180 AND scan > 0 AND scan <= 10 AND track > 0 AND track <= 10),
+boxes AS (
+    SELECT DISTINCT country, acq_year, south, north, greatest(west + turn, -180) AS west, least(east + turn, 180) AS east
+    FROM fires, (VALUES (-360), (0), (360)) AS turns(turn) WHERE west + turn < 180 AND east + turn > -180),
+edges AS (SELECT country, acq_year, west AS x FROM boxes UNION SELECT country, acq_year, east FROM boxes),
+strips AS (SELECT *, lead(x) OVER (PARTITION BY country, acq_year ORDER BY x) AS x2 FROM edges),
+inside AS (
+    SELECT s.country, s.acq_year, s.x, s.x2, b.south, b.north,
+           max(b.north) OVER (PARTITION BY s.country, s.acq_year, s.x ORDER BY b.south, b.north ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+    FROM strips s JOIN boxes b ON b.country = s.country AND b.acq_year = s.acq_year AND b.west <= s.x AND b.east >= s.x2),
+areas AS (
+    SELECT country, acq_year, sum(6371.0088 * 6371.0088 * radians(x2 - x)
+           * greatest(0, sin(radians(north)) - sin(radians(greatest(south, coalesce(before, south)))))) AS burnt_km2
+    FROM inside GROUP BY ALL)
+SELECT country, acq_year, count(*) AS detections, sum(scan * track) AS footprint_km2, any_value(burnt_km2) AS burnt_km2
+FROM fires JOIN areas USING (country, acq_year) GROUP BY ALL
+"""
+
 FIRE_EVENTS_SQL = """
 WITH RECURSIVE kept AS (
     SELECT CAST(floor(latitude * 100) AS BIGINT) AS cell_lat, CAST(floor(longitude * 100) AS BIGINT) AS cell_lon,

@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberlake.functions.labels import TYPE_LABELS, VEGETATION_FIRE, country_name, type_label
+from emberlake.functions.measures import EARTH_RADIUS_KM, pixel_area
 from emberlake.operators.clean import clean_observations
 from emberlake.plans.tables import FACT_CTES, clean_detections, read_table
 from emberlake.session import checkpointed
 
 # The gi_star above which a cluster is significant (two-sided, 99 percent).
 SIGNIFICANT = 2.576
-EARTH_RADIUS_KM = 6371.0088
 # The sensor's nominal pixel size.
 NEAR_KM = 1.0
 STATIC_SOURCES = [TYPE_LABELS[1], TYPE_LABELS[2]]
@@ -97,7 +97,121 @@ def fires_near_static_sources(spark: SparkSession, tables_dir: str, near_km: flo
         "country", "acq_year", "fires", "near_fires", (F.col("near_fires") / F.col("fires")).alias("near_share"))
 
 
+# Sightings of one hot spot by both satellites lie at most so far apart.
+MATCH_METRES = 1000
+MATCH_HOURS = 6
+TERRA, AQUA = ["Terra", "T"], ["Aqua", "A"]
+
+
+def _blocks(metres: float, hours: float, reach: bool) -> list[Column]:
+    """Blocks of space and time around a sighting, four times as wide as the greatest distance.
+
+    Without ``reach`` only the block that holds it; with it, arrays of those within the distance.
+    """
+    edge = metres * 4 / 1000
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    along = [axis * EARTH_RADIUS_KM / edge for axis in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+    along.append(F.unix_seconds("acq_timestamp") / (hours * 4 * 3600))
+    # A little wider than a quarter, so rounding cannot put a near sighting outside.
+    return [F.sequence(F.floor(at - 0.2501), F.floor(at + 0.2501)) if reach else F.floor(at) for at in along]
+
+
+def terra_aqua_matches(spark: SparkSession, tables_dir: str, metres: int = MATCH_METRES, hours: float = MATCH_HOURS) -> DataFrame:
+    """Pairs of a Terra and an Aqua sighting that are each other's nearest.
+
+    Near sightings meet by an equality join on blocks of space and time.  Each side keeps its
+    best partner in the aggregate itself, so the pairs that meet are never gathered.
+    """
+    rows = _on_the_globe(clean_observations(read_table(spark, tables_dir, "season_detections")))
+    seen = lambda names: rows.where(F.col("satellite").isin(names)).select("acq_timestamp", "latitude", "longitude").distinct()
+    blocks = ["block_x", "block_y", "block_z", "block_t"]
+    terra = seen(TERRA)
+    for name, reach in zip(blocks, _blocks(metres + 1, hours, reach=True)):
+        terra = terra.withColumn(name, F.explode(reach))
+    aqua = seen(AQUA).select(F.col("acq_timestamp").alias("source_time"), F.col("latitude").alias("source_lat"), F.col("longitude").alias("source_lon"),
+                             *(block.alias(name) for name, block in zip(blocks, _blocks(metres + 1, hours, reach=False))))
+    apart = (F.unix_seconds("source_time") - F.unix_seconds("acq_timestamp")) / 60
+    near = terra.join(aqua, blocks).withColumns({"metres": F.round(_distance_km() * 1000).cast("int"), "minutes": apart.cast("int")})
+    near = checkpointed(near.where((F.col("metres") <= metres) & (F.abs("minutes") <= hours * 60)).drop(*blocks))
+    one, other = ["acq_timestamp", "latitude", "longitude"], ["source_time", "source_lat", "source_lon"]
+
+    def preferred(side: list[str], partner: list[str]) -> DataFrame:
+        best = F.min(F.struct("metres", F.abs("minutes").alias("between"), *partner)).alias("best")
+        return near.groupBy(*side).agg(best).select(*side, "best.metres", *(f"best.{c}" for c in partner))
+
+    pairs = preferred(one, other).join(preferred(other, one).drop("metres"), [*one, *other])
+    return pairs.select(
+        F.col("acq_timestamp").alias("terra_time"), F.col("latitude").alias("terra_latitude"), F.col("longitude").alias("terra_longitude"),
+        F.col("source_time").alias("aqua_time"), F.col("source_lat").alias("aqua_latitude"), F.col("source_lon").alias("aqua_longitude"),
+        F.col("metres").alias("distance_m"), apart.cast("int").alias("minutes_apart"))
+
+
+# A tile with more detections is divided, down to the finest level.
+TILE_DETECTIONS = 1000
+FINEST_LEVEL = 12
+
+
+def adaptive_map_tiles(spark: SparkSession, tables_dir: str, tile_detections: int = TILE_DETECTIONS, finest: int = FINEST_LEVEL) -> DataFrame:
+    """Map tiles of all detections, each divided into four while it holds more than ``tile_detections``.
+
+    Detections are counted once, per tile of the finest level.  Those counts add up to every
+    coarser level, and a tile is shown where its parent is divided and it is not.
+    """
+    rows = _on_the_globe(clean_detections(spark, tables_dir))
+    across = 1 << finest
+    # The 180th meridian belongs to the westernmost tile, the pole to the northernmost.
+    tile_x = F.floor((F.col("longitude") + 180) / (360 / across)).cast("int") % across
+    tile_y = F.least(F.floor((F.col("latitude") + 90) / (180 / across)).cast("int"), F.lit(across - 1))
+    cells = rows.groupBy(tile_x.alias("x"), tile_y.alias("y")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(pixel_area("scan", "track"), F.lit(0.0))).alias("km2"))
+    levels = cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(finest))))
+    up = F.expr(f"{finest} - level")
+    tiles = checkpointed(levels.groupBy("level", F.call_function("shiftright", "x", up).alias("tile_x"), F.call_function("shiftright", "y", up).alias("tile_y")).agg(
+        F.sum("n").alias("detections"), F.sum("km2").alias("footprint_km2")))
+    divided = tiles.where((F.col("detections") > tile_detections) & (F.col("level") < finest))
+    parents = divided.select((F.col("level") + 1).alias("level"), F.col("tile_x").alias("px"), F.col("tile_y").alias("py"))
+    whole = tiles.where((F.col("detections") <= tile_detections) | (F.col("level") == finest))
+    below = whole.withColumns({"px": F.shiftright("tile_x", 1), "py": F.shiftright("tile_y", 1)}).join(parents, ["level", "px", "py"], "left_semi")
+    return below.drop("px", "py").unionByName(whole.where("level = 0")).select("level", "tile_x", "tile_y", "detections", "footprint_km2")
+
+
 # Expected-result SQL (DuckDB) over the tables registered as views under their own names.
+TERRA_AQUA_MATCHES_SQL = """
+WITH seen AS (
+    SELECT DISTINCT make_timestamp(year(acq_date), month(acq_date), day(acq_date), acq_time // 100, acq_time % 100, 0) AS t,
+           latitude AS lat, longitude AS lon, satellite IN ('Terra', 'T') AS terra
+    FROM season_detections
+    WHERE acq_date IS NOT NULL AND acq_time BETWEEN 0 AND 2359 AND acq_time % 100 <= 59 AND satellite IN ('Terra', 'T', 'Aqua', 'A')
+      AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+near AS (
+    SELECT a.t AS time_a, a.lat AS alat, a.lon AS alon, b.t AS time_b, b.lat AS blat, b.lon AS blon,
+           CAST(round(2000 * 6371.0088 * asin(least(1, sqrt(pow(sin(radians(a.lat - b.lat) / 2), 2)
+               + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lon - b.lon) / 2), 2))))) AS INTEGER) AS d,
+           CAST(datediff('minute', a.t, b.t) AS INTEGER) AS m
+    FROM (SELECT *, CAST(floor(lat * 50) AS INTEGER) + i AS band FROM seen, range(-1, 2) r(i) WHERE terra) a
+    JOIN (SELECT *, CAST(floor(lat * 50) AS INTEGER) AS band FROM seen WHERE NOT terra) b
+      ON a.band = b.band AND b.t BETWEEN a.t - INTERVAL 6 HOUR AND a.t + INTERVAL 6 HOUR),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY time_a, alat, alon ORDER BY d, abs(m), time_b, blat, blon) AS i,
+           row_number() OVER (PARTITION BY time_b, blat, blon ORDER BY d, abs(m), time_a, alat, alon) AS j
+    FROM near WHERE d <= 1000)
+SELECT time_a AS terra_time, alat AS terra_latitude, alon AS terra_longitude, time_b AS aqua_time, blat AS aqua_latitude, blon AS aqua_longitude,
+       d AS distance_m, m AS minutes_apart
+FROM ranked WHERE i = 1 AND j = 1
+"""
+
+ADAPTIVE_MAP_TILES_SQL = FACT_CTES + """,
+placed AS (
+    SELECT CAST(floor((longitude + 180) / (360 / 4096)) AS INTEGER) % 4096 AS x, least(CAST(floor((latitude + 90) / (180 / 4096)) AS INTEGER), 4095) AS y,
+           coalesce(scan * track, 0) AS km2
+    FROM clean WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+tiles AS (
+    SELECT CAST(l AS INTEGER) AS level, x >> (12 - l)::INTEGER AS tile_x, y >> (12 - l)::INTEGER AS tile_y, count(*) AS detections, sum(km2) AS footprint_km2
+    FROM placed, range(0, 13) levels(l) GROUP BY ALL)
+SELECT t.* FROM tiles t LEFT JOIN tiles p ON p.level = t.level - 1 AND p.tile_x = t.tile_x // 2 AND p.tile_y = t.tile_y // 2
+WHERE (t.detections <= 1000 OR t.level = 12) AND (t.level = 0 OR p.detections > 1000)
+"""
+
 SIGNIFICANT_HOTSPOTS_SQL = FACT_CTES + """,
 counts AS (
     SELECT CAST(year(acq_timestamp) AS BIGINT) AS acq_year, CAST(least(floor(latitude), 89) AS INTEGER) AS cell_lat,

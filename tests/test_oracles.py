@@ -2,10 +2,10 @@
 
 import pytest
 
-from emberlake.plans import checks, fires, hotspots, lakes, landing, migrate, pipelines, redeliver, refresh, reports
+from emberlake.plans import checks, fires, hotspots, lakes, landing, migrate, pipelines, redeliver, refresh, reports, trends
 from oracle import diff
 
-MODULES = [reports, checks, fires, hotspots, lakes, landing, migrate, pipelines, redeliver, refresh]
+MODULES = [reports, checks, fires, hotspots, lakes, landing, migrate, pipelines, redeliver, refresh, trends]
 
 
 def _cases():
@@ -33,7 +33,8 @@ def test_matches_expected_result_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", [c for c in CASES if c.id in (
     "yearly_profile", "data_quality_report", "corrupt_csv_rows", "landing_file_quality", "coverage_gaps",
     "fact_year_refresh", "country_names", "intensity_quantiles", "transform_observation_data",
-    "significant_hotspots", "fires_near_static_sources", "fire_events", "lake_format_migration", "weekly_refresh", "build_warehouse")])
+    "significant_hotspots", "fires_near_static_sources", "fire_events", "burnt_area", "terra_aqua_matches", "adaptive_map_tiles",
+    "fire_trend_significance", "fire_power_return_periods", "lake_format_migration", "weekly_refresh", "build_warehouse")])
 def test_matches_expected_result_sql_on_odd_rows(spark, data_root, query, sql):
     odd = f"{data_root}/odd"
     assert diff(query(spark, odd), odd, sql) is None
