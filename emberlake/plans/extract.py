@@ -3,7 +3,8 @@
 The manifest is the product of the two work lists; its entries are spread over tasks
 and each task copies its files straight from the archive to the landing root, so no
 file passes through the driver.  A target that already exists is not fetched again,
-and a missing archive file is reported as 'missing' without stopping the others.
+and a missing archive file is reported as 'missing' without stopping the others.  Any other
+failure is reported as 'failed', with its reason; the next run tries again.
 
 Run it as ``python -m emberlake.plans.extract --years <file> --countries <file>
 --landing <root> [--base <uri>]``.
@@ -13,9 +14,11 @@ from __future__ import annotations
 
 import argparse
 import os
+import shutil
 import sys
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Mapping
 
 import pandas as pd
@@ -26,57 +29,62 @@ from emberlake.session import configure, get_or_create, parallelism
 from emberlake.sources.storage import filesystem_for
 from emberlake.sources.worklists import manifest, read_list
 
-STATUS_SCHEMA = "year int, country string, url string, landing_path string, status string, bytes bigint"
-LANDED, MISSING = "landed", "missing"
+STATUS_SCHEMA = "year int, country string, url string, landing_path string, status string, bytes bigint, reason string"
+LANDED, MISSING, FAILED = "landed", "missing", "failed"
+# Files are copied in blocks of so many bytes, whatever their size.
+BLOCK_BYTES = 1 << 20
 
 
-def _read_source(url: str) -> bytes | None:
-    """The bytes at ``url``, or None when there is no such file."""
+def _open_source(url: str):
+    """A stream of the bytes at ``url``; raises FileNotFoundError when there is no such file."""
     if url.startswith(("http://", "https://")):
         try:
-            with urllib.request.urlopen(url, timeout=120) as resp:
-                return resp.read()
+            return urllib.request.urlopen(url, timeout=120)
         except urllib.error.HTTPError as err:
             if err.code == 404:
-                return None
+                raise FileNotFoundError(url) from err
             raise
     filesystem, path = filesystem_for(url)
+    return filesystem.open_input_stream(path)
+
+
+def _land(source: str, filesystem, path: str) -> tuple[str, int | None, str | None]:
+    """Copy one file to its landing path; returns status, size and the reason of a failure."""
+    partial = f"{path}.{uuid.uuid4().hex[:12]}.partial"
+    started = False
     try:
-        with filesystem.open_input_stream(path) as fh:
-            return fh.read()
-    except FileNotFoundError:
-        return None
+        info = filesystem.get_file_info(path)
+        if info.type.name == "File":
+            return LANDED, info.size, None
+        try:
+            data = _open_source(source)
+        except FileNotFoundError:
+            return MISSING, None, None
+        with data:
+            filesystem.create_dir(os.path.dirname(path), recursive=True)
+            with filesystem.open_output_stream(partial) as out:
+                started = True
+                shutil.copyfileobj(data, out, BLOCK_BYTES)
+        filesystem.move(partial, path)
+        return LANDED, filesystem.get_file_info(path).size, None
+    except Exception as err:  # whatever went wrong with one file, the others are still fetched
+        if started:
+            filesystem.delete_file(partial)
+        return FAILED, None, f"{type(err).__name__}: {err}"
 
 
 def _fetcher(landing_root: str, mirrors: Mapping[str, str]):
     def fetch(batches):
         filesystem, root = filesystem_for(landing_root)
         for pdf in batches:
-            statuses, sizes = [], []
-            for url, target in zip(pdf["url"], pdf["landing_path"]):
-                path = f"{root.rstrip('/')}/{target}"
-                info = filesystem.get_file_info(path)
-                if info.type.name == "File":
-                    statuses.append(LANDED)
-                    sizes.append(info.size)
-                    continue
-                source = url
+            found = []
+            for source, target in zip(pdf["url"], pdf["landing_path"]):
                 for prefix, replacement in mirrors.items():
                     if source.startswith(prefix):
                         source = replacement + source[len(prefix):]
-                data = _read_source(source)
-                if data is None:
-                    statuses.append(MISSING)
-                    sizes.append(None)
-                    continue
-                filesystem.create_dir(os.path.dirname(path), recursive=True)
-                partial = path + ".partial"
-                with filesystem.open_output_stream(partial) as out:
-                    out.write(data)
-                filesystem.move(partial, path)
-                statuses.append(LANDED)
-                sizes.append(len(data))
-            yield pdf.assign(status=statuses, bytes=pd.array(sizes, dtype="Int64"))
+                found.append(_land(source, filesystem, f"{root.rstrip('/')}/{target}"))
+            statuses, sizes, reasons = zip(*found) if found else ((), (), ())
+            yield pdf.assign(status=list(statuses), bytes=pd.array(sizes, dtype="Int64"), reason=pd.array(reasons, dtype="string"))
     return fetch
 
 
@@ -116,7 +124,7 @@ def main(argv: list[str] | None = None) -> int:
     out = extract_raw_data(spark, read_list(spark, args.years, "year_entry"),
                            read_list(spark, args.countries, "country_entry"), args.landing, args.status, args.base)
     for row in out.orderBy("year", "country").collect():
-        print(row["year"], row["country"], row["status"], row["bytes"])
+        print(row["year"], row["country"], row["status"], row["bytes"], row["reason"] or "")
     return 0
 
 

@@ -91,13 +91,17 @@ def _two_loads(spark: SparkSession, tables_dir: str):
     return first, second
 
 
+def write_loads(spark: SparkSession, tables_dir: str) -> str:
+    """Append the clean detections to a new lake in two numbered loads and return its path."""
+    path = new_work_dir(spark, "lake-loads")
+    for number, rows in enumerate(_two_loads(spark, tables_dir), 1):
+        lake.append(lake.stamp_load(rows, number), path)
+    return path
+
+
 def lake_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two stamped loads, then a read as of load 1."""
-    path = new_work_dir(spark, "lake-loads")
-    first, second = _two_loads(spark, tables_dir)
-    lake.append(lake.stamp_load(first, 1), path)
-    lake.append(lake.stamp_load(second, 2), path)
-    return lake.read(spark, path, as_of=1).select(*LAKE_COLUMNS, lake.LOAD_ID)
+    return lake.read(spark, write_loads(spark, tables_dir), as_of=1).select(*LAKE_COLUMNS, lake.LOAD_ID)
 
 
 def frozen_file_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,10 +109,9 @@ def frozen_file_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = new_work_dir(spark, "lake-frozen")
     first, second = _two_loads(spark, tables_dir)
     lake.append(first, path)
-    frozen = lake.frozen_scan(spark, path)
-    catalog.create_view(frozen, "observation_frozen")
+    lake.freeze(spark, path, "first_load")
     lake.append(second, path)
-    return spark.table("observation_frozen").select(*LAKE_COLUMNS)
+    return lake.frozen_scan(spark, path, "first_load").select(*LAKE_COLUMNS)
 
 
 def register_external_table(spark: SparkSession, tables_dir: str, namespace: str = "emberlake") -> DataFrame:

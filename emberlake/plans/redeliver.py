@@ -24,21 +24,21 @@ def apply_redelivery(spark: SparkSession, lake_path: str, redelivery: DataFrame,
 
     Only the month partitions it covers are read and rewritten; other countries in them keep
     their rows.  The new partitions are complete in a work folder before the lake changes, so
-    a run that was stopped can be repeated; a repeated run changes no row.  Rows with bad
-    times go to the reject table, which a run appends to.
+    a run that was stopped can be repeated; a repeated run changes no row.  In a lake with load
+    numbers the replaced rows stay readable as of earlier loads.  Rows with bad times go to the
+    reject table, which a run appends to.
     """
     rows = lake.lake_rows(clean.clean_observations(redelivery))
     covered = rows.select("country", "year", "month").distinct()
+
+    def split(current: DataFrame) -> tuple[DataFrame, DataFrame]:
+        same = [F.col(f"lake.{c}").eqNullSafe(F.col(f"covered.{c}")) for c in covered.columns]
+        return tuple(current.alias("lake").join(covered.alias("covered"), same, how) for how in ("left_anti", "left_semi"))
+
     # At most one entry per calendar month.
-    months = [r["year"] * 100 + r["month"] for r in covered.select("year", "month").distinct().collect()]
+    months = [tuple(r) for r in covered.select("year", "month").distinct().collect()]
     if months:
-        current = lake.read(spark, lake_path).where((F.col("year") * 100 + F.col("month")).isin(months)).alias("lake")
-        gone = covered.alias("covered")
-        same = [F.col(f"lake.{c}").eqNullSafe(F.col(f"covered.{c}")) for c in covered.columns]
-        corrected = current.join(gone, same, "left_anti").unionByName(rows, allowMissingColumns=True)
-        staged = new_work_dir(spark, "redelivery")
-        lake.append(corrected, staged)
-        lake.append(spark.read.parquet(staged), lake_path, {"partitionOverwriteMode": "dynamic"}, mode="overwrite")
+        lake.change_months(spark, lake_path, months, split, rows)
     clean.rejected_observations(redelivery).write.options(**lake.writer_options()).mode("append").parquet(rejects_path)
 
 
@@ -50,7 +50,7 @@ def replace_redelivered_months(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # Expected-result SQL (DuckDB) over the tables registered as views under their own names.
-REPLACE_REDELIVERED_MONTHS_SQL = FACT_CTES + """,
+REDELIVERED_CTES = FACT_CTES + """,
 delivered AS (
     SELECT latitude, longitude, brightness, scan, track,
            make_timestamp(year(acq_date), month(acq_date), day(acq_date), acq_time // 100, acq_time % 100, 0) AS acq_timestamp,
@@ -58,11 +58,13 @@ delivered AS (
     FROM (SELECT * FROM season_detections WHERE acq_date IS NOT NULL AND acq_time BETWEEN 0 AND 2359 AND acq_time % 100 <= 59)
 ),
 both_sources AS (
-    SELECT * FROM clean c WHERE NOT EXISTS (
+    SELECT *, 0 AS redelivered FROM clean c WHERE NOT EXISTS (
         SELECT 1 FROM delivered d WHERE d.country = c.country AND date_trunc('month', d.acq_timestamp) = date_trunc('month', c.acq_timestamp))
-    UNION ALL SELECT * FROM delivered
+    UNION ALL SELECT *, 1 FROM delivered
 )
-SELECT *, CAST(year(acq_timestamp) AS INTEGER) AS year, CAST(month(acq_timestamp) AS INTEGER) AS month FROM both_sources
+"""
+REPLACE_REDELIVERED_MONTHS_SQL = REDELIVERED_CTES + """
+SELECT * EXCLUDE (redelivered), CAST(year(acq_timestamp) AS INTEGER) AS year, CAST(month(acq_timestamp) AS INTEGER) AS month FROM both_sources
 """
 
 

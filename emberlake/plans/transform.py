@@ -22,22 +22,12 @@ from pyspark.sql import functions as F
 from emberlake.operators import clean, lake
 from emberlake.operators.bounded import broadcast_if_small
 from emberlake.operators.files import corrupt_lines
+from emberlake.operators.lake import table_exists
 from emberlake.schemas import LAKE_COLUMNS
 from emberlake.session import apply_settings, checkpointed, configure, get_or_create, new_work_dir
 from emberlake.sources import csv_text, landing
 
 
-def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """Whether ``path`` holds a table with data files."""
-    try:
-        spark.read.format(fmt).load(path).schema
-    except Exception as err:
-        if any(s in str(err) for s in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA", "does not exist")):
-            return False
-        raise
-    return True
-
-
 def recorded_files(spark: SparkSession, path: str, column: str = "source_file", fmt: str = "parquet") -> DataFrame | None:
     """Distinct file paths recorded in ``column`` of the table at ``path`` (None when absent).
 

@@ -114,6 +114,19 @@ def test_extract_lands_found_files_and_reports_missing(spark, tmp_dir):
         assert fh.read() == "header\n1\n"
 
 
+def test_a_failed_download_leaves_the_others_landed(spark, tmp_dir):
+    # An invented archive in which a folder stands where a file should be.
+    _land(f"{tmp_dir}/archive", {"2021/modis_2021_Canada.csv": "header\n1\n", "2021/modis_2021_Chad.csv/part": "x"})
+    countries = spark.createDataFrame([("Canada",), ("Chad",)], "country_entry string")
+    years = spark.createDataFrame([("2021",)], "year_entry string")
+    out = extract.extract_raw_data(spark, years, countries, f"{tmp_dir}/landing", f"{tmp_dir}/status", f"file://{tmp_dir}/archive")
+    got = {r.country: (r.status, r.bytes, bool(r.reason)) for r in out.collect()}
+    assert got == {"Canada": ("landed", 9, False), "Chad": ("failed", None, True)}
+    # Port 1 of this machine refuses connections.
+    refused = extract.extract_raw_data(spark, years, countries, f"{tmp_dir}/other", f"{tmp_dir}/status2", "http://127.0.0.1:1")
+    assert {r.status for r in refused.collect()} == {"failed"}
+
+
 def test_register_entry_point(spark, tmp_dir):
     from emberlake.plans import register
 

@@ -53,10 +53,11 @@ def test_as_of_and_frozen_scan(spark, tmp_dir):
     rows = _rows(spark)
     first, second = rows.where(F.col("year") <= 2021), rows.where(F.col("year") > 2021)
     lake.append(lake.stamp_load(first, 1), path)
-    frozen = lake.frozen_scan(spark, path)
+    lake.freeze(spark, path, "early")
     lake.append(lake.stamp_load(second, 2), path)
     assert lake.read(spark, path, as_of=1).count() == first.count() == 5
     assert lake.read(spark, path, as_of=2).count() == 9
+    frozen = lake.frozen_scan(spark.newSession(), path, "early")
     assert frozen.count() == 5
     assert set(frozen.columns) >= {"year", "month"}
 
@@ -68,7 +69,8 @@ def test_inventory_and_month_slice(spark, tmp_dir):
     assert inv[(2020, 2)][1] == 2 and inv[(2020, 2)][0] >= 1
     sliced = lake.month_slice(spark, path, 2023, [8])
     plan = sliced._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower() or sliced.count() == 2
+    filters = plan[plan.index("PartitionFilters: ["):].split("]")[0]
+    assert "year" in filters and "month" in filters
     assert sliced.count() == 2
 
 

@@ -2,10 +2,10 @@
 
 import pytest
 
-from emberlake.plans import checks, fires, hotspots, lakes, landing, migrate, pipelines, redeliver, refresh, reports, trends
+from emberlake.plans import checks, fires, hotspots, lakes, landing, migrate, pipelines, redeliver, refresh, reports, restore, trends
 from oracle import diff
 
-MODULES = [reports, checks, fires, hotspots, lakes, landing, migrate, pipelines, redeliver, refresh, trends]
+MODULES = [reports, checks, fires, hotspots, lakes, landing, migrate, pipelines, redeliver, refresh, restore, trends]
 
 
 def _cases():
