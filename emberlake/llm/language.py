@@ -12,16 +12,15 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberlake.session import checkpointed
 
 LONGEST_GRAM = 4
-# The size of the model, which every executor holds: words per language, and n-grams per
-# language and length.
-WORDS_PER_LANGUAGE = 50_000
-GRAMS_PER_LANGUAGE = 10_000
+# Different labelled texts to learn from.  They bound the model, which every executor holds;
+# all their words and n-grams are kept.
+SAMPLE_TEXTS = 10_000
 SMOOTHING = 0.5
 # Distinct words counted in a task before it passes its counts on.
 COUNTED_WORDS = 300_000
@@ -71,24 +70,21 @@ def _count_grams(batch, by_lang):
                 counts[gram] += n
 
 
-def _most_frequent(counts: DataFrame, keys: list[Column], word: str, most: int) -> DataFrame:
-    """The ``most`` frequent rows of each key; each task cuts its own rows first."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("n"), word))
-    return counts.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
+def learn_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> dict:
+    """Learn a model from ``labelled`` (text, lang); rows without a text or a lang are left out.
 
-
-def learn_languages(labelled: DataFrame) -> dict:
-    """Learn a model from ``labelled`` (text, lang), using every row with a text and a lang.
-
-    All words and n-grams are counted over all rows; the model keeps the most frequent ones,
-    so its size has a fixed bound per language.
+    Learns from at most ``sample_texts`` different texts, those with the lowest hashes, so
+    copies count once and the same rows always give the same model.  Every word and n-gram of
+    these texts is kept.
     """
-    texts = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang")
+    marked = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull()).select("text", "lang", F.xxhash64("text", "lang").alias("mark"))
+    chosen = marked.select("mark").distinct().orderBy("mark").limit(sample_texts)
+    # At most sample_texts numbers are broadcast.
+    texts = marked.join(F.broadcast(chosen), "mark", "left_semi").groupBy("mark").agg(F.min(F.struct("lang", "text")).alias("row")).select("row.text", "row.lang")
     words = checkpointed(texts.mapInArrow(_counting(("lang", "word"), _count_words), "lang string, word string, n long")
                          .groupBy("lang", "word").agg(F.sum("n").alias("n")))
     grams = words.mapInArrow(_counting(("lang", "gram"), _count_grams), "lang string, gram string, n long")
     grams = grams.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    size = F.length("gram")
     totals = {r["lang"]: r["n"] for r in words.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(totals)
     at = {lang: i for i, lang in enumerate(languages)}
@@ -103,8 +99,8 @@ def learn_languages(labelled: DataFrame) -> dict:
         return keys, np.log(counts / total_of(keys)).astype(np.float32)
 
     every = np.array([totals[lang] + 1.0 for lang in languages])
-    known, scores = table(_most_frequent(words, ["lang"], "word", WORDS_PER_LANGUAGE).collect(), "word", lambda keys: every)
-    top = _most_frequent(grams, ["lang", size], "gram", GRAMS_PER_LANGUAGE).collect()
+    known, scores = table(words.collect(), "word", lambda keys: every)
+    top = grams.collect()
     sums = np.ones((LONGEST_GRAM + 1, len(languages)))
     for r in top:
         sums[len(r["gram"]), at[r["lang"]]] += r["n"]

@@ -25,12 +25,11 @@ from emberlake.session import checkpointed, parallelism
 
 # Labelled rows used for learning: the lexicon, the trees and the calibration take a third each.
 SAMPLE_ROWS = 24_000
-# The learned list of word beginnings: its size, their letters, and the toxic documents and
-# log odds that one needs.
-LEARNED_STEMS = 200
+# The learned list of word beginnings: their letters, the toxic documents that one needs, and
+# the log odds among which the learning rows choose.
 SHORTEST_STEM, LONGEST_STEM = 4, 7
 LEAST_DOCUMENTS = 5
-LEAST_LOG_ODDS = 2.0
+LOG_ODDS = [1.0, 1.5, 2.0, 2.5, 3.0, 4.0, 5.0]
 # Words whose look-up a task remembers.
 REMEMBERED_WORDS = 200_000
 THRESHOLD = 0.3
@@ -99,22 +98,32 @@ def with_features(docs: DataFrame, learned: list[str], keep: list[str]) -> DataF
     return docs.select(*(F.col(c).cast("long") for c in keep), "text").mapInArrow(run, schema)
 
 
-def learn_stems(sample: DataFrame) -> list[str]:
+def learn_stems(sample: DataFrame, judged: DataFrame) -> list[str]:
     """Word beginnings of toxic documents that hardly occur in others, from all rows of ``sample``.
 
-    Each is the shortest that sets toxic documents apart, so it covers all forms of a word.
+    How rare they must be in others is settled on the rows of ``judged``: by the log odds at which
+    holding such a word tells toxic documents best.  Finding them weighs twice as much as false
+    alarms do (F2 measure), since the trees can still correct those.  Each beginning is the
+    shortest that sets toxic documents apart, so it covers all forms of a word.
     """
     stems = f"flatten(transform(split(lower(text), '[^\\\\p{{L}}]+'), w -> transform(sequence({SHORTEST_STEM}, {LONGEST_STEM}), n -> left(w, n))))"
+    each = F.explode(F.array_distinct(F.expr(stems))).alias("stem")
     sizes = {r["toxic"]: r["n"] for r in sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
-    counts = (sample.select("toxic", F.explode(F.array_distinct(F.expr(stems))).alias("stem")).where("stem != ''").groupBy("stem")
+    counts = (sample.select("toxic", each).where("stem != ''").groupBy("stem")
               .agg(F.count_if(F.col("toxic") == 1).alias("t"), F.count_if(F.col("toxic") == 0).alias("c")))
     odds = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (clean + 1))
-    strong = checkpointed(counts.where((F.col("t") >= LEAST_DOCUMENTS) & (odds >= LEAST_LOG_ODDS)))
+    strong = checkpointed(counts.where(F.col("t") >= LEAST_DOCUMENTS).select("stem", odds.alias("odds")).where(F.col("odds") >= min(LOG_ODDS)))
+    best = judged.select("doc_id", "toxic", each).join(strong, "stem").groupBy("doc_id", "toxic").agg(F.max("odds").alias("odds"))
+    found = best.agg(*(F.count_if((F.col("odds") >= bar) & (F.col("toxic") == kind)) for bar in LOG_ODDS for kind in (1, 0))).first()
+    every = judged.where("toxic = 1").count()
+    measure = [5 * right / max(1, right + wrong + 4 * every) for right, wrong in zip(found[::2], found[1::2])]
+    # Of equally good bars the highest.
+    bar = max(zip(measure, LOG_ODDS))[1]
+    strong = strong.where(F.col("odds") >= bar)
     shorter = F.explode(F.expr("transform(sequence(0, length(stem) - 1), n -> left(stem, n))")).alias("shorter")
     longer = strong.select(F.col("stem").alias("longer"), shorter).join(strong.select(F.col("stem").alias("shorter")), "shorter").select("longer")
-    shortest = strong.join(longer, F.col("stem") == F.col("longer"), "left_anti")
-    return sorted(r["stem"] for r in shortest.orderBy(F.desc("t"), "stem").limit(LEARNED_STEMS).collect())
+    return sorted(r["stem"] for r in strong.join(longer, F.col("stem") == F.col("longer"), "left_anti").collect())
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict:
@@ -130,7 +139,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     # At most sample_rows ids and labels are broadcast.
     sample = checkpointed(texts.join(F.broadcast(chosen), "doc_id").withColumn("fold", F.pmod("mark", F.lit(3))))
-    learned = learn_stems(sample.where("fold = 0"))
+    learned = learn_stems(sample.where("fold = 0"), sample.where("fold = 1"))
     table = checkpointed(with_features(sample.where("fold > 0"), learned, ["doc_id", "toxic", "fold"]).repartition(parallelism(docs.sparkSession), "doc_id"))
     classes = {(r["fold"], r["toxic"]) for r in table.select("fold", "toxic").distinct().collect()}
     if len(classes) < 4:
