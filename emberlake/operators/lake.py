@@ -118,6 +118,14 @@ def _replaced(spark: SparkSession, path: str, as_of: int) -> DataFrame:
     return rows.where(F.col(REPLACED_BY) <= last_change(spark, path)).drop(REPLACED_BY)
 
 
+def copy_records(spark: SparkSession, path: str, copy: str) -> None:
+    """Copy the replaced rows and the list of changes kept beside one lake to another that continues it."""
+    if table_exists(spark, f"{path}_history"):
+        spark.read.parquet(f"{path}_history").write.options(**writer_options()).partitionBy(REPLACED_BY).parquet(f"{copy}_history")
+    if table_exists(spark, f"{path}_changes"):
+        spark.read.parquet(f"{path}_changes").write.parquet(f"{copy}_changes")
+
+
 def change_months(spark: SparkSession, path: str, months: Iterable[tuple[int, int]],
                   split: Callable[[DataFrame], tuple[DataFrame, DataFrame]], added: DataFrame) -> None:
     """Take rows out of some (year, month) partitions of the lake and put others in.
