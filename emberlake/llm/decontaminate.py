@@ -197,7 +197,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find the items of ``benchmark`` (item_id, text) in ``docs`` (doc_id long, text string).
 
     Returns doc_id, item_id, edits and similarity (1 less the edits per item word, 0.8 at
-    least), one row per document row and item.  Null and empty texts hold and match nothing.
+    least), one row per document row and item.  Null and empty texts hold and match nothing,
+    and neither do items of fewer than five words, which are no evidence.
     The benchmark is the query set: it is read in passes of a fixed number of items.
     """
     spark = docs.sparkSession
@@ -228,6 +229,10 @@ def _searching(shared):
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Keep the documents that hold no benchmark item; all columns stay, and null doc_ids too."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id") == F.col("_leaked"), "left_anti")
+    """Keep the documents that hold no benchmark item; all columns stay.
+
+    Rows are judged by their own text, even where a doc_id is null or repeated.
+    """
+    row = F.xxhash64("doc_id", "text")
+    leaked = find_leaks(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
+    return docs.join(leaked, row == F.col("_leaked"), "left_anti")

@@ -54,13 +54,13 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (the 64 bits as a signed long) of every row of ``docs``."""
+    """doc_id, text_hash and fingerprint (the 64 bits as a signed long) of every row of ``docs``."""
     def run(batches):
         for batch in batches:
             marks = np.fromiter((fingerprint(t.as_py(), shingle_words) for t in batch["text"]), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(marks.view(np.int64))], ["doc_id", "fingerprint"])
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return docs.mapInArrow(run, "doc_id long, fingerprint long")
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(marks.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
+    docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.col("text").cast("string"))
+    return docs.mapInArrow(run, "doc_id long, text_hash long, fingerprint long")
 
 
 def bit_groups(marks: DataFrame, parts: int = PARTS) -> list[list[int]]:
@@ -153,8 +153,8 @@ def plan_thresholds(marks: DataFrame, groups: list[list[int]], distance: int) ->
 def link_fingerprints(marks: DataFrame, distance: int = MAX_DISTANCE, parts: int = PARTS) -> DataFrame:
     """Group distinct fingerprints connected by links of at most ``distance`` differing bits.
 
-    ``marks`` has one row per fingerprint with its least ``doc_id``.  Returns node and
-    component, both such doc_ids, for every fingerprint that has a link.
+    ``marks`` has one row per fingerprint: a ``doc_id`` of its own, the fingerprint and its
+    ``size`` in rows.  Returns node and component, both such doc_ids, for every fingerprint.
 
     A dense group would have a link for each of its pairs.  So all fingerprints are first
     linked to one pivot per part value, and then only pairs of different components are
@@ -197,6 +197,22 @@ def _relabel(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(moved, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
 
 
+def group_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
+    """doc_id, text_hash and fingerprint of every row, and ``first``, the row that leads its group.
+
+    That is the doc_id and text_hash of the smallest row that links of fingerprints reach.  Rows
+    are grouped by fingerprint alone, so a doc_id repeated with different texts joins nothing.
+    """
+    prints = checkpointed(fingerprints(docs, shingle_words))
+    marks = checkpointed(prints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count(F.lit(1)).alias("size")))
+    groups = link_fingerprints(marks.select(F.col("fingerprint").alias("doc_id"), "fingerprint", "size"), distance)
+    members = checkpointed(marks.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint"))
+    leaders = members.groupBy("component").agg(F.min("first").alias("first"))
+    named = members.select("fingerprint", "component").join(leaders, "component").drop("component")
+    return prints.join(named, "fingerprint", "left")
+
+
 def find_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Group the rows of ``docs`` (doc_id long, text string) by near-equal text.
 
@@ -205,21 +221,17 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, di
     Texts without words have fingerprint zero and are linked like any other.  Rows with a
     null doc_id get a component only through rows that have one, else null.
     """
-    prints = checkpointed(fingerprints(docs, shingle_words))
-    marks = checkpointed(prints.where(F.col("doc_id").isNotNull()).groupBy("fingerprint").agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("size")))
-    # A doc_id repeated with different texts can lead two fingerprints; a link joins them then.
-    groups = link_fingerprints(marks, distance)
-    named = marks.join(groups.withColumnRenamed("node", "doc_id"), "doc_id").select("fingerprint", "component")
-    return prints.join(named, "fingerprint", "left").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("component").alias("component_id"))
+    return group_near_duplicates(docs, shingle_words, distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = MAX_DISTANCE) -> DataFrame:
     """Keep one row of each near-duplicate group, the one with the smallest doc_id; all columns stay.
 
-    Rows with a null doc_id all stay.
+    Rows are told apart by doc_id and text, so another text under the same doc_id is judged by
+    itself; rows equal in both stay or go together.  Rows with a null doc_id all stay.
     """
-    found = find_near_duplicates(docs, shingle_words, distance)
-    gone = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_gone")).distinct()
-    return docs.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")
+    found = group_near_duplicates(docs, shingle_words, distance)
+    gone = found.where(F.struct("doc_id", "text_hash") != F.col("first"))
+    gone = gone.select(F.col("doc_id").alias("_gone"), F.col("text_hash").alias("_gone_text")).distinct()
+    return docs.join(gone, (F.col("doc_id") == F.col("_gone")) & (F.xxhash64("text") == F.col("_gone_text")), "left_anti")
