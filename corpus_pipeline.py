@@ -1,7 +1,8 @@
 """Prepare the documents table for training, stage by stage.
 
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame.  All but the last return
-the columns of documents, so any of them can be left out or run alone.
+the columns of documents, so any of them can be left out or run alone.  Rows are judged by
+their own text, also where a doc_id is repeated.  Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -14,20 +15,22 @@ from emberlake.session import new_work_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the toxicity score rejects."""
+    """Drop the documents that the toxicity score rejects, whatever their doc_id."""
     labels = queries.read_table(spark, tables_dir, "labels")
     model = toxicity.learn_toxicity(docs, labels.where(~queries.held_out(queries.TOXICITY_FOLDS, queries.TOXICITY_HELD_OUT)))
-    rejected = toxicity.score_toxicity(docs, model).where("predicted = 1").select(F.col("doc_id").alias("_rejected")).distinct()
-    return docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    row = F.xxhash64("doc_id", "text")
+    scores = toxicity.score_toxicity(docs.select(row.alias("doc_id"), "text"), model)
+    rejected = scores.where("predicted = 1").select(F.col("doc_id").alias("_rejected")).distinct()
+    return docs.join(rejected, row == F.col("_rejected"), "left_anti")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text; of all empty ones, too, only one stays."""
     return exact.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies; those without a doc_id all stay."""
     return simhash.drop_near_duplicates(docs)
 
 
@@ -37,7 +40,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the documents that are left; returns doc_id, n_tokens, token_ids and decoded."""
+    """Encode the documents that are left; returns doc_id, n_tokens, token_ids and decoded, a row for each."""
     return bpe.encode_texts(docs, queries.tokenizer_file("word_bpe_49k.json"), outputs="tokens")
 
 
