@@ -8,6 +8,7 @@ files cost one comparison each and damage is located to the record.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 from functools import reduce
@@ -27,26 +28,31 @@ LEVELS = 5
 RECORD_SCHEMA = "file string, offset long, n_bytes long, page_id long, digest binary"
 
 
-def record_of(page_id: Column, url: Column, html: Column) -> Column:
-    """A resource record without its last line feed, which ends the line that holds it."""
+def record_of(page_id: Column, url: Column, html: Column, captured: dt.datetime) -> Column:
+    """A resource record without its last line feed, which ends the line that holds it.
+
+    A page without a url is named by its record's own identifier.
+    """
+    name = F.concat(F.lit("urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")))
     body = F.coalesce(html, F.lit(""))
     clean_url = F.regexp_replace(F.coalesce(url, F.lit("")), r"[\x00-\x20]", "")
-    target = F.when(clean_url != "", F.concat(F.lit("WARC-Target-URI: "), clean_url, F.lit("\r\n"))).otherwise(F.lit(""))
+    date = captured.astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     return F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: resource\r\n"), target,
-        F.lit("WARC-Record-ID: <urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">\r\n"),
+        F.lit(f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Date: {date}\r\nWARC-Target-URI: "),
+        F.when(clean_url != "", clean_url).otherwise(name), F.lit("\r\nWARC-Record-ID: <"), name, F.lit(">\r\n"),
         F.lit("Content-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length(body).cast("string"),
         F.lit("\r\n\r\n"), body, F.lit("\r\n\r"))
 
 
-def write_archive(pages: DataFrame, path: str, files: int | None = None) -> None:
+def write_archive(pages: DataFrame, path: str, captured: dt.datetime, files: int | None = None) -> None:
     """Write ``pages`` (page_id long, url, html string) as gzipped WARC files in a new folder.
 
     Null texts are empty.  Pages are spread over ``files`` files by page_id, 5,000 or so in
-    each unless stated, and ordered inside them, so equal pages give equal archives.
+    each unless stated, and ordered inside them, so equal pages
+    ``captured`` at the same time give equal archives.
     """
     files = files or max(1, -(-pages.count() // FILE_RECORDS))
-    record = record_of(F.col("page_id"), F.col("url"), F.col("html")).alias("value")
+    record = record_of(F.col("page_id"), F.col("url"), F.col("html"), captured).alias("value")
     (pages.repartition(files, "page_id").sortWithinPartitions("page_id", "url", "html").select(record)
      .write.option("lineSep", "\n").option("compression", "gzip").text(path))
 

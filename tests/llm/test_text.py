@@ -1,5 +1,6 @@
 """Encoding, chat formatting, classifiers, shards, leaks and archives on small tables."""
 
+import datetime as dt
 import hashlib
 import os
 import random
@@ -148,9 +149,11 @@ def test_audit_locates_damage(spark, tmp_dir):
     pages = spark.createDataFrame([(i, f"http://x/{i}", f"<p>{i}</p>\r\n\r\n" * (i % 50)) for i in range(400)] + [(None, None, None)], "page_id long, url string, html string")
     changed = pages.withColumn("html", F.when(F.col("page_id") == 33, F.translate("html", "p", "q")).otherwise(F.col("html")))
     for name, frame in (("a", pages), ("b", changed), ("c", pages.where("page_id is null or page_id != 77"))):
-        warc.write_archive(frame, f"{tmp_dir}/{name}", 3)
+        warc.write_archive(frame, f"{tmp_dir}/{name}", dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc), 3)
     a, b, c = (warc.read_records(spark, f"{tmp_dir}/{name}") for name in "abc")
     assert a.count() == 401
+    lines = [r.value.rstrip("\r") for r in spark.read.text(f"{tmp_dir}/a").collect()]
+    assert lines.count("WARC-Date: 2024-05-01T12:00:00Z") == 401 and {"WARC-Target-URI: http://x/7", "WARC-Target-URI: urn:page:"} <= set(lines)
     assert warc.audit_replicas(a, a).count() == 0
     assert [(r.page_id, r.finding) for r in warc.audit_replicas(a, b).collect()] == [(33, "changed")]
     assert [(r.page_id, r.finding) for r in warc.audit_replicas(a, c).collect()] == [(77, "missing")]
