@@ -15,6 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +61,30 @@ def unloaded_files(files: DataFrame, lake_path: str) -> DataFrame:
     return without_files(files, recorded_files(files.sparkSession, ledger_path(lake_path), "file_path"))
 
 
+@dataclass(frozen=True)
+class LoadedFiles:
+    """Files that earlier runs loaded: completely, or only into the lake or the reject table."""
+
+    complete: DataFrame | None
+    in_lake: DataFrame | None
+    in_rejects: DataFrame | None
+
+
+def loaded_files(spark: SparkSession, lake_path: str, reject_path: str, fmt: str = "parquet") -> LoadedFiles:
+    """What the ledger, the lake and the reject table record; each is read once."""
+    complete = recorded_files(spark, ledger_path(lake_path), "file_path")
+
+    def partly(path: str, fmt: str) -> DataFrame | None:
+        names = recorded_files(spark, path, fmt=fmt)
+        return names if names is None or complete is None else checkpointed(names.join(complete, "_recorded", "left_anti"))
+
+    return LoadedFiles(complete, partly(lake_path, fmt), partly(reject_path, "parquet"))
+
+
 def transform_rows(raw: DataFrame, lake_path: str, reject_path: str, strict: bool = False,
                    record_source: bool = False, writer_options: Mapping[str, str] | None = None,
-                   skip_loaded: bool = False, fmt: str = "parquet", rebalance: bool = True) -> None:
+                   skip_loaded: bool = False, fmt: str = "parquet", rebalance: bool = True,
+                   loaded: LoadedFiles | None = None) -> None:
     """Write parsed raw rows (with ``source_file``) to the lake and the reject table.
 
     ``fmt`` is the lake's table format; ``rebalance`` groups rows by month before the write.
@@ -70,7 +92,8 @@ def transform_rows(raw: DataFrame, lake_path: str, reject_path: str, strict: boo
     With ``skip_loaded`` each output only receives rows of files it does not hold yet,
     and the files are then added to the ledger of completed files.  A run that stops
     between the writes is therefore completed by the next run without repeating rows,
-    and files whose rows all land in one output are not parsed again.
+    and files whose rows all land in one output are not parsed again.  ``loaded`` says what the
+    outputs held when the run began, if the caller knows it.
     """
     spark = raw.sparkSession
     if strict:
@@ -83,8 +106,9 @@ def transform_rows(raw: DataFrame, lake_path: str, reject_path: str, strict: boo
     rejects = clean.rejected_observations(raw, [lake.SOURCE_FILE])
     observations = clean.clean_observations(raw, [lake.SOURCE_FILE])
     if skip_loaded:
-        rejects = without_files(rejects, recorded_files(spark, reject_path), lake.SOURCE_FILE)
-        observations = without_files(observations, recorded_files(spark, lake_path, fmt=fmt), lake.SOURCE_FILE)
+        loaded = loaded or loaded_files(spark, lake_path, reject_path, fmt)
+        rejects = without_files(rejects, loaded.in_rejects, lake.SOURCE_FILE)
+        observations = without_files(observations, loaded.in_lake, lake.SOURCE_FILE)
     rejects = rejects.select(*rejects.columns[:-1], *extra)
     rejects.write.mode("append").options(**lake.writer_options(writer_options)).parquet(reject_path)
     lake.append(lake.lake_rows(observations, extra), lake_path, writer_options, rebalance=rebalance, fmt=fmt)
@@ -116,23 +140,26 @@ def transform_files(files: DataFrame, lake_path: str, reject_path: str, strict:
 def transform_landing(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str,
                       strict: bool = False, record_source: bool = False, skip_loaded: bool = False,
                       writer_options: Mapping[str, str] | None = None, files: list[str] | None = None,
-                      fmt: str = "parquet", rebalance: bool = True) -> None:
+                      fmt: str = "parquet", rebalance: bool = True, loaded: LoadedFiles | None = None) -> None:
     """Clean a landing folder (or the listed ``files`` in it) into the lake.
 
     Lines are scanned in splits, so a large file is parsed by many tasks; each file's
     header is read once from the start of the file and broadcast by file.  In strict
-    mode a corrupt line fails the run as it is met, and the write commits nothing.
+    mode a corrupt line fails the run as it is met, and the write commits nothing.  A caller
+    that loads many lists of different files in one run passes what was ``loaded`` before it.
     """
     configure(spark)
     lines, headers = landing.read_landed_lines(spark, landing_root, files=files)
     if skip_loaded:
-        headers = unloaded_files(headers, lake_path)
+        loaded = loaded or loaded_files(spark, lake_path, reject_path, fmt)
+        headers = without_files(headers, loaded.complete)
     raw = csv_text.split_scan_rows(lines, headers, keep=["file_path"], with_checks=strict)
     if strict:
         message = F.concat(F.lit("corrupt line in "), F.col("file_path"), F.lit(": "), F.col("line"))
         raw = raw.where(F.when(F.col("corrupt"), F.raise_error(message)).isNull())
     raw = raw.withColumnRenamed("file_path", lake.SOURCE_FILE)
-    transform_rows(raw, lake_path, reject_path, strict, record_source or skip_loaded, writer_options, skip_loaded, fmt, rebalance)
+    transform_rows(raw, lake_path, reject_path, strict, record_source or skip_loaded, writer_options, skip_loaded, fmt, rebalance,
+                   loaded)
 
 
 def transform_observation_data(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str,
@@ -177,7 +204,7 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
-__all__ = ["LAKE_COLUMNS", "ledger_path", "main", "recorded_files", "transform_files", "transform_landing",
+__all__ = ["LAKE_COLUMNS", "LoadedFiles", "ledger_path", "loaded_files", "main", "recorded_files", "transform_files", "transform_landing",
            "transform_observation_data", "transform_rows", "unloaded_files", "without_files"]
 
 if __name__ == "__main__":

@@ -3,8 +3,9 @@
 A stream of landed file paths (oldest first; no file content is read by the stream)
 hands each micro-batch its list of new files, and the batch runs the same split-scan
 transform as the batch job over exactly those files.  The stream's checkpoint records
-which files are done, so a restart resumes where it stopped.  Every batch also skips
-files already recorded in the lake, which keeps a replayed batch from appending twice.
+which files are done, so a restart resumes where it stopped.  A run also skips files
+that were recorded in the lake when it began, which keeps a replayed batch from appending
+twice; within a run the stream hands out each file once, so later batches need not look again.
 Runs stop once caught up (``availableNow``); there is no watermark and no state, so late
 files land in the partitions of their acquisition month.
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from emberlake.operators import lake
 from emberlake.operators.models import staging
 from emberlake.operators.clean import clean_observations
-from emberlake.plans.transform import transform_landing
+from emberlake.plans.transform import loaded_files, transform_landing
 from emberlake.session import configure
 from emberlake.sources import csv_text
 from emberlake.sources.landing import read_landed_lines
@@ -30,33 +31,42 @@ from emberlake.sources.landing import read_landed_lines
 MAX_FILE_AGE = "36500d"
 # The fixed schema of Spark's binary-file source; only `path` is selected, so no content is read.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A micro-batch takes files of this size together, so that many small ones do not make many batches.
+BATCH_BYTES = 1 << 30
 
 
-def landed_path_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int = 1000) -> DataFrame:
-    """A stream of newly landed CSV file URIs; the files themselves are not read."""
+def landed_path_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of newly landed CSV file URIs; the files themselves are not read.
+
+    A micro-batch has ``max_files_per_trigger`` files at most or, without that, ``BATCH_BYTES``.
+    """
     configure(spark)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
     stream = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .option("maxFileAge", MAX_FILE_AGE)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option(*limit)
         .load(landing_root)
     )
     return stream.select("path")
 
 
 def run_ingest(spark: SparkSession, landing_root: str, lake_path: str, reject_path: str, checkpoint: str,
-               max_files_per_trigger: int = 1000) -> None:
+               max_files_per_trigger: int | None = None) -> None:
     """Process every file not seen before, then stop."""
+    loaded = None
 
     def batch(paths: DataFrame, _batch_id: int) -> None:
-        # At most max_files_per_trigger names: the batch's file list, not its data.
+        nonlocal loaded
+        # The batch's file list, not its data.
         uris = [row.path for row in paths.collect()]
         if uris:
+            loaded = loaded or loaded_files(spark, lake_path, reject_path)
             transform_landing(spark, landing_root, lake_path, reject_path, record_source=True, skip_loaded=True,
-                              files=uris)
+                              files=uris, loaded=loaded)
 
     query = (
         landed_path_stream(spark, landing_root, max_files_per_trigger)
@@ -89,7 +99,7 @@ def latest_counts(spark: SparkSession, counts_path: str, before: int | None = No
 
 
 def run_type_counts(spark: SparkSession, landing_root: str, counts_path: str, checkpoint: str,
-                    max_files_per_trigger: int = 1000) -> None:
+                    max_files_per_trigger: int | None = None) -> None:
     """Keep running counts per country, year and label over the stream of landed files.
 
     Each micro-batch split-scans its new files, counts their staged rows, adds the

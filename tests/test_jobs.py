@@ -291,3 +291,39 @@ def test_extract_accepts_file_uris(spark, tmp_dir):
                                    base=f"file:{tmp_dir}/archive")
     assert [(r.status, r.bytes) for r in out.collect()] == [("landed", 4)]
     assert os.path.exists(f"{tmp_dir}/landing/country=Chad/modis_2021_Chad.csv")
+
+
+def test_ingest_run_looks_up_loaded_files_once(spark, tmp_dir, monkeypatch):
+    _land(f"{tmp_dir}/landing", golden_files())
+    read, looked_up = transform.recorded_files, []
+    monkeypatch.setattr(transform, "recorded_files", lambda *args, **options: looked_up.append(args) or read(*args, **options))
+    ingest.run_ingest(spark, f"{tmp_dir}/landing", f"{tmp_dir}/lake", f"{tmp_dir}/rej", f"{tmp_dir}/ck", max_files_per_trigger=1)
+    assert ingest.read_lake(spark, f"{tmp_dir}/lake").count() == 9
+    assert len(looked_up) == 3
+
+
+def test_transform_completes_files_of_a_stopped_run(spark, tmp_dir):
+    _land(f"{tmp_dir}/landing", golden_files())
+    args = spark, f"{tmp_dir}/landing", f"{tmp_dir}/lake", f"{tmp_dir}/rej"
+    # A run without a ledger leaves the outputs as one that stopped before its last step.
+    transform.transform_landing(*args, record_source=True)
+    rejects = spark.read.parquet(f"{tmp_dir}/rej").count()
+    for _ in range(2):
+        transform.transform_landing(*args, skip_loaded=True)
+        assert lake.read(spark, f"{tmp_dir}/lake").count() == 9
+        assert spark.read.parquet(f"{tmp_dir}/rej").count() == rejects
+
+
+def test_many_small_files_make_one_batch_and_few_listing_tasks(spark, tmp_dir):
+    header, row = next(iter(golden_files().values())).splitlines()[:2]
+    _land(f"{tmp_dir}/landing", {f"country=Chad/modis_2020_{n}.csv": f"{header}\n{row}\n" for n in range(1100)})
+    spark.sparkContext.setJobGroup("small-files", "")
+    lines, _ = landing.read_landed_lines(spark, f"{tmp_dir}/landing", files=[
+        f"file://{tmp_dir}/landing/country=Chad/modis_2020_{n}.csv" for n in range(200)])
+    spark.sparkContext.setJobGroup("other", "")
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("small-files") for s in status.getJobInfo(job).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 64
+    assert lines.count() == 200
+    ingest.run_type_counts(spark, f"{tmp_dir}/landing", f"{tmp_dir}/counts", f"{tmp_dir}/ck")
+    assert [r[0] for r in spark.read.parquet(f"{tmp_dir}/counts").select("batch_id").distinct().collect()] == [0]
