@@ -94,10 +94,10 @@ def file_lines(files: DataFrame, keep: list[str] | None = None, data_only: bool
     return numbered.withColumn("is_data", is_data).drop("_pos")
 
 
-def _fields(lines: DataFrame) -> tuple[Column, dict[str, Column]]:
-    fields = F.split(F.col("line"), ",", -1)
-    raw = {c: F.get(fields, F.col(_position(c)) - 1) for c in RAW_CSV_COLUMNS}
-    return fields, raw
+def _fields(lines: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+    # Split in a projection of its own: once per line, not once for every use of a field.
+    split = lines.withColumn("_fields", F.split(F.col("line"), ",", -1))
+    return split, {c: F.get("_fields", F.col(_position(c)) - 1) for c in RAW_CSV_COLUMNS}
 
 
 def parse_lines(lines: DataFrame, keep: list[str] | None = None, with_checks: bool = False) -> DataFrame:
@@ -108,7 +108,7 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None, with_checks: bo
     a malformed non-empty field).
     """
     keep = keep or []
-    fields, raw = _fields(lines)
+    lines, raw = _fields(lines)
     typed = [_typed(raw[c], c).alias(c) for c in RAW_CSV_COLUMNS]
     extra = []
     if with_checks:
@@ -117,8 +117,8 @@ def parse_lines(lines: DataFrame, keep: list[str] | None = None, with_checks: bo
         for m in malformed[1:]:
             any_malformed = any_malformed | m
         extra = [
-            F.size(fields).alias("n_fields"),
-            ((F.size(fields) != EXPECTED_FIELDS) | any_malformed).alias("corrupt"),
+            F.size("_fields").alias("n_fields"),
+            ((F.size("_fields") != EXPECTED_FIELDS) | any_malformed).alias("corrupt"),
         ]
     return lines.select(*keep, *typed, folder_country("file_path").alias("country"), *extra)
 
