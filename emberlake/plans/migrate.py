@@ -21,12 +21,46 @@ from emberlake.session import checkpointed, get_or_create, new_work_dir
 DEFAULT_FORMAT = "orc"
 
 
+def _content(rows: DataFrame) -> DataFrame:
+    """Number of rows and 128 bits of checksums over whole rows for each month."""
+    columns = sorted(rows.columns)
+    # A hash passes over nulls, so it also takes in which columns are null.
+    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    marks = F.xxhash64(nulls, *columns), F.xxhash64(*reversed(columns), nulls)
+    # Halves of a hash, so that the sums of billions of them fit.
+    sums = [F.sum(half) for mark in marks for half in (F.shiftright(mark, 32), mark.bitwiseAND(0xFFFFFFFF))]
+    return rows.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("rows"), F.array(*sums).alias("marks"))
+
+
 def reconcile(source: DataFrame, copy: DataFrame) -> DataFrame:
     """Compare two lakes by whole rows, month by month.
 
+    Months whose number of rows and checksums agree are equal; only the others are compared row
+    by row, so the rows of a right copy are read but not moved.  Returns year, month,
+    source_rows, copied_rows, missing_rows and extra_rows.
+    """
+    both = _content(source).unionByName(_content(copy))
+    months = checkpointed(both.groupBy(*PARTITION_COLUMNS, "rows", "marks").agg(F.count(F.lit(1)).alias("sides")))
+    none = F.lit(0).cast("long")
+    same = months.where("sides = 2").select(
+        *PARTITION_COLUMNS, F.col("rows").alias("source_rows"), F.col("rows").alias("copied_rows"),
+        none.alias("missing_rows"), none.alias("extra_rows"))
+    different = months.where("sides = 1").select(*PARTITION_COLUMNS).distinct()
+    if different.isEmpty():
+        return same
+
+    def among(rows: DataFrame) -> DataFrame:
+        match = [F.col(f"lake.{c}").eqNullSafe(F.col(f"months.{c}")) for c in PARTITION_COLUMNS]
+        return rows.alias("lake").join(F.broadcast(different).alias("months"), match, "left_semi")
+
+    return same.unionByName(compare_rows(among(source), among(copy)))
+
+
+def compare_rows(source: DataFrame, copy: DataFrame) -> DataFrame:
+    """The comparison of ``reconcile`` made row by row.
+
     Equal rows, nulls included, are counted on both sides in one aggregation, so a row that
-    occurs n times must occur n times in the copy.  Returns year, month, source_rows,
-    copied_rows, missing_rows and extra_rows.
+    occurs n times must occur n times in the copy.
     """
     columns = source.columns
     sides = source.select(*columns, F.lit(1).alias("_source"), F.lit(0).alias("_copy")).unionByName(
