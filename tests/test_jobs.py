@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from emberlake.operators import lake
 from emberlake.plans import extract, transform
+from emberlake.session import configure
 from emberlake.sources import landing
 from emberlake.streaming import ingest
 from fixtures import golden_files
@@ -317,6 +318,7 @@ def test_transform_completes_files_of_a_stopped_run(spark, tmp_dir):
 def test_many_small_files_make_one_batch_and_few_listing_tasks(spark, tmp_dir):
     header, row = next(iter(golden_files().values())).splitlines()[:2]
     _land(f"{tmp_dir}/landing", {f"country=Chad/modis_2020_{n}.csv": f"{header}\n{row}\n" for n in range(1100)})
+    configure(spark)
     spark.sparkContext.setJobGroup("small-files", "")
     lines, _ = landing.read_landed_lines(spark, f"{tmp_dir}/landing", files=[
         f"file://{tmp_dir}/landing/country=Chad/modis_2020_{n}.csv" for n in range(200)])
