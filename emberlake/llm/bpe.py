@@ -16,7 +16,9 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ KEPT_WORDS = 500_000
 KEPT_ARCS = 1_000_000
 # Longer words are rarely repeated and are not kept.
 LONGEST_KEPT = 40
+# A task passes its results on in parts of about this size, so long texts do not pile up in memory.
+OUTPUT_BYTES = 4 << 20
 
 
 class TokenAutomaton:
@@ -210,27 +214,39 @@ def encode_texts(docs: DataFrame, vocabulary: str, outputs: str = "digests") ->
         encoder = _ENCODERS.get(name)
         if encoder is None:
             encoder = _ENCODERS[name] = WordEncoder(shared.value)
-        for batch in batches:
-            counts, ids, decoded = [], [], []
-            for text in batch["text"]:
-                numbers, labels = encoder.run(text.as_py() or "")
-                counts.append(len(numbers) // 4)
-                if digests:
-                    numbers, labels = hashlib.sha256(numbers).hexdigest(), hashlib.sha256(labels.encode("utf-8")).hexdigest()
-                else:
-                    numbers = [int.from_bytes(numbers[i:i + 4], "little") for i in range(0, len(numbers), 4)]
-                ids.append(numbers)
-                decoded.append(labels)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(ids, pa.string() if digests else pa.list_(pa.int64())), pa.array(decoded, pa.string())],
-                names)
-
-    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["doc_id", "n_tokens", "token_ids", "decoded"]
+        yield from _encode_batches(encoder, batches, digests)
+
     schema = ("doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string" if digests
               else "doc_id long, n_tokens long, token_ids array<long>, decoded string")
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
+def _encode_batches(encoder: WordEncoder, batches: Iterable[pa.RecordBatch], digests: bool) -> Iterator[pa.RecordBatch]:
+    """The rows of ``encode_texts``, passed on whenever ``OUTPUT_BYTES`` are ready."""
+    names = ["doc_id", "n_tokens", *(("ids_sha256", "decoded_sha256") if digests else ("token_ids", "decoded"))]
+    for batch in batches:
+        start, size, counts, ids, decoded = 0, 0, [], [], []
+        for row, text in enumerate(batch["text"], 1):
+            numbers, labels = encoder.run(text.as_py() or "")
+            counts.append(len(numbers) // 4)
+            if digests:
+                numbers, labels = hashlib.sha256(numbers).hexdigest(), hashlib.sha256(labels.encode("utf-8")).hexdigest()
+            ids.append(numbers)
+            decoded.append(labels)
+            size += len(numbers) + len(labels)
+            if size >= OUTPUT_BYTES or row == batch.num_rows:
+                lists = pa.array(ids, pa.string()) if digests else _id_lists(ids)
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(start, row - start), pa.array(counts, pa.int64()), lists, pa.array(decoded, pa.string())], names)
+                start, size, counts, ids, decoded = row, 0, [], [], []
+
+
+def _id_lists(ids: list[bytes]) -> pa.ListArray:
+    """Lists of token ids from their bytes, without a Python object for each id."""
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<u4").astype("int64")))
+
+
 def _broadcast(spark: SparkSession, definition: str):
     """Send the tokenizer definition, a file of fixed size, to every executor once."""
     return spark.sparkContext.broadcast(definition)

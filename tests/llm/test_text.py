@@ -35,6 +35,19 @@ def test_encoding_equals_the_tokenizer_library(odd):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+@needs_tokenizers
+def test_long_texts_are_passed_on_in_parts():
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = bpe.WordEncoder(file.read())
+    texts = ["a few words " * 10_000, None, "more"] * 20
+    batch = pa.RecordBatch.from_arrays([pa.array(range(60), pa.int64()), pa.array(texts)], ["doc_id", "text"])
+    parts = list(bpe._encode_batches(encoder, [batch], digests=False))
+    assert len(parts) > 1 and max(p.nbytes for p in parts) < 3 * bpe.OUTPUT_BYTES
+    rows = pa.Table.from_batches(parts).to_pydict()
+    assert rows["doc_id"] == list(range(60)) and rows["n_tokens"] == [30_000, 0, 1] * 20
+    assert list(map(len, rows["token_ids"])) == rows["n_tokens"]
+
+
 def test_equal_merges_apply_from_the_left():
     automaton = bpe.TokenAutomaton({"a": 0, "b": 1, "aa": 2, "ab": 3}, [("a", "a"), ("a", "b")], "")
     assert automaton.encode("aaa") == [2, 0]
