@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import hashlib
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -44,17 +45,25 @@ def record_of(page_id: Column, url: Column, html: Column, captured: dt.datetime)
         F.lit("\r\n\r\n"), body, F.lit("\r\n\r"))
 
 
-def write_archive(pages: DataFrame, path: str, captured: dt.datetime, files: int | None = None) -> None:
+def write_archive(pages: DataFrame, path: str, captured: dt.datetime, files: int | None = None,
+                  copies: Sequence[str] = (), change: Callable[[DataFrame], DataFrame] = lambda pages: pages) -> None:
     """Write ``pages`` (page_id long, url, html string) as gzipped WARC files in a new folder.
 
     Null texts are empty.  Pages are spread over ``files`` files by page_id, 5,000 or so in
     each unless stated, and ordered inside them, so equal pages
     ``captured`` at the same time give equal archives.
+
+    With ``copies``, each name gets an archive of its own in the folder ``copy=<name>``, and
+    ``change`` filters or edits the pages of the copies, told apart by their column ``copy``.
+    Pages are moved to their files once, however many copies there are.
     """
     files = files or max(1, -(-pages.count() // FILE_RECORDS))
     record = record_of(F.col("page_id"), F.col("url"), F.col("html"), captured).alias("value")
-    (pages.repartition(files, "page_id").sortWithinPartitions("page_id", "url", "html").select(record)
-     .write.option("lineSep", "\n").option("compression", "gzip").text(path))
+    placed, folders = pages.repartition(files, "page_id"), []
+    if copies:
+        placed, folders = change(placed.withColumn("copy", F.explode(F.array(*map(F.lit, copies))))), ["copy"]
+    (placed.sortWithinPartitions(*folders, "page_id", "url", "html").select(record, *folders)
+     .write.partitionBy(*folders).option("lineSep", "\n").option("compression", "gzip").text(path))
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

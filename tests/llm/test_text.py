@@ -173,6 +173,17 @@ def test_audit_locates_damage(spark, tmp_dir):
     assert [(r.page_id, r.finding) for r in warc.audit_replicas(c, a).collect()] == [(77, "extra")]
 
 
+def test_copies_written_together_equal_archives_written_alone(spark, tmp_dir):
+    # Made-up pages; one copy lacks some of them.
+    pages = spark.createDataFrame([(i, f"http://x/{i}", f"<p>{i}</p>" * (i % 50)) for i in range(400)], "page_id long, url string, html string")
+    now, kept = dt.datetime(2024, 5, 1, 12, tzinfo=dt.timezone.utc), F.col("page_id") % 90 != 5
+    warc.write_archive(pages, f"{tmp_dir}/both", now, 3, ["whole", "part"], lambda p: p.where((F.col("copy") == "whole") | kept))
+    for name, frame in (("whole", pages), ("part", pages.where(kept))):
+        warc.write_archive(frame, f"{tmp_dir}/{name}", now, 3)
+        alone, together = (sorted(warc.read_records(spark, f"{tmp_dir}/{path}").collect()) for path in (name, f"both/copy={name}"))
+        assert alone == together and len(alone) == frame.count()
+
+
 def test_a_broken_frame_does_not_hide_later_records():
     frame = b"WARC/1.1\r\nWARC-Record-ID: <urn:page:%d>\r\nContent-Length: %d\r\n\r\nbody\r\n\r\n"
     found = list(warc._records(frame % (1, 4) + frame % (2, 9) + frame % (3, 4)))
