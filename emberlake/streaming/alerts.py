@@ -37,6 +37,10 @@ CELL = ["country", "cell_lat", "cell_lon"]
 FEED_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField(DELIVERED, T.DateType())])
 ALERT_COLUMNS = [*CELL, "alert_day", "detections"]
 ALERT_SCHEMA = "country string, cell_lat long, cell_lon long, alert_day date, detections long"
+# Cells are watched in blocks of 10 by 10, since a call for every single cell takes far longer than its work.
+BLOCK_CELLS = 10
+# One entry for each known day with fire of each cell of a block.
+STATE_SCHEMA = "cell_lat array<long>, cell_lon array<long>, day array<int>, alerted array<boolean>"
 _DAY_MS = 86_400_000
 _EPOCH = dt.date(1970, 1, 1)
 
@@ -82,32 +86,49 @@ def fire_counts(rows: DataFrame) -> DataFrame:
 def new_fires(rows: DataFrame, quiet_days: int = QUIET_DAYS, late_days: int = LATE_DAYS) -> DataFrame:
     """The stream of alerts for a stream of clean rows that are not too late.
 
-    Each cell keeps the days that can still matter to a late row.  The watermark follows the
-    deliveries, and a cell is forgotten once none of its days can matter any more.
+    Each block of cells keeps the days that can still matter to a late row.  The watermark follows
+    the deliveries, and a block is forgotten once none of its days can matter any more.
     """
     reach = quiet_days + late_days
 
-    def watch(cell: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def watch(block: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        sums: dict[tuple[int, int], int] = {}
+        arrivals: dict[tuple[int, int], dict[tuple[int, int], int]] = {}
         for chunk in chunks:
-            for delivered, day, detections in zip(chunk[DELIVERED], chunk["day"], chunk["detections"]):
-                arrival = (delivered - _EPOCH).days, (day - _EPOCH).days
-                sums[arrival] = sums.get(arrival, 0) + detections
-        burnt, alerted = map(list, state.get) if state.exists else ([], [])
-        raised = outbreaks([(*arrival, n) for arrival, n in sums.items()], burnt, alerted, quiet_days)
-        newest = max(delivered for delivered, _ in sums)
-        state.update(([day for day in burnt if day >= newest - reach], [day for day in alerted if day >= newest - reach]))
-        state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs() + 1, (max(newest, *burnt) + reach + 1) * _DAY_MS))
+            for lat, lon, delivered, day, detections in zip(*(chunk[c].tolist() for c in ("cell_lat", "cell_lon", DELIVERED, "day", "detections"))):
+                sums = arrivals.setdefault((lat, lon), {})
+                sums[delivered, day] = sums.get((delivered, day), 0) + detections
+        known: dict[tuple[int, int], tuple[list[int], list[int]]] = {}
+        for lat, lon, day, alert in zip(*state.get) if state.exists else ():
+            burnt, alerted = known.setdefault((lat, lon), ([], []))
+            burnt.append(day)
+            if alert:
+                alerted.append(day)
+        raised, kept = [], []
+        passed = state.getCurrentWatermarkMs() // _DAY_MS
+        for cell in known.keys() | arrivals.keys():
+            burnt, alerted = known.get(cell, ([], []))
+            sums = arrivals.get(cell, {})
+            raised += [(block[0], *cell, _EPOCH + dt.timedelta(day), n)
+                       for day, n in outbreaks([(*arrival, n) for arrival, n in sums.items()], burnt, alerted, quiet_days)]
+            oldest = max((delivered for delivered, _ in sums), default=passed) - reach
+            kept += [(*cell, day, day in alerted) for day in burnt if day >= oldest]
+        newest = max(max(sums)[0] for sums in arrivals.values())
+        state.update(tuple(map(list, zip(*kept))) if kept else ([], [], [], []))
+        last = max([newest, *(day for _, _, day, _ in kept)])
+        state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs() + 1, (last + reach + 1) * _DAY_MS))
         if raised:
-            yield pd.DataFrame([(*cell, _EPOCH + dt.timedelta(day), n) for day, n in raised], columns=ALERT_COLUMNS)
+            yield pd.DataFrame(raised, columns=ALERT_COLUMNS)
 
     # Spark drops what lies behind the watermark, so it keeps a distance from the newest delivery.
     timed = fire_counts(rows).withColumn("delivery_time", F.col(DELIVERED).cast("timestamp")).withWatermark("delivery_time", f"{reach} days")
-    return timed.groupBy(*CELL).applyInPandasWithState(
-        watch, ALERT_SCHEMA, "burnt array<int>, alerted array<int>", "append", GroupStateTimeout.EventTimeTimeout)
+    blocks = timed.withColumns({
+        "day": F.unix_date("day"), DELIVERED: F.unix_date(DELIVERED),
+        "block_lat": F.floor(F.col("cell_lat") / BLOCK_CELLS), "block_lon": F.floor(F.col("cell_lon") / BLOCK_CELLS)})
+    return blocks.groupBy("country", "block_lat", "block_lon").applyInPandasWithState(
+        watch, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def run_alerts(spark: SparkSession, feed: str, alerts: str, late: str, checkpoint: str,

@@ -47,3 +47,13 @@ def test_delayed_rows_follow_the_rule_and_restarts_repeat_nothing(spark, tmp_dir
     result = sorted((r.cell_lat, (r.alert_day - START).days, r.detections) for r in alerts.read_alerts(spark, found).collect())
     assert result == [(10, 0, 2), (10, 40, 1), (10, 400, 1), (20, 0, 1), (40, 40, 1), (50, 38, 1), (60, 60, 1)]
     assert [(r.latitude, r.delivered) for r in spark.read.parquet(late).collect()] == [(6.05, START + dt.timedelta(45))]
+
+
+def test_neighbouring_cells_share_one_state(spark, tmp_dir):
+    feed, found, late, checkpoint = (f"{tmp_dir}/{name}" for name in ("feed", "alerts", "late", "checkpoint"))
+    for day, lats in ((0, (1.05, 1.15, 1.25)), (20, (1.15, 1.35)), (40, (1.05, 1.15))):
+        _deliver(spark, feed, [(day, day, lat, 0) for lat in lats])
+        alerts.run_alerts(spark, feed, found, late, checkpoint)
+    result = sorted((r.cell_lat, (r.alert_day - START).days) for r in alerts.read_alerts(spark, found).collect())
+    assert result == [(10, 0), (10, 40), (11, 0), (12, 0), (13, 20)]
+    assert spark.read.format("statestore").load(f"{checkpoint}/alerts").count() == 1
