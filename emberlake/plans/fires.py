@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from emberlake.functions.labels import VEGETATION_FIRE, country_name, type_label
 from emberlake.functions.measures import pixel_area
@@ -52,24 +57,78 @@ _HALF = _FIELD >> 1
 _STEPS = [step for step in ((day * _FIELD + row) * _FIELD + column for day in (-1, 0, 1) for row in (-1, 0, 1) for column in (-1, 0, 1)) if step > 0]
 
 
+# Blocks of 32 days and 64 by 64 cells, named by their first place.
+_BLOCK = ~((31 * _FIELD + 63) * _FIELD + 63)
+# A place and its later neighbours, up to the one a day, a row and a column on.
+_CORNERS = [(day * _FIELD + row) * _FIELD + column for day in (0, 1) for row in (0, 1) for column in (0, 1)]
+# Whole blocks are joined up together until they have about this many rows.
+_ROWS_AT_ONCE = 100_000
+
+
+def _block(place: Column) -> Column:
+    return place.bitwiseAND(F.lit(_BLOCK))
+
+
+def _first_reached(places: np.ndarray) -> np.ndarray:
+    """For sorted, distinct places, the smallest place that each is linked to through any chain."""
+    links = []
+    for step in _STEPS:
+        at = np.minimum(np.searchsorted(places, places + step), len(places) - 1)
+        found = np.flatnonzero(places[at] == places + step)
+        links.append((found, at[found]))
+    a, b = map(np.concatenate, zip(*links))
+    first = np.arange(len(places))
+    while (apart := first[a] != first[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(first, np.maximum(first[a], first[b]), np.minimum(first[a], first[b]))
+        while (first != first[first]).any():
+            first = first[first]
+    return places[first]
+
+
+def _join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``first``, the smallest place reached within some whole blocks, to rows sorted by block."""
+    def joined(held):
+        table = pa.Table.from_batches(held)
+        places, at = np.unique(table["place"].to_numpy(), return_inverse=True)
+        return table.append_column("first", pa.array(_first_reached(places)[at])).to_batches()
+
+    held, rows = [], 0
+    for batch in batches:
+        if rows >= _ROWS_AT_ONCE:
+            same = int(np.searchsorted(batch["block"].to_numpy(), held[-1]["block"][-1].as_py(), side="right"))
+            if same < len(batch):
+                yield from joined([*held, batch.slice(0, same)])
+                held, rows, batch = [], 0, batch.slice(same)
+        if len(batch):
+            held.append(batch)
+            rows += len(batch)
+    if held:
+        yield from joined(held)
+
+
 def fire_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fire events: vegetation-fire detections joined over touching 0.01-degree cells and successive days.
 
-    Detections are first reduced to one row per cell, day and country.  Each cell and day then
-    looks up its neighbours by their packed number, an equality join whose size grows with the
-    burnt cells and never with the pairs in an event.  An event's smallest number is its first
-    day and the least cell of that day.
+    Detections are first reduced to one row per cell, day and country and joined up within
+    blocks of neighbouring cells and days.  Places at a block's end also go to the blocks they
+    touch, so any two linked places meet in some block, and only these places are needed to
+    join events across blocks.  An event's smallest number is its first day and the least cell
+    of that day.
     """
     rows = clean_observations(read_table(spark, tables_dir, "season_detections"))
     rows = rows.where((F.col("type") == 0) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     place = (F.unix_date(F.to_date("acq_timestamp")).cast("long") * _FIELD + F.floor(F.col("latitude") * 100) + _HALF) * _FIELD \
         + F.floor(F.col("longitude") * 100) + _HALF
-    burnt = checkpointed(rows.groupBy(place.alias("place"), country_name("country").alias("country")).agg(
-        F.count(F.lit(1)).alias("detections"), F.max("brightness").alias("max_kelvin")))
-    places = burnt.select("place").distinct()
-    later = places.select(F.col("place").alias("a"), F.explode(F.array(*[F.col("place") + step for step in _STEPS])).alias("b"))
-    components = connected_components(later.join(places, F.col("b") == F.col("place"), "left_semi"))
-    members = burnt.join(components, F.col("place") == F.col("node"), "left").withColumn("event", F.coalesce("component", "place"))
+    burnt = rows.groupBy(place.alias("place"), country_name("country").alias("country")).agg(
+        F.count(F.lit(1)).alias("detections"), F.max("brightness").alias("max_kelvin"))
+    spread = burnt.withColumn("block", F.explode(F.array_distinct(F.array(*[_block(F.col("place") + step) for step in _CORNERS]))))
+    spread = spread.repartition("block").sortWithinPartitions("block")
+    parts = checkpointed(spread.mapInArrow(_join_blocks, T.StructType([*spread.schema, T.StructField("first", T.LongType())])))
+    shared = parts.where(_block(F.col("place") + _CORNERS[-1]) != _block(F.col("place")))
+    components = connected_components(shared.select(F.col("place").alias("a"), F.col("first").alias("b")))
+    members = parts.where(F.col("block") == _block(F.col("place"))).join(components, F.col("first") == F.col("node"), "left").withColumn(
+        "event", F.coalesce("component", "first"))
     main_country = members.groupBy("event", "country").agg(F.sum("detections").alias("n")).groupBy("event").agg(
         F.min(F.struct((-F.col("n")).alias("fewer"), "country"))["country"].alias("country"))
     events = members.groupBy("event").agg(

@@ -1,7 +1,11 @@
 """Fire runs on a few made-up detections."""
 
 import datetime as dt
+import random
 
+import pyarrow as pa
+
+from emberlake.plans import fires
 from emberlake.plans.fires import fire_events, longest_burn_runs
 from emberlake.plans.hotspots import fires_near_static_sources
 
@@ -51,3 +55,46 @@ def test_fire_events_by_hand(spark, tmp_dir):
         (day("2020-12-30"), 999, 1999, day("2021-01-01"), 3, 2, 4, 320.0, "Chad"),
         (day("2020-12-31"), -1001, 2000, day("2020-12-31"), 1, 1, 1, 310.0, "Chad"),
         (day("2021-01-03"), 1000, 2000, day("2021-01-03"), 1, 1, 1, 300.0, "Chad")]
+
+
+def _write_fires(spark, folder, places):
+    """Made-up vegetation fires, one for each (day, row, column) of 0.01-degree cells."""
+    spark.createDataFrame(places, "day int, lat int, lon int").selectExpr(
+        "(lat + 0.5D) / 100 latitude", "(lon + 0.5D) / 100 longitude", "300D brightness", "1D scan", "1D track", "date_from_unix_date(day) acq_date", "900 acq_time",
+        "'Terra' satellite", "'MODIS' instrument", "80 confidence", "6.1D version", "290D bright_t31", "5D frp", "'D' daynight", "0 type", "'Chad' country",
+    ).write.parquet(f"{folder}/season_detections.parquet")
+
+
+def test_only_places_between_blocks_are_linked_one_by_one(spark, tmp_dir, monkeypatch):
+    counts = []
+    components = fires.connected_components
+    monkeypatch.setattr(fires, "connected_components", lambda links: counts.append(links.count()) or components(links))
+    _write_fires(spark, tmp_dir, [(18_000, row, column) for row in range(1, 31) for column in range(1, 31)])
+    assert [event.cells for event in fire_events(spark, tmp_dir).collect()] == [900]
+    assert counts == [0]
+
+
+def test_fire_events_go_on_over_the_ends_of_blocks(spark, tmp_dir):
+    # Crowded places around a corner where eight blocks meet, south and west of zero degrees too.
+    rng = random.Random(5)
+    places = {(day + rng.randrange(-4, 4), row + rng.randrange(-9, 9), column + rng.randrange(-9, 9))
+              for day, row, column in [(18_016, 0, 0), (18_016, -64, 128)] for _ in range(260)}
+    _write_fires(spark, tmp_dir, sorted(places))
+    expected, left = [], set(places)
+    while left:
+        event, new = set(), {min(left)}
+        while new:
+            event |= new
+            left -= new
+            new = {p for p in left if any(all(abs(x - y) <= 1 for x, y in zip(p, q)) for q in new)}
+        expected.append((*min(event), len(event), len({p[1:] for p in event})))
+    found = fire_events(spark, tmp_dir).selectExpr("unix_date(first_day)", "cell_lat", "cell_lon", "detections", "cells").collect()
+    assert len(expected) > 20 and sorted(map(tuple, found)) == sorted(expected)
+
+
+def test_blocks_stay_whole_when_joined_in_parts(monkeypatch):
+    monkeypatch.setattr(fires, "_ROWS_AT_ONCE", 3)
+    rows = [(1, 10), (1, 11), (1, 50), (1, 12), (1, 13), (2, 14), (2, 90), (2, 15), (3, 16)]
+    batches = [pa.RecordBatch.from_pylist([{"block": b, "place": p} for b, p in rows[at:at + 2]]) for at in range(0, len(rows), 2)]
+    joined = [(row["place"], row["first"]) for batch in fires._join_blocks(iter(batches)) for row in batch.to_pylist()]
+    assert joined == [(10, 10), (11, 10), (50, 50), (12, 10), (13, 10), (14, 14), (90, 90), (15, 14), (16, 16)]
