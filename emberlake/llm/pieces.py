@@ -2,15 +2,17 @@
 
 The library joins the best-scoring pair of neighbours until none is left.  The result is the
 only sequence of pieces in which every two neighbours, joined up afresh, come out as those two
-pieces again.  So a word is read from left to right: an Aho-Corasick automaton gives the
-longest piece at every position, a piece that does not fit behind its neighbour gives way to
-its next shorter beginning, and positions with no way on are marked as failed.
+pieces again.  So a word is read from left to right: a trie gives the longest piece at a position, a
+piece that does not fit behind its neighbour gives way to its next shorter beginning, and
+positions with no way on are marked as failed.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import re
+from collections.abc import Iterable
 
 import ahocorasick
 import pyarrow as pa
@@ -27,6 +29,19 @@ KEPT_PAIRS = 1_000_000
 LONGEST_KEPT = 40
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern:
+    """Cuts a text only between characters that no piece holds side by side."""
+    if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in pieces):
+        return re.compile("(?s).+")
+    # Word characters that some piece joins to punctuation count as punctuation.
+    beside = re.compile(rf"\w(?=[^\w{SPACE}])|(?<=[^\w{SPACE}])\w")
+    odd = sorted({c for p in pieces for c in beside.findall(p)})
+    letter, mark = rf"[^\W{''.join(odd)}]", "|".join([rf"[^\w{SPACE}]", *odd])
+    if any(re.search(f"{letter}(?:{mark})|(?:{mark}){letter}", p) for p in pieces):
+        return re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+    return re.compile(f"{SPACE}*(?:{letter}+|(?:{mark})+)|{SPACE}+")
+
+
 class PieceEncoder(dict):
     """Encodes and decodes texts by a BPE model with byte fallback.
 
@@ -44,79 +59,113 @@ class PieceEncoder(dict):
         if len(self.bytes) != 256:
             raise ValueError("the model has no byte fallback")
         self.ids = {pieces[i]: i for i in numbers if not special(i)}
-        self.scores = {piece: self.library.get_score(i) for piece, i in self.ids.items()}
+        # Neighbours are joined in the order of these costs.
+        self.costs = {piece: -self.library.get_score(i) for piece, i in self.ids.items()}
+        self.decimals = {piece: str(i) for piece, i in self.ids.items()}
         # What each id stands for in a decoded text, in UTF-8.
-        self.surfaces = {i: piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()} | {i: bytes([b]) for b, i in enumerate(self.bytes)}
+        self.surfaces = {str(i): piece.replace(SPACE, " ").encode() for piece, i in self.ids.items()} | {str(i): bytes([b]) for b, i in enumerate(self.bytes)}
         self.matches = ahocorasick.Automaton()
         for piece in self.ids:
             self.matches.add_word(piece, piece)
-        self.matches.make_automaton()
-        self.shorter = {p: next((p[:n] for n in range(len(p) - 1, 0, -1) if p[:n] in self.ids), p[:1] if len(p) > 1 else None) for p in self.ids}
-        self.pairs: dict[tuple[str, str], bool] = {}
-        # No piece continues after a space that follows something else, so texts are cut there.
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.ids):
-            self.words = re.compile("(?s).+")
-        else:
-            self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.widest = max(map(len, self.ids))
+        self.shorter = {piece: self.beginning(piece[:-1]) for piece in self.ids}
+        self.pairs: dict[tuple[str, str], str] = {}
+        self.grown: dict[str, list[tuple[float, str, str]] | None] = {}
+        self.words = _word_pattern(self.ids)
+
+    def beginning(self, text: str) -> str:
+        """The longest piece that begins a text, or else its first character."""
+        return next((text[:n] for n in range(len(text), 0, -1) if text[:n] in self.ids), text[:1])
+
+    def fitting(self, left: str, start: str) -> str:
+        """The longest piece that begins ``start`` and fits behind ``left``, which may be empty; "" if none does."""
+        piece = self.beginning(start)
+        while piece and not self.fits(left, piece):
+            piece = self.shorter.get(piece, "")
+        if len(self.pairs) >= KEPT_PAIRS:
+            self.pairs.clear()
+        self.pairs[left, start] = piece
+        return piece
 
     def fits(self, left: str, right: str) -> bool:
-        """Whether joining up ``left + right`` afresh gives these two pieces; ``left`` may be empty."""
-        known = self.pairs.get((left, right))
-        if known is None:
-            if len(self.pairs) >= KEPT_PAIRS:
-                self.pairs.clear()
-            known = self.pairs[left, right] = self._join_up(left, right)
-        return known
-
-    def _join_up(self, left: str, right: str) -> bool:
-        symbols, border, scores = list(left + right), len(left), self.scores
+        """Whether joining up ``left + right`` afresh gives these two pieces.
+
+        Each side grows as it does alone until joining across the border costs least; of equal
+        costs the leftmost comes first.
+        """
+        before, after = self.growth(left), self.growth(right)
+        if before is None or after is None:
+            return False
+        if not left:
+            return True
+        i = j = 0
         while True:
-            joined = [(-scores[pair], at) for at, pair in enumerate(map(str.__add__, symbols, symbols[1:])) if pair in scores]
-            if not joined:
-                return len(symbols) == (2 if left else 1)
-            at = min(joined)[1]
-            if at + 1 == border:
+            (cost, _, tail), (other, head, _) = before[i], after[j]
+            across = self.costs.get(tail + head, math.inf)
+            if across < cost and across <= other:
                 return False
-            symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
-            border -= at < border
+            if cost == other == math.inf:
+                return True
+            if cost <= other:
+                i += 1
+            else:
+                j += 1
+
+    def growth(self, piece: str) -> list[tuple[float, str, str]] | None:
+        """The cost of each next join within a piece, with its first and last symbol until then.
+
+        None if the piece's characters do not join up to it.
+        """
+        if piece not in self.grown:
+            if len(self.grown) >= KEPT_PAIRS:
+                self.grown.clear()
+            symbols, steps = list(piece), []
+            while len(symbols) > 1:
+                cost, at = min((self.costs.get(a + b, math.inf), at) for at, (a, b) in enumerate(zip(symbols, symbols[1:])))
+                if cost == math.inf:
+                    break
+                steps.append((cost, symbols[0], symbols[-1]))
+                symbols[at:at + 2] = [symbols[at] + symbols[at + 1]]
+            self.grown[piece] = [*steps, (math.inf, piece, piece)] if len(symbols) < 2 else None
+        return self.grown[piece]
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word; a character outside the vocabulary is a piece of its own."""
-        length, longest = len(word), list(word)
-        for end, piece in self.matches.iter(word):
-            longest[end - len(piece) + 1] = piece
-        pairs, shorter = self.pairs, self.shorter
-        path, failed, at, last, piece = [], None, 0, "", longest[0]
-        while True:
-            while piece is not None:
-                end = at + len(piece)
-                if failed is None or not failed[end >> 3] >> (end & 7) & 1:
-                    fits = pairs.get((last, piece))
-                    if self.fits(last, piece) if fits is None else fits:
+        length, widest, reach, pairs, shorter = len(word), self.widest, self.matches.longest_prefix, self.pairs, self.shorter
+        path, failed, at, last = [], None, 0, ""
+        while at < length:
+            ahead = word[at:at + widest]
+            start = ahead[:reach(ahead)] or ahead[0]
+            while True:
+                piece = pairs.get((last, start))
+                if piece is None:
+                    piece = self.fitting(last, start)
+                if piece:
+                    end = at + len(piece)
+                    if failed is None or not failed[end >> 3] >> (end & 7) & 1:
                         break
-                piece = shorter.get(piece)
-            if piece is None:
-                failed = failed or bytearray(length // 8 + 1)
-                failed[at >> 3] |= 1 << (at & 7)
-                at -= len(last)
-                piece = shorter.get(path.pop())
-                last = path[-1] if path else ""
-            else:
-                path.append(piece)
-                if end == length:
-                    return path
-                at, last, piece = end, piece, longest[end]
-
-    def decode(self, ids: list[int]) -> str:
+                    start = shorter.get(piece, "")
+                else:
+                    failed = failed or bytearray(length // 8 + 1)
+                    failed[at >> 3] |= 1 << (at & 7)
+                    at -= len(last)
+                    start = shorter.get(path.pop(), "")
+                    last = path[-1] if path else ""
+            path.append(piece)
+            at, last = end, piece
+        return path
+
+    def decode(self, ids: list[str]) -> str:
         """The text of some pieces, before the leading space that the model adds is removed."""
         return b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace")
 
     def __missing__(self, word: str) -> tuple[str, str]:
         split = self.split(word)
-        ids = [*map(self.ids.get, split)]
-        if None in ids:
-            ids = [i for piece in split for i in ([self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()])]
-        entry = " ".join(map(str, ids)), self.decode(ids)
+        try:
+            ids = [*map(self.decimals.__getitem__, split)]
+        except KeyError:
+            ids = [i for piece in split for i in ([self.decimals[piece]] if piece in self.ids else [str(self.bytes[b]) for b in piece.encode()])]
+        entry = " ".join(ids), self.decode(ids)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= KEPT_WORDS:
                 self.clear()

@@ -110,3 +110,24 @@ def test_pieces_equal_the_library(spark):
     for row in pieces.encode_pieces(rows, path, outputs="tokens").collect():
         ids = library.encode(texts[row.doc_id] or "", add_eos=True)
         assert row.token_ids == ids and row.n_tokens == len(ids) and row.decoded == library.decode(ids)
+
+
+@needs_tokenizers
+def test_a_word_is_looked_up_once_whatever_punctuation_follows():
+    path = os.path.join(TOKENIZERS, "piece_bpe_32k.model")
+    with open(path, "rb") as file:
+        encoder = pieces.PieceEncoder(file.read())
+    text = "the sea, the sea. The sea!! (sea) sea². sea_2, sea\n\nsea;sea"
+    ids, decoded = encoder.run(text)
+    library = SentencePieceProcessor(model_file=path)
+    assert [*map(int, ids.split(" "))] == library.encode(text, add_eos=True) and decoded == library.decode(library.encode(text))
+    assert sorted(word for word in encoder if "sea" in word) == ["sea", "▁sea"]
+
+
+def test_texts_are_cut_only_where_no_piece_goes_on():
+    cut = lambda pieces_, text: pieces._word_pattern(pieces_).findall(text)
+    assert cut(["▁a", "b", ".", "▁."], "▁ab..b▁▁.▁") == ["▁ab", "..", "b", "▁▁.", "▁"]
+    assert cut(["a", "².", "²"], "a².a") == ["a", "².", "a"]
+    assert cut(["a", "a.", "ab"], "▁ab.a▁b") == ["▁ab.a", "▁b"]
+    assert cut(["a", "a\n", "ab"], "▁ab\na▁b") == ["▁ab\na", "▁b"]
+    assert cut(["a▁b"], "▁a▁b\n") == ["▁a▁b\n"]
